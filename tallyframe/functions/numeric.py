@@ -37,13 +37,18 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col_(num), col_(den))
 
 
+# Computed doubles are first fixed to ten decimal places, so float noise far below a cent
+# (612.9499999999999 for 612.95) cannot turn an exact tie into a round-down.
+ROUNDING_GUARD = "decimal(38,10)"
+
+
 def round_half_up(c: str | Column, scale: int = 0) -> Column:
-    """Round half away from zero on the value's decimal representation, as a double.
+    """Round half away from zero to ``scale`` decimals, as a double.
 
-    Spark's ``round`` on a double rounds its shortest decimal representation half-up,
-    and on a decimal rounds exactly; both give what a spreadsheet user expects.
+    The value is taken at ten decimal places first (see ``ROUNDING_GUARD``); decimal
+    inputs that are already exact round exactly.
     """
-    return F.round(col_(c), scale).cast("double")
+    return F.round(col_(c).cast(ROUNDING_GUARD), scale).cast("double")
 
 
 def pct(num: str | Column, den: str | Column, scale: int | None = None) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import safe_div
+from tallyframe.functions.numeric import round_half_up, safe_div
 
 REPORTING = "USD"
 ELIMINATION_RATE = 0.02
@@ -82,7 +82,7 @@ def entity_contribution(translated: DataFrame) -> DataFrame:
         "entity_id",
         "month",
         "net_reporting",
-        F.round("net_reporting", 0).alias("translated_revenue"),
+        round_half_up("net_reporting", 0).alias("translated_revenue"),
         safe_div(F.col("net_reporting") * F.lit(100.0), F.col("_gross")).alias("share_pct"),
     )
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators import planning as G
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
+from tallyframe.streaming import hub_stream as ST
 from tallyframe.sources.publish import job_path, read_csv, replace_table, source_tag, upsert_latest, write_csv
 from tallyframe.sources.schemas import HUB_WEEKLY
 from tallyframe.sources.tables import read_table
@@ -164,6 +166,47 @@ def weekly_business_review(spark: SparkSession, root: str) -> DataFrame:
     return weekly.orderBy("week_num")
 
 
+# ---- driver-based planning ---------------------------------------------------------
+
+
+def plan_projection(spark: SparkSession, root: str) -> DataFrame:
+    return G.plan_projection(_roster(spark, root))
+
+
+def constrained_actuals(spark: SparkSession, root: str) -> DataFrame:
+    return G.constrained_actuals(_roster(spark, root), G.deviations(_fact(spark, root)))
+
+
+def lifecycle_status(spark: SparkSession, root: str) -> DataFrame:
+    return G.lifecycle_status(_fact(spark, root), _roster(spark, root))
+
+
+def capacity_check(spark: SparkSession, root: str) -> DataFrame:
+    return G.capacity_check(_fact(spark, root), _roster(spark, root))
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+# The export's load files in a table folder: one file per load drop, named like the table.
+LOAD_FILES = "hub_weekly*.parquet"
+
+
+def hub_weekly_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export's loads into the upserted clean weekly fact; returns the fact."""
+    base = job_path(spark, source_tag(root), "stream")
+    fact_path = f"{base}/hub_weekly_clean"
+    ST.run_upsert(ST.read_loads(spark, root, LOAD_FILES, 1), fact_path, f"{base}/_progress_upsert")
+    return ST.read_fact(spark, fact_path)
+
+
+def hub_weekly_stream_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export's loads and keep the weekly network bridge current; returns the bridge."""
+    base = job_path(spark, source_tag(root), "stream_bridge")
+    fact_path, bridge_path = f"{base}/hub_weekly_clean", f"{base}/weekly_bridge"
+    ST.run_upsert(ST.read_loads(spark, root, LOAD_FILES, 1), fact_path, f"{base}/_progress_bridge", bridge_path)
+    return ST.read_bridge(spark, bridge_path)
+
+
 # ---- reference SQL -----------------------------------------------------------------
 
 # The clean weekly fact in SQL: latest load per hub-week, region normalised, reported rows.
@@ -209,6 +252,8 @@ HUB_WEEKLY_INGEST_SQL = f"WITH {CLEAN_WEEKLY_CTE} SELECT * FROM hub_latest"
 
 HUB_WEEKLY_CSV_EXPORT_SQL = HUB_WEEKLY_INGEST_SQL
 
+HUB_WEEKLY_STREAM_UPSERT_SQL = HUB_WEEKLY_INGEST_SQL
+
 HUB_ROSTER_CURRENT_SQL = f"WITH {CLEAN_WEEKLY_CTE} SELECT * FROM roster_latest"
 
 HUB_ROSTER_HISTORY_SQL = """
@@ -296,6 +341,8 @@ SELECT week_num, week_start, volume_effect, rate_effect, interaction_effect, CAS
 FROM s ORDER BY week_num
 """
 
+HUB_WEEKLY_STREAM_BRIDGE_SQL = VARIANCE_BRIDGE_WEEKLY_SQL
+
 REGIONAL_VARIANCE_BRIDGE_SQL = f"""
 WITH {CLEAN_WEEKLY_CTE},
 s AS (SELECT region, week_num, week_start, {_BRIDGE_SUMS} FROM hub_fact GROUP BY ALL)
@@ -417,3 +464,58 @@ j AS (
 SELECT *, coalesce(budget_var_pct > 10, false) AS budget_alert, coalesce(trend_var_pct > 10, false) AS trend_alert
 FROM j WHERE coalesce(budget_var_pct > 10, false) OR coalesce(trend_var_pct > 10, false)
 """
+
+# The driver-based plan in SQL: hub weeks from onboarding to week 26 with unrounded volume.
+_PLAN_CTE = """
+pw AS (
+  SELECT entity_id, onboard_week, base_daily_capacity, w + 1 AS week_num,
+         CAST(DATE '2024-01-01' + CAST(7 * w AS INTEGER) AS DATE) AS week_start,
+         base_daily_capacity * 6.5 * 0.55 * pow(1.028, w + 1 - onboard_week) AS vol
+  FROM roster_latest, LATERAL (SELECT unnest(range(onboard_week, 26)) AS w) r
+  WHERE base_daily_capacity IS NOT NULL)"""
+
+PLAN_PROJECTION_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE}, {_PLAN_CTE}
+SELECT entity_id, CAST(week_num AS INTEGER) AS week_num, week_start,
+       CAST(round(CAST(vol AS DECIMAL(38,10)), 1) AS DOUBLE) AS plan_volume, 2.85 AS plan_rate,
+       CAST(round(CAST(vol * 2.85 AS DECIMAL(38,10)), 2) AS DOUBLE) AS plan_cost
+FROM pw
+"""
+
+CONSTRAINED_ACTUALS_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE}, {_PLAN_CTE},
+dev AS (SELECT entity_id, week_num, actual_volume / plan_volume - 1 AS vd,
+               actual_rate / nullif(plan_rate, 0) - 1 AS rd, NOT active AS inactive
+        FROM hub_fact WHERE plan_volume <> 0),
+j AS (SELECT pw.*, vd, rd, inactive, vol * (1 + vd) AS raw,
+             CAST(base_daily_capacity AS DECIMAL(18,0)) * 6.5 * 1.15 AS cap
+      FROM pw JOIN dev USING (entity_id, week_num)),
+c AS (SELECT *, CASE WHEN inactive THEN 0 WHEN raw > cap THEN CAST(cap AS DOUBLE) ELSE greatest(raw, 0) END AS v,
+             CASE WHEN inactive THEN 0 WHEN raw > cap THEN round(cap, 1) ELSE round(CAST(greatest(raw, 0) AS DECIMAL(38,10)), 1)
+             END AS vr,
+             CASE WHEN inactive THEN 2.85 ELSE 2.85 * (1 + rd + 0.0009 * (week_num - 1)) END AS r FROM j)
+SELECT entity_id, CAST(week_num AS INTEGER) AS week_num,
+       CAST(vr AS DOUBLE) AS actual_volume,
+       CAST(round(CAST(r AS DECIMAL(38,10)), 4) AS DOUBLE) AS actual_rate,
+       CAST(round(CAST(v * r AS DECIMAL(38,10)), 2) AS DOUBLE) AS actual_cost,
+       NOT inactive AND raw > cap AS capped
+FROM c
+"""
+
+LIFECYCLE_STATUS_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE},
+j AS (SELECT f.entity_id, f.week_num, f.active, r.onboard_week FROM hub_fact f JOIN roster_latest r USING (entity_id)),
+s AS (SELECT entity_id, min(week_num) AS first FROM j WHERE NOT active AND week_num - 1 > onboard_week + 4
+      GROUP BY entity_id)
+SELECT entity_id, week_num, active AS active_reported, coalesce(week_num < first, true) AS active_latched
+FROM j LEFT JOIN s USING (entity_id)
+"""
+
+CAPACITY_CHECK_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE}
+SELECT f.entity_id, f.week_num, f.actual_volume, CAST(r.base_daily_capacity * 6.5 * 1.15 AS DOUBLE) AS capacity_cap,
+       CAST(CAST(f.actual_volume AS DECIMAL(24,6)) - r.base_daily_capacity * 6.5 * 1.15 AS DOUBLE) AS excess
+FROM hub_fact f JOIN roster_latest r USING (entity_id)
+WHERE r.base_daily_capacity IS NOT NULL
+  AND CAST(f.actual_volume AS DECIMAL(24,6)) > r.base_daily_capacity * 6.5 * 1.15 + 0.05
+"""

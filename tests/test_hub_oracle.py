@@ -29,6 +29,10 @@ CASES = [
     ("bridge_waterfall", P.BRIDGE_WATERFALL_SQL),
     ("variance_concentration", P.VARIANCE_CONCENTRATION_SQL),
     ("variance_alerts", P.VARIANCE_ALERTS_SQL),
+    ("plan_projection", P.PLAN_PROJECTION_SQL),
+    ("constrained_actuals", P.CONSTRAINED_ACTUALS_SQL),
+    ("lifecycle_status", P.LIFECYCLE_STATUS_SQL),
+    ("capacity_check", P.CAPACITY_CHECK_SQL),
 ]
 
 
