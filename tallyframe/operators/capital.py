@@ -16,7 +16,7 @@ sign change.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,18 +154,50 @@ def npv_of(flows: Column, rate: Column) -> Column:
     )
 
 
-def irr_of(flows: Column, low: float = IRR_LOW, high: float = IRR_HIGH, steps: int = BISECTION_STEPS) -> Column:
-    """The rate in [low, high] where the flows' NPV is zero, by bisection; null without a sign change.
+def annuity(rate: Column, years: Column) -> Column:
+    """Σ over y = 1..years of (1 + rate)^−y, the present value of 1 a year; ``years`` at rate 0."""
+    discount = F.pow(F.lit(1.0) + rate, -years.cast("double"))
+    return F.when(years < 1, F.lit(0.0)).when(F.abs(rate) < 1e-12, years.cast("double")).otherwise(
+        (F.lit(1.0) - discount) / rate
+    )
+
+
+def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, rate: Column,
+                 debt: Column | None = None, interest: Column | None = None) -> Column:
+    """NPV at ``rate`` of the project schedule in closed form, O(1) per rate.
+
+    Unlevered: −capex + stabilised NOI × (annuity − ramp shortfall of the first years)
+    + sale at exit. With ``debt`` and ``interest``, the equity schedule instead: debt drawn
+    at 0, interest every year, principal repaid at exit. Equal to ``npv_of`` over the
+    explicit flows of ``unlevered_flows`` / ``levered_flows``.
+    """
+    growth = F.lit(1.0) + rate
+    shortfall = F.lit(0.0)
+    for year, factor in enumerate(RAMP_FACTORS, start=1):
+        shortfall = shortfall + F.when(hold >= year, F.lit(1.0 - factor) * F.pow(growth, F.lit(-float(year)))).otherwise(
+            F.lit(0.0)
+        )
+    at_exit = F.when(hold >= 1, F.pow(growth, -hold.cast("double"))).otherwise(F.lit(0.0))
+    value = -capex_ + stab * (annuity(rate, hold) - shortfall) + (stab / exit_cap) * at_exit
+    if debt is not None:
+        value = value + debt - interest * annuity(rate, hold) - debt * at_exit
+    return value
+
 
-    After 60 halvings the bracket is far below 1e-7 wide; the midpoint is returned.
+def bisect(npv_at: Callable[[Column], Column], low: float = IRR_LOW, high: float = IRR_HIGH,
+           steps: int = BISECTION_STEPS) -> Column:
+    """The rate in [low, high] where ``npv_at(rate)`` is zero, by bisection; null without a sign change.
+
+    The iteration is one ``aggregate`` over a fixed sequence, so the plan does not grow
+    with the step count. After 60 halvings the bracket is far below 1e-7 wide.
     """
-    f_low = npv_of(flows, F.lit(low))
-    f_high = npv_of(flows, F.lit(high))
+    f_low = npv_at(F.lit(low))
+    f_high = npv_at(F.lit(high))
     start = F.struct(F.lit(low).alias("lo"), F.lit(high).alias("hi"), f_low.alias("flo"))
 
     def step(s: Column, _i: Column) -> Column:
         mid = (s["lo"] + s["hi"]) / 2.0
-        f_mid = npv_of(flows, mid)
+        f_mid = npv_at(mid)
         same_side = F.signum(f_mid) == F.signum(s["flo"])
         return F.when(same_side, F.struct(mid.alias("lo"), s["hi"].alias("hi"), f_mid.alias("flo"))).otherwise(
             F.struct(s["lo"].alias("lo"), mid.alias("hi"), s["flo"].alias("flo"))
@@ -176,12 +208,23 @@ def irr_of(flows: Column, low: float = IRR_LOW, high: float = IRR_HIGH, steps: i
     return F.when(bracketed, F.when(f_low == 0, F.lit(low)).when(f_high == 0, F.lit(high)).otherwise(solved))
 
 
+def irr_of(flows: Column, low: float = IRR_LOW, high: float = IRR_HIGH, steps: int = BISECTION_STEPS) -> Column:
+    """IRR of an in-row flow array of struct(t, amount)."""
+    return bisect(lambda r: npv_of(flows, r), low, high, steps)
+
+
 def _project_flows(projects: DataFrame, yield_col: Column | None = None, cap_col: Column | None = None) -> Column:
     stab = stabilised_noi(yield_col)
     return unlevered_flows(capex(), stab, F.col("exit_cap_rate") if cap_col is None else cap_col,
                            F.col("hold_years"))
 
 
+def _project_npv_at(yield_col: Column | None = None, cap_col: Column | None = None):
+    stab = stabilised_noi(yield_col)
+    cap = F.col("exit_cap_rate") if cap_col is None else cap_col
+    return lambda r: schedule_npv(capex(), stab, cap, F.col("hold_years"), r)
+
+
 def project_cash_flows(projects: DataFrame) -> DataFrame:
     return projects.select("project_id", F.explode(_project_flows(projects)).alias("f")).select(
         "project_id", F.col("f.t").alias("t"), F.col("f.amount").alias("amount")
@@ -189,12 +232,11 @@ def project_cash_flows(projects: DataFrame) -> DataFrame:
 
 
 def project_npv(projects: DataFrame) -> DataFrame:
-    return projects.select("project_id", npv_of(_project_flows(projects), F.col("discount_rate")).alias("npv"))
+    return projects.select("project_id", _project_npv_at()(F.col("discount_rate")).alias("npv"))
 
 
 def project_irr(projects: DataFrame) -> DataFrame:
-    solved = projects.select("project_id", "discount_rate", _project_flows(projects).alias("_flows"))
-    return solved.select("project_id", irr_of(F.col("_flows")).alias("irr"), "discount_rate").select(
+    return projects.select("project_id", bisect(_project_npv_at()).alias("irr"), "discount_rate").select(
         "project_id",
         "irr",
         (F.col("irr") - F.col("discount_rate")).alias("spread"),
@@ -219,26 +261,24 @@ def return_sensitivity(projects: DataFrame, shocks: Sequence[tuple[str, float]]
     def moved(name: str) -> Column:
         return F.col(name) + F.when(F.col("s.driver") == name, F.col("s.delta")).otherwise(F.lit(0.0))
 
-    flows = _project_flows(fanned, moved("yield_on_cost"), moved("exit_cap_rate"))
-    solved = fanned.select(
+    npv_at = _project_npv_at(moved("yield_on_cost"), moved("exit_cap_rate"))
+    return fanned.select(
         "project_id",
         F.col("s.driver").alias("driver"),
         F.col("s.delta").alias("delta"),
-        "discount_rate",
-        flows.alias("_flows"),
-    )
-    return solved.select(
-        "project_id", "driver", "delta", irr_of(F.col("_flows")).alias("irr"),
-        npv_of(F.col("_flows"), F.col("discount_rate")).alias("npv"),
+        bisect(npv_at).alias("irr"),
+        npv_at(F.col("discount_rate")).alias("npv"),
     )
 
 
 def levered_returns(projects: DataFrame) -> DataFrame:
     debt = capex() * F.col("loan_to_cost")
     interest = debt * F.col("debt_rate")
-    flows = levered_flows(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), debt, interest)
-    solved = projects.select("project_id", (capex() - debt).alias("equity"), flows.alias("_flows"))
-    return solved.select("project_id", "equity", irr_of(F.col("_flows")).alias("levered_irr"))
+
+    def npv_at(r: Column) -> Column:
+        return schedule_npv(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r, debt, interest)
+
+    return projects.select("project_id", (capex() - debt).alias("equity"), bisect(npv_at).alias("levered_irr"))
 
 
 UNDERWRITING_INPUTS = (
@@ -247,11 +287,21 @@ UNDERWRITING_INPUTS = (
 )
 
 
-def underwriting(projects: DataFrame, covenant: float = COVENANT_DSCR) -> tuple[DataFrame, DataFrame]:
-    """Validated projects' returns (capex, NOI, NPV, IRR, coverage, hurdle) and the quarantine."""
+def complete_projects(projects: DataFrame) -> DataFrame:
+    """Projects whose underwriting assumptions are all present."""
+    return projects.filter(_complete())
+
+
+def _complete() -> Column:
     complete = F.lit(True)
     for c in UNDERWRITING_INPUTS:
         complete = complete & F.col(c).isNotNull()
+    return complete
+
+
+def underwriting(projects: DataFrame, covenant: float = COVENANT_DSCR) -> tuple[DataFrame, DataFrame]:
+    """Validated projects' returns (capex, NOI, NPV, IRR, coverage, hurdle) and the quarantine."""
+    complete = _complete()
     good = projects.filter(complete)
     missing = F.filter(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in UNDERWRITING_INPUTS]), lambda x: x.isNotNull()
@@ -261,22 +311,15 @@ def underwriting(projects: DataFrame, covenant: float = COVENANT_DSCR) -> tuple[
     )
     interest = capex() * F.col("loan_to_cost") * F.col("debt_rate")
     least = min_dscr(stabilised_noi(), interest, F.col("hold_years"))
-    with_flows = good.select(
+    npv_at = _project_npv_at()
+    out = good.select(
         "project_id",
         capex().alias("capex"),
         stabilised_noi().alias("stabilised_noi"),
+        npv_at(F.col("discount_rate")).alias("npv"),
+        bisect(npv_at).alias("irr"),
         least.alias("min_dscr"),
         "discount_rate",
-        _project_flows(good).alias("_flows"),
-    )
-    out = with_flows.select(
-        "project_id",
-        "capex",
-        "stabilised_noi",
-        npv_of(F.col("_flows"), F.col("discount_rate")).alias("npv"),
-        irr_of(F.col("_flows")).alias("irr"),
-        "min_dscr",
-        "discount_rate",
     ).select(
         "project_id", "capex", "stabilised_noi", "npv", "irr", "min_dscr",
         (F.col("min_dscr") < covenant).alias("covenant_breach"),

@@ -67,7 +67,7 @@ def capital_underwriting(spark: SparkSession, root: str) -> DataFrame:
     tag = source_tag(root)
     returns, rejected = I.underwriting(_projects(spark, root))
     replace_table(rejected, job_path(spark, tag, "underwriting", "quarantine"))
-    valid = _projects(spark, root).join(returns.select("project_id"), "project_id", "left_semi")
+    valid = I.complete_projects(_projects(spark, root))
     replace_table(I.return_sensitivity(valid), job_path(spark, tag, "underwriting", "sensitivity"))
     return replace_table(returns, job_path(spark, tag, "underwriting", "returns"))
 

@@ -178,24 +178,30 @@ def cost_consistency(fact: DataFrame) -> DataFrame:
     Volume has 1 dp, rate 4 dp and cost 2 dp, each rounded from unrounded values, so a
     consistent row satisfies |cost − volume × rate| ≤ 0.05·|rate| + 0.00005·|volume| + 0.005.
     """
-    sides = []
-    for side in ("plan", "actual"):
-        v, r, c = F.col(f"{side}_volume"), F.col(f"{side}_rate"), F.col(f"{side}_cost")
-        implied = v * r
-        exact_gap = exact(c) - exact(v) * exact(r)
-        bound = (
-            F.lit(Decimal("0.05")) * F.abs(exact(r))
-            + F.lit(Decimal("0.00005")) * F.abs(exact(v))
-            + F.lit(Decimal("0.005"))
-        )
-        sides.append(
-            fact.filter(v.isNotNull() & r.isNotNull() & c.isNotNull() & (F.abs(exact_gap) > bound)).select(
-                "entity_id",
-                "week_num",
+    # Both sides of a row are checked in the same pass over the fact.
+    sides = F.array(
+        *[
+            F.struct(
                 F.lit(side).alias("side"),
-                c.alias("stored_cost"),
-                implied.alias("implied_cost"),
-                (c - implied).alias("gap"),
+                F.col(f"{side}_volume").alias("v"),
+                F.col(f"{side}_rate").alias("r"),
+                F.col(f"{side}_cost").alias("c"),
             )
-        )
-    return sides[0].unionByName(sides[1])
+            for side in ("plan", "actual")
+        ]
+    )
+    rows = fact.select("entity_id", "week_num", F.explode(sides).alias("s")).select("entity_id", "week_num", "s.*")
+    v, r, c = F.col("v"), F.col("r"), F.col("c")
+    exact_gap = exact(c) - exact(v) * exact(r)
+    bound = F.lit(Decimal("0.05")) * F.abs(exact(r)) + F.lit(Decimal("0.00005")) * F.abs(exact(v)) + F.lit(
+        Decimal("0.005")
+    )
+    broken = v.isNotNull() & r.isNotNull() & c.isNotNull() & (F.abs(exact_gap) > bound)
+    return rows.filter(broken).select(
+        "entity_id",
+        "week_num",
+        "side",
+        c.alias("stored_cost"),
+        (v * r).alias("implied_cost"),
+        (c - v * r).alias("gap"),
+    )
