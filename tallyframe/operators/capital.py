@@ -29,7 +29,7 @@ RAMP_FACTORS = (0.40, 0.85)
 BUILD_MONTHS = 22
 COVENANT_DSCR = 1.5
 IRR_LOW, IRR_HIGH = -0.99, 10.0
-BISECTION_STEPS = 60
+BISECTION_STEPS = 40
 
 
 def ramp_factor(year: Column) -> Column:
@@ -189,7 +189,7 @@ def bisect(npv_at: Callable[[Column], Column], low: float = IRR_LOW, high: float
     """The rate in [low, high] where ``npv_at(rate)`` is zero, by bisection; null without a sign change.
 
     The iteration is one ``aggregate`` over a fixed sequence, so the plan does not grow
-    with the step count. After 60 halvings the bracket is far below 1e-7 wide.
+    with the step count. After 40 halvings the bracket is about 1e-11 wide.
     """
     f_low = npv_at(F.lit(low))
     f_high = npv_at(F.lit(high))
@@ -235,8 +235,18 @@ def project_npv(projects: DataFrame) -> DataFrame:
     return projects.select("project_id", _project_npv_at()(F.col("discount_rate")).alias("npv"))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition rows over the cluster's cores before CPU-heavy per-row solving.
+
+    Small tables arrive in one file and one task; an explicit repartition (which adaptive
+    execution does not coalesce back) lets every core solve its share.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def project_irr(projects: DataFrame) -> DataFrame:
-    return projects.select("project_id", bisect(_project_npv_at()).alias("irr"), "discount_rate").select(
+    rows = spread(projects, "project_id")
+    return rows.select("project_id", bisect(_project_npv_at()).alias("irr"), "discount_rate").select(
         "project_id",
         "irr",
         (F.col("irr") - F.col("discount_rate")).alias("spread"),
@@ -256,7 +266,7 @@ DEFAULT_SHOCKS = (
 def return_sensitivity(projects: DataFrame, shocks: Sequence[tuple[str, float]] = DEFAULT_SHOCKS) -> DataFrame:
     """IRR and NPV per project with one driver moved at a time; shocks fan out inside each row."""
     cases = F.array(*[F.struct(F.lit(d).alias("driver"), F.lit(float(v)).alias("delta")) for d, v in shocks])
-    fanned = projects.select("*", F.explode(cases).alias("s"))
+    fanned = spread(projects.select("*", F.explode(cases).alias("s")), "project_id")
 
     def moved(name: str) -> Column:
         return F.col(name) + F.when(F.col("s.driver") == name, F.col("s.delta")).otherwise(F.lit(0.0))
@@ -278,7 +288,8 @@ def levered_returns(projects: DataFrame) -> DataFrame:
     def npv_at(r: Column) -> Column:
         return schedule_npv(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r, debt, interest)
 
-    return projects.select("project_id", (capex() - debt).alias("equity"), bisect(npv_at).alias("levered_irr"))
+    rows = spread(projects, "project_id")
+    return rows.select("project_id", (capex() - debt).alias("equity"), bisect(npv_at).alias("levered_irr"))
 
 
 UNDERWRITING_INPUTS = (
@@ -302,7 +313,7 @@ def _complete() -> Column:
 def underwriting(projects: DataFrame, covenant: float = COVENANT_DSCR) -> tuple[DataFrame, DataFrame]:
     """Validated projects' returns (capex, NOI, NPV, IRR, coverage, hurdle) and the quarantine."""
     complete = _complete()
-    good = projects.filter(complete)
+    good = spread(projects.filter(complete), "project_id")
     missing = F.filter(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in UNDERWRITING_INPUTS]), lambda x: x.isNotNull()
     )
@@ -424,13 +435,58 @@ def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float
     return bracket.select("investment_id", ((F.col("lo") + F.col("hi")) / 2.0).alias("irr"))
 
 
-def investment_irr(flows: DataFrame, chunks: int = 8) -> DataFrame:
-    """IRR of every investment, with its sign changes and a flag for possibly several roots."""
+def array_sign_changes(flows: Column) -> Column:
+    """Sign changes along an in-row, time-sorted flow array, ignoring zero amounts."""
+    signs = F.transform(F.filter(flows, lambda x: x["amount"] != 0), lambda x: F.signum(x["amount"]))
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("double").alias("last"))
+    return F.aggregate(
+        signs,
+        start,
+        lambda acc, s: F.struct(
+            (acc["n"] + F.when(acc["last"].isNotNull() & (acc["last"] != s), 1).otherwise(0)).alias("n"),
+            s.alias("last"),
+        ),
+        lambda acc: acc["n"],
+    )
+
+
+# Investments with at most this many distinct flow dates are solved in-row; larger ones
+# (a single investment may hold a large share of all flows) go through the grouped grid.
+IN_ROW_FLOWS = 256
+
+
+def investment_irr(flows: DataFrame, chunks: int = 8, in_row_limit: int = IN_ROW_FLOWS) -> DataFrame:
+    """IRR of every investment, with its sign changes and a flag for possibly several roots.
+
+    Schedules with up to ``in_row_limit`` distinct dates are gathered into a bounded array
+    and solved by bisection in the row. Longer schedules are never gathered: their sign
+    changes come from range-partitioned pieces and their IRR from grid refinement over
+    grouped NPV sums. Both paths solve the same equation on the same bracket.
+    """
     netted = net_flows(flows)
     ids = clean_flows(flows).select("investment_id").distinct()
-    changes = sign_changes(netted, chunks)
-    irr = irr_by_grid(netted)
-    out = ids.join(changes, "investment_id", "left").join(irr, "investment_id", "left")
+    sizes = netted.groupBy("investment_id").agg(F.count(F.lit(1)).alias("_dates"))
+    small_ids = sizes.filter(F.col("_dates") <= in_row_limit).select("investment_id")
+    large_ids = sizes.filter(F.col("_dates") > in_row_limit).select("investment_id")
+
+    small = (
+        netted.join(small_ids, "investment_id", "left_semi")
+        .groupBy("investment_id")
+        .agg(F.array_sort(F.collect_list(F.struct("t", "amount"))).alias("_flows"))
+    )
+    small = spread(small, "investment_id").select(
+        "investment_id",
+        array_sign_changes(F.col("_flows")).alias("sign_changes"),
+        irr_of(F.col("_flows")).alias("irr"),
+    )
+    solved = small
+    # The grouped path costs a few passes even when empty, so it runs only when needed.
+    if not large_ids.isEmpty():
+        large_flows = netted.join(large_ids, "investment_id", "left_semi")
+        large = sign_changes(large_flows, chunks).join(irr_by_grid(large_flows), "investment_id", "left")
+        solved = solved.unionByName(large.select("investment_id", "sign_changes", "irr"))
+
+    out = ids.join(solved, "investment_id", "left")
     n = F.coalesce(F.col("sign_changes"), F.lit(0))
     return out.select(
         "investment_id",

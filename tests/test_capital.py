@@ -164,3 +164,19 @@ def test_reference_project_figures(spark):
     ret = {r["project_id"]: r for r in returns.collect()}
     assert ret[1]["min_dscr"] == pytest.approx(1.5736, abs=1e-4) and ret[1]["covenant_breach"] is False
     assert math.isclose(ret[1]["irr"], irr[1]["irr"])
+
+
+def test_investment_irr_paths_agree(spark, sample):
+    """The in-row path and the grouped grid path give the same answers on the same flows."""
+    folder, _ = sample
+    flows = P._flows(spark, folder)
+    in_row = {r["investment_id"]: r for r in I.investment_irr(flows, 8, in_row_limit=10_000).collect()}
+    grouped = {r["investment_id"]: r for r in I.investment_irr(flows, 8, in_row_limit=0).collect()}
+    assert in_row.keys() == grouped.keys()
+    for k, a in in_row.items():
+        b = grouped[k]
+        assert a["sign_changes"] == b["sign_changes"], k
+        if a["irr"] is None or b["irr"] is None:
+            assert a["irr"] is None and b["irr"] is None, k
+        elif a["sign_changes"] == 1:
+            assert abs(a["irr"] - b["irr"]) < 1e-7, k
