@@ -42,3 +42,36 @@ def test_matches_sql(spark, sample, name, sql):
     actual = getattr(P, name)(spark, folder).toPandas()
     expected = con.execute(sql).df()
     assert_same_rows(actual, expected)
+
+
+def test_profile_approx_within_bounds(spark, sample):
+    folder, con = sample
+    got = P.hub_weekly_profile_approx(spark, folder).toPandas()
+    exact = con.execute(
+        "SELECT lower(trim(region)) AS region, count(*) AS rows, count(DISTINCT entity_id) AS hubs, "
+        "count(DISTINCT (entity_id, week_num)) AS hub_weeks FROM hub_weekly GROUP BY 1"
+    ).df()
+    merged = got.merge(exact, on="region", how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert (merged["rows_x"] == merged["rows_y"]).all()
+    for est, true in [(merged["approx_hubs"], merged["hubs"]), (merged["approx_hub_weeks"], merged["hub_weeks"])]:
+        for e, t in zip(est, true):
+            assert e == t if t < 100 else abs(e - t) <= 0.05 * t
+
+
+def test_review_summary_flags(spark, sample):
+    folder, con = sample
+    got = P.review_summary(spark, folder).toPandas()
+    bridge = con.execute(P.VARIANCE_BRIDGE_WEEKLY_SQL).df().set_index("week_num")
+    assert len(got) == len(bridge)
+    for row in got.itertuples():
+        b = bridge.loc[row.week_num]
+        effects = {"volume": b.volume_effect, "rate": b.rate_effect, "interaction": b.interaction_effect}
+        assert row.favourable == (b.total_variance <= 0)
+        assert row.dominant_effect == max(effects, key=lambda k: abs(effects[k]))
+        opposite = {k: abs(v) for k, v in effects.items() if v * b.total_variance < 0}
+        assert row.offsetting_effect == (max(opposite, key=opposite.get) if opposite else None)
+        assert row.under_delivery_saving == (
+            b.total_variance < 0 and row.dominant_effect == "volume" and b.volume_effect < 0
+        )
+        assert f"Week {row.week_num}" in row.summary
