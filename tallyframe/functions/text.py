@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import col_
+from tallyframe.functions.numeric import col_, round_half_up
 
 # Reported beat/miss statuses, grouped by their normalised meaning (compared trimmed, any case).
 BEAT_STATUSES = ("above", "beat")
@@ -59,6 +59,6 @@ def signed_text(c: str | Column, decimals: int = 1, suffix: str = "") -> Column:
 
 def format_money(c: str | Column, symbol: str = "$", suffix: str = "") -> Column:
     """Symbol, grouped whole digits and a scale suffix; deductions in parentheses."""
-    v = F.round(col_(c), 0)
+    v = round_half_up(c, 0)
     body = F.concat(F.lit(symbol), F.format_number(F.abs(v), 0), F.lit(suffix))
     return F.when(v.isNull(), F.lit(DASH)).when(v < 0, F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import round_half_up, safe_div
+from tallyframe.functions.text import format_money
 
 REPORTING = "USD"
 ELIMINATION_RATE = 0.02
@@ -223,3 +224,31 @@ def translate_all(gmv: DataFrame, fx: DataFrame, scenarios: Column, take_rate_pc
         "scenario", "entity_id", "month", "currency", "gmv", net_local.alias("net_local"), rate.alias("fx_rate"),
         (net_local * rate).alias("net_reporting"),
     )
+
+
+def consolidation_statement(bases: DataFrame, take_rate_pct: float = 12.0, symbol: str = "$",
+                            suffix: str = "K") -> DataFrame:
+    """Group P&L lines per scenario and month (gross, elimination, overhead, net) with display text.
+
+    Amounts are in thousands of the reporting currency; deductions show in parentheses.
+    """
+    gross = F.col("base_gross") * F.lit(take_rate_pct) / F.lit(100.0)
+    elimination = gross * F.lit(ELIMINATION_RATE)
+    lines = F.array(
+        F.struct(F.lit(1).alias("line_order"), F.lit("gross").alias("line"), gross.alias("amount")),
+        F.struct(F.lit(2).alias("line_order"), F.lit("elimination").alias("line"), (-elimination).alias("amount")),
+        F.struct(F.lit(3).alias("line_order"), F.lit("overhead").alias("line"), F.lit(-OVERHEAD).alias("amount")),
+        F.struct(
+            F.lit(4).alias("line_order"), F.lit("net").alias("line"),
+            (gross - elimination - F.lit(OVERHEAD)).alias("amount"),
+        ),
+    )
+    rows = bases.select("scenario", "month", F.explode(lines).alias("l"))
+    return rows.select(
+        "scenario",
+        "month",
+        F.col("l.line_order").alias("line_order"),
+        F.col("l.line").alias("line"),
+        F.col("l.amount").alias("amount"),
+        format_money(F.col("l.amount"), symbol, suffix).alias("display"),
+    )

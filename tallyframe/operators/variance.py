@@ -324,3 +324,25 @@ def review_summary(bridge: DataFrame) -> DataFrame:
             "summary",
         )
     )
+
+
+def worst_variance_by_region(fact: DataFrame, trailing_weeks: int = 4, k: int = 10) -> DataFrame:
+    """Top ``k`` hubs by signed cost overspend over the trailing weeks within each hub's region.
+
+    A per-region rank filtered to the top ``k`` is planned with a partial group limit
+    before the shuffle, so a large region sends only its local leaders.
+    """
+    window = trailing(fact, trailing_weeks)
+    per_hub = window.groupBy("entity_id").agg(
+        (exact_sum("actual_cost") - exact_sum("plan_cost")).alias("_cost_var"),
+        (exact_sum("actual_volume") - exact_sum("plan_volume")).alias("_vol_var"),
+    )
+    w = Window.partitionBy("region").orderBy(F.col("_cost_var").desc(), F.col("entity_id").asc())
+    ranked = with_hub_region(per_hub, fact).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select(
+        "region",
+        F.col("rank").cast("int").alias("rank"),
+        "entity_id",
+        as_double("_cost_var").alias("cost_variance"),
+        as_double("_vol_var").alias("volume_variance"),
+    )

@@ -75,6 +75,11 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return C.fx_rate_gaps(_gmv(spark, root), fx, S.scenarios_of(fx))
 
 
+def consolidation_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly group P&L lines under every FX scenario at a 12% take rate, with display text."""
+    return C.consolidation_statement(_bases(spark, root), TAKE_RATE_PCT)
+
+
 def consolidation_run(spark: SparkSession, root: str) -> DataFrame:
     """The monthly consolidation job: publish the clean GMV, every entity translated under
     every scenario at a 12% take rate, the consolidated group result per scenario and month,
@@ -201,3 +206,17 @@ SELECT scenario, month, entities, missing_fx, missing_fx = 0 AS complete, bg * 0
        bg * 0.12 * 0.02 AS elimination, bg * 0.12 - bg * 0.12 * 0.02 - 150 AS net
 FROM agg
 """
+
+CONSOLIDATION_STATEMENT_SQL = f"""
+WITH {GMV_CTE},
+l AS (
+  SELECT scenario, month, 1 AS line_order, 'gross' AS line, bg * 0.12 AS amount FROM agg
+  UNION ALL SELECT scenario, month, 2, 'elimination', -(bg * 0.12 * 0.02) FROM agg
+  UNION ALL SELECT scenario, month, 3, 'overhead', -150.0 FROM agg
+  UNION ALL SELECT scenario, month, 4, 'net', bg * 0.12 - bg * 0.12 * 0.02 - 150 FROM agg)
+SELECT scenario, month, line_order, line, amount,
+       CASE WHEN round(CAST(amount AS DECIMAL(38,10)), 0) < 0
+            THEN '($' || format('{{:,}}', CAST(abs(round(CAST(amount AS DECIMAL(38,10)), 0)) AS BIGINT)) || 'K)'
+            ELSE '$' || format('{{:,}}', CAST(round(CAST(amount AS DECIMAL(38,10)), 0) AS BIGINT)) || 'K' END AS display
+FROM l
+"""

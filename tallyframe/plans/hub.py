@@ -111,6 +111,11 @@ def worst_variance_hubs(spark: SparkSession, root: str) -> DataFrame:
     return V.worst_variance(_fact(spark, root), trailing_weeks=4, k=10).orderBy("rank")
 
 
+def regional_worst_variance_hubs(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, the ten hubs with the largest trailing-four-week overspend, for regional action plans."""
+    return V.worst_variance_by_region(_fact(spark, root), trailing_weeks=4, k=10).orderBy("region", "rank")
+
+
 def churn_impact(spark: SparkSession, root: str) -> DataFrame:
     return V.churn_impact(_fact(spark, root))
 
@@ -519,3 +524,19 @@ FROM hub_fact f JOIN roster_latest r USING (entity_id)
 WHERE r.base_daily_capacity IS NOT NULL
   AND CAST(f.actual_volume AS DECIMAL(24,6)) > r.base_daily_capacity * 6.5 * 1.15 + 0.05
 """
+
+REGIONAL_WORST_VARIANCE_HUBS_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE},
+w AS (SELECT * FROM hub_fact WHERE week_num > (SELECT max(week_num) FROM hub_fact) - 4),
+per_hub AS (
+  SELECT entity_id,
+         sum(CAST(actual_cost AS DECIMAL(24,6))) - sum(CAST(plan_cost AS DECIMAL(24,6))) AS cv,
+         sum(CAST(actual_volume AS DECIMAL(24,6))) - sum(CAST(plan_volume AS DECIMAL(24,6))) AS vv
+  FROM w GROUP BY entity_id),
+r AS (SELECT r.region, row_number() OVER (PARTITION BY r.region ORDER BY cv DESC, p.entity_id) AS rank, p.entity_id,
+             cv, vv
+      FROM per_hub p LEFT JOIN hub_region r USING (entity_id))
+SELECT region, CAST(rank AS INTEGER) AS rank, entity_id, CAST(cv AS DOUBLE) AS cost_variance,
+       CAST(vv AS DOUBLE) AS volume_variance
+FROM r WHERE rank <= 10 ORDER BY region, rank
+"""

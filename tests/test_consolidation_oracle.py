@@ -19,6 +19,7 @@ CASES = [
     ("intercompany_reconciliation", P.INTERCOMPANY_RECONCILIATION_SQL),
     ("fx_rate_gaps", P.FX_RATE_GAPS_SQL),
     ("consolidation_run", P.CONSOLIDATION_RUN_SQL),
+    ("consolidation_statement", P.CONSOLIDATION_STATEMENT_SQL),
 ]
 
 

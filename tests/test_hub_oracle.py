@@ -33,6 +33,7 @@ CASES = [
     ("constrained_actuals", P.CONSTRAINED_ACTUALS_SQL),
     ("lifecycle_status", P.LIFECYCLE_STATUS_SQL),
     ("capacity_check", P.CAPACITY_CHECK_SQL),
+    ("regional_worst_variance_hubs", P.REGIONAL_WORST_VARIANCE_HUBS_SQL),
 ]
 
 
