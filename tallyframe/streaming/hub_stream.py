@@ -7,7 +7,8 @@ micro-batch is merged into the clean weekly fact by ``foreachBatch``:
 2. only the week partitions the batch touches are read back from the fact;
 3. batch and stored rows are merged, keeping the greatest ``loaded_at`` per hub-week,
    so a late-arriving older load never replaces a newer stored one;
-4. the merged rows replace exactly those week partitions (dynamic partition overwrite).
+4. the merged rows replace exactly those week partitions (dynamic partition overwrite,
+   which stages new files and swaps each partition at job commit).
 
 The merge is commutative and idempotent, so replaying a batch after a failure, feeding
 loads in any order or split into any batches, all end in the same table. Progress (which
@@ -70,9 +71,9 @@ def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
     if stored is not None:
         merged = stored.filter(F.col("week_num").isin(weeks)).select(*FACT_COLUMNS).unionByName(rows)
     merged = latest_per_key(merged, H.HUB_KEY, [F.col("loaded_at").desc()])
-    ensure_checkpoint_dir(spark)
-    # Materialise before replacing, so the write never reads the partitions it overwrites.
-    _replace_weeks(merged.checkpoint(eager=True), fact_path)
+    # Dynamic partition overwrite stages new files and swaps each touched partition only at
+    # job commit, so the job may read the partitions it replaces.
+    _replace_weeks(merged, fact_path)
     return weeks
 
 
@@ -89,6 +90,8 @@ def refresh_bridge(spark: SparkSession, fact_path: str, bridge_path: str, weeks:
     stored = try_read(spark, bridge_path, fresh.schema)
     if stored is not None:
         kept = stored.select(*BRIDGE_COLUMNS).filter(~F.col("week_num").isin(weeks))
+        # A whole-table overwrite clears the folder first, so the small result is materialised.
+        ensure_checkpoint_dir(spark)
         fresh = kept.unionByName(fresh).checkpoint(eager=True)
     fresh.write.mode("overwrite").parquet(bridge_path)
 
