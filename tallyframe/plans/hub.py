@@ -52,7 +52,8 @@ def hub_weekly_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def hub_roster_current(spark: SparkSession, root: str) -> DataFrame:
     """Merge roster versions into the current hub master table (latest version per hub)."""
     versions = read_table(spark, root, "hub_roster")
-    return upsert_latest(versions, job_path(spark, source_tag(root), "hub_roster_current"), ["entity_id"], [F.col("updated_at").desc()])
+    target = job_path(spark, source_tag(root), "hub_roster_current")
+    return upsert_latest(versions, target, ["entity_id"], [F.col("updated_at").desc()])
 
 
 def hub_roster_history(spark: SparkSession, root: str) -> DataFrame:
@@ -152,12 +153,13 @@ def weekly_business_review(spark: SparkSession, root: str) -> DataFrame:
     Every output is computed from the published clean fact, so the raw export is
     deduplicated once and a lost executor re-reads files instead of recomputing.
     """
-    clean = replace_table(H.clean_weekly(_raw(spark, root)), job_path(spark, source_tag(root), "review", "hub_weekly_clean"))
+    out = job_path(spark, source_tag(root), "review")
+    clean = replace_table(H.clean_weekly(_raw(spark, root)), f"{out}/hub_weekly_clean")
     fact = H.reported(clean)
-    weekly = replace_table(V.weekly_review(fact), job_path(spark, source_tag(root), "review", "weekly_variance_bridge"))
-    replace_table(V.bridge_waterfall(fact), job_path(spark, source_tag(root), "review", "bridge_waterfall"))
-    replace_table(V.worst_variance(fact), job_path(spark, source_tag(root), "review", "worst_variance_hubs"))
-    replace_table(V.variance_concentration(fact), job_path(spark, source_tag(root), "review", "variance_concentration"))
+    weekly = replace_table(V.weekly_review(fact), f"{out}/weekly_variance_bridge")
+    replace_table(V.bridge_waterfall(fact), f"{out}/bridge_waterfall")
+    replace_table(V.worst_variance(fact), f"{out}/worst_variance_hubs")
+    replace_table(V.variance_concentration(fact), f"{out}/variance_concentration")
     bridge = weekly.select(
         "week_num",
         "week_start",
@@ -167,7 +169,7 @@ def weekly_business_review(spark: SparkSession, root: str) -> DataFrame:
         F.col("cost_variance").alias("total_variance"),
         "residual",
     )
-    replace_table(V.review_summary(bridge), job_path(spark, source_tag(root), "review", "review_summary"))
+    replace_table(V.review_summary(bridge), f"{out}/review_summary")
     return weekly.orderBy("week_num")
 
 

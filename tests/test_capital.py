@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from frames import assert_same_rows
-from pyspark.sql import functions as F
 
 from tallyframe.operators import capital as I
 from tallyframe.plans import capital as P
