@@ -84,5 +84,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV files written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read CSV files written by ``write_csv`` with a declared schema.
+
+    An unquoted empty field is null and a quoted empty field ``""`` is an empty string:
+    the null marker is set to a character that never appears in the files, so only truly
+    empty, unquoted fields map to null.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(path)
+    )

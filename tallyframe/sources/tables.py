@@ -29,3 +29,12 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register tables of a folder as temporary views (declared schemas) for ad-hoc Spark SQL."""
+    registered = []
+    for name in names or SCHEMAS:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
