@@ -228,11 +228,23 @@ def endpoint_change(series: DataFrame, value: str = "arpu") -> DataFrame:
     )
 
 
-def revenue_per_member(financials: DataFrame, totals: DataFrame, scale: int = 1000) -> DataFrame:
-    """Annual revenue per ending member: revenue × scale / Total members, whole currency units."""
-    joined = financials.filter(F.col("revenue").isNotNull()).join(
-        totals.select("company_id", "period", F.col("members").alias("total_members")), ["company_id", "period"]
-    )
+def revenue_per_member(financials: DataFrame, totals: DataFrame, scale: int = 1000,
+                       basis: str = "ending") -> DataFrame:
+    """Annual revenue per member: revenue × scale / members, whole currency units.
+
+    ``basis="ending"`` divides by the year's ending Total members; ``basis="average"`` by
+    the mean of this and the prior year's Total (null when the prior year is absent).
+    """
+    members = totals.select("company_id", "period", F.col("members").alias("total_members"))
+    if basis == "average":
+        prior = members.select("company_id", (F.col("period") + 1).alias("period"),
+                               F.col("total_members").alias("_prior"))
+        members = members.join(prior, ["company_id", "period"], "left").select(
+            "company_id", "period", ((F.col("total_members") + F.col("_prior")) / 2.0).alias("total_members")
+        )
+    elif basis != "ending":
+        raise ValueError(f"basis must be 'ending' or 'average', not {basis!r}")
+    joined = financials.filter(F.col("revenue").isNotNull()).join(members, ["company_id", "period"])
     return joined.filter(F.col("total_members") > 0).select(
         "company_id",
         "period",

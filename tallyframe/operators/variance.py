@@ -216,11 +216,23 @@ def churn_impact(fact: DataFrame) -> DataFrame:
     )
 
 
-def rate_trend(fact: DataFrame) -> DataFrame:
-    """Per region and week: unweighted mean actual and plan rate (4 dp), inactive rows included."""
-    return fact.groupBy("region", "week_num").agg(
-        round_half_up(F.avg(exact("actual_rate")), 4).alias("avg_actual_rate"),
-        round_half_up(F.avg(exact("plan_rate")), 4).alias("avg_plan_rate"),
+def rate_trend(fact: DataFrame, active_only: bool = False, weighted: bool = False) -> DataFrame:
+    """Per region and week: mean actual and plan rate (4 dp) and the number of rows.
+
+    By default the means are unweighted and include inactive rows, which carry the plan
+    rate and so dilute drift. ``active_only`` drops them; ``weighted`` weights each rate
+    by its own side's volume (a cost-per-package view instead of a per-hub view).
+    """
+    rows = fact.filter(F.col("active")) if active_only else fact
+
+    def mean(rate: str, volume: str) -> Column:
+        if not weighted:
+            return F.avg(exact(rate))
+        return safe_div(F.sum(exact(rate) * exact(volume)), F.sum(exact(volume)))
+
+    return rows.groupBy("region", "week_num").agg(
+        round_half_up(mean("actual_rate", "actual_volume"), 4).alias("avg_actual_rate"),
+        round_half_up(mean("plan_rate", "plan_volume"), 4).alias("avg_plan_rate"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

@@ -211,3 +211,21 @@ def test_growth_figures(spark):
     assert leaders == ["UCAN", "UCAN", "UCAN", "EMEA", "EMEA"]
     blended = G.arpu_comparison(series, "UCAN").filter("period = 2024").first()["blended_arpu"]
     assert round(blended, 2) == 11.70
+
+
+def test_rate_trend_options(fact):
+    active = {(r["region"], r["week_num"]): r["avg_actual_rate"] for r in V.rate_trend(fact, active_only=True).collect()}
+    assert [active[("north", w)] for w in (1, 2, 3)] == [2.0, 2.2, 2.0]
+    weighted = {(r["region"], r["week_num"]): r["avg_actual_rate"] for r in V.rate_trend(fact, weighted=True).collect()}
+    assert weighted[("north", 1)] == 2.0467
+
+
+def test_revenue_per_average_member(spark):
+    rows = [(1, "A", 2020, 100.0, 10.0), (1, "A", 2021, 120.0, 10.0), (1, "A", 2023, 150.0, 10.0)]
+    series = SG.clean_series(spark.createDataFrame(rows, SEGMENT_SERIES))
+    fin = spark.createDataFrame([(1, y, 33.0, None, None, None, None) for y in (2020, 2021, 2023)], FINANCIALS)
+    got = {r["period"]: r["revenue_per_member"] for r in
+           G.revenue_per_member(fin, SG.member_totals(series), basis="average").collect()}
+    assert got == {2021: 300.0}
+    ending = {r["period"]: r["revenue_per_member"] for r in G.revenue_per_member(fin, SG.member_totals(series)).collect()}
+    assert ending == {2020: 330.0, 2021: 275.0, 2023: 220.0}
