@@ -62,14 +62,19 @@ def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
     partitions to read back and to replace.
     """
     spark = batch.sparkSession
+    weeks = sorted(r[0] for r in batch.select("week_num").distinct().collect())
     rows = H.clean_weekly(batch)
-    weeks = sorted(r[0] for r in rows.select("week_num").distinct().collect())
     if not weeks:
         return []
     stored = try_read(spark, fact_path, HUB_WEEKLY)
     merged = rows
     if stored is not None:
         merged = stored.filter(F.col("week_num").isin(weeks)).select(*FACT_COLUMNS).unionByName(rows)
+    # Range-partitioning on (week_num, entity_id) satisfies the version pick's clustering, so
+    # it is the only shuffle, and each task then writes a few contiguous weeks instead of a
+    # file for every week it happens to hold.
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = merged.repartitionByRange(pieces, "week_num", "entity_id")
     merged = latest_per_key(merged, H.HUB_KEY, [F.col("loaded_at").desc()])
     # Dynamic partition overwrite stages new files and swaps each touched partition only at
     # job commit, so the job may read the partitions it replaces.
