@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
@@ -52,7 +53,11 @@ def _replace_weeks(df: DataFrame, path: str) -> None:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HUB_WEEKLY).parquet(path).select(*FACT_COLUMNS)
+    """The upserted fact; empty (with its schema) until a load with rows has arrived."""
+    stored = try_read(spark, path, HUB_WEEKLY)
+    if stored is None:
+        return spark.createDataFrame([], HUB_WEEKLY)
+    return stored.select(*FACT_COLUMNS)
 
 
 def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
@@ -118,5 +123,15 @@ def run_upsert(loads: DataFrame, fact_path: str, progress_path: str, bridge_path
     query.awaitTermination()
 
 
+BRIDGE_SCHEMA = T.StructType(
+    [T.StructField("week_num", T.IntegerType()), T.StructField("week_start", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in BRIDGE_COLUMNS[2:]]
+)
+
+
 def read_bridge(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BRIDGE_COLUMNS).orderBy("week_num")
+    """The weekly bridge kept by the stream; empty (with its schema) before any reported load."""
+    stored = try_read(spark, path, BRIDGE_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], BRIDGE_SCHEMA)
+    return stored.select(*BRIDGE_COLUMNS).orderBy("week_num")
