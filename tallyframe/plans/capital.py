@@ -81,7 +81,7 @@ def investment_irr(spark: SparkSession, root: str) -> DataFrame:
     return I.investment_irr(_flows(spark, root), chunks)
 
 
-# ---- reference SQL -----------------------------------------------------------------
+# ---- the same results in SQL, for tests ---------------------------------------------
 
 # Project schedules in SQL: one row per project and year t = 0..hold with its ramp factor.
 PROJECT_YEARS_CTE = """

@@ -99,7 +99,7 @@ def consolidation_run(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(C.consolidation_by_scenario(bases, TAKE_RATE_PCT), job_path(spark, tag, "run", "consolidated"))
 
 
-# ---- reference SQL -----------------------------------------------------------------
+# ---- the same results in SQL, for tests ---------------------------------------------
 
 # Latest GMV submission per entity and month with a value, and FX lookups in SQL.
 GMV_CTE = """

@@ -112,7 +112,7 @@ def growth_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(G.growth_dashboard(totals), job_path(spark, tag, "growth", "dashboard"))
 
 
-# ---- reference SQL -----------------------------------------------------------------
+# ---- the same results in SQL, for tests ---------------------------------------------
 
 # Clean series and financials in SQL, with the rounded Total segment.
 SERIES_CTE = """

@@ -214,7 +214,7 @@ def hub_weekly_stream_bridge(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_bridge(spark, bridge_path)
 
 
-# ---- reference SQL -----------------------------------------------------------------
+# ---- the same results in SQL, for tests ---------------------------------------------
 
 # The clean weekly fact in SQL: latest load per hub-week, region normalised, reported rows.
 CLEAN_WEEKLY_CTE = """

@@ -128,7 +128,7 @@ def scorecard_report(spark: SparkSession, root: str) -> DataFrame:
     return card
 
 
-# ---- reference SQL -----------------------------------------------------------------
+# ---- the same results in SQL, for tests ---------------------------------------------
 
 # Clean KPI inputs in SQL: latest submission per key, complete pairs, one log row per key.
 KPI_CTE = """

@@ -1,5 +1,5 @@
 """Capital jobs: closed forms against SQL, IRRs against an independent root finder, and the
-published figures of a reference data-centre project."""
+figures of a worked data-centre example."""
 
 from __future__ import annotations
 
@@ -112,10 +112,10 @@ def test_sign_changes_span_range_chunks(spark):
     assert out[2] == 1
 
 
-def reference_projects(spark):
-    # A 50 MW data-centre project as published, plus odd rows: missing inputs, no debt, a one-year hold.
+def worked_projects(spark):
+    # A worked 50 MW data-centre example, plus odd rows: missing inputs, no debt, a one-year hold.
     rows = [
-        (1, "Reference campus", 50.0, 13.0, 0.119, 0.55, 0.055, 0.085, 0.065, 5.5, 6),
+        (1, "Worked example campus", 50.0, 13.0, 0.119, 0.55, 0.055, 0.085, 0.065, 5.5, 6),
         (2, "No assumptions", None, 13.0, None, 0.55, 0.055, 0.085, 0.065, 5.5, 6),
         (3, "Unlevered", 50.0, 13.0, 0.119, 0.0, 0.055, 0.085, 0.065, 5.5, 6),
         (4, "Short hold", 10.0, 10.0, 0.10, 0.5, 0.05, 0.08, 0.07, 5.0, 1),
@@ -123,8 +123,8 @@ def reference_projects(spark):
     return spark.createDataFrame(rows, PROJECTS)
 
 
-def test_reference_project_figures(spark):
-    projects = reference_projects(spark)
+def test_worked_project_figures(spark):
+    projects = worked_projects(spark)
     sizing = {r["project_id"]: r for r in I.project_sizing(projects).collect()}
     assert sizing[1]["capex"] == pytest.approx(650.0)
     assert sizing[1]["stabilised_noi"] == pytest.approx(77.35)

@@ -94,7 +94,7 @@ def test_plan_projection_first_week(spark):
 
 
 def kpi_frames(spark):
-    """One company's quarters as published, with odd rows: metric spelling, a restated actual,
+    """One company's quarters of a worked example, with odd rows: metric spelling, a restated actual,
     a log row for a quarter with no values and a second log row for one key."""
     metrics = {
         "Revenue": ([3600, 3800, 4000, 4100], [3642, 3810, 3988, 4241], ["In-Line", "In-Line", "In-Line", "Beat"]),
