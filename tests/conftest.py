@@ -5,21 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from samples import data_dir, duck_for
 
 from tallyframe.session import build_session
 
-TABLES = (
-    "hub_weekly", "hub_roster", "entity_gmv", "fx_rates", "quarters", "kpi_metrics", "kpi_values",
-    "variance_log", "segment_series", "financials", "projects", "investment_flows",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -36,14 +27,6 @@ def spark() -> SparkSession:
     session.stop()
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def sample(request):
     """(folder, duckdb connection) for each sample data set."""

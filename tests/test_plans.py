@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import data_dir
+from samples import data_dir
 from tallyframe.plans import capital, consolidation, growth, hub, scorecard
 
 JOBS = {

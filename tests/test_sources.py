@@ -8,7 +8,7 @@ import tempfile
 
 from frames import assert_same_rows
 
-from conftest import data_dir
+from samples import data_dir
 from tallyframe.operators.scorecard import unpack_nested
 from tallyframe.sources import quality
 from tallyframe.sources.publish import read_csv, write_csv

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 from frames import assert_same_rows
 
-from conftest import data_dir, duck_for
+from samples import data_dir, duck_for
 from tallyframe.plans import hub as P
 
 
