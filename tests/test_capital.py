@@ -179,3 +179,27 @@ def test_investment_irr_paths_agree(spark, sample):
             assert a["irr"] is None and b["irr"] is None, k
         elif a["sign_changes"] == 1:
             assert abs(a["irr"] - b["irr"]) < 1e-7, k
+
+
+def test_closed_form_npv_equals_explicit_flows(spark):
+    from pyspark.sql import functions as F
+
+    projects = worked_projects(spark).filter("size_mw IS NOT NULL")
+    debt = I.capex() * F.col("loan_to_cost")
+    interest = debt * F.col("debt_rate")
+    stab = I.stabilised_noi()
+    rows = []
+    for r in (-0.5, 0.0, 1e-13, 0.085, 0.3, 4.0):
+        rate = F.lit(r)
+        rows.append(projects.select(
+            I.npv_of(I.unlevered_flows(I.capex(), stab, F.col("exit_cap_rate"), F.col("hold_years")), rate).alias("a"),
+            I.schedule_npv(I.capex(), stab, F.col("exit_cap_rate"), F.col("hold_years"), rate).alias("b"),
+            I.npv_of(I.levered_flows(I.capex(), stab, F.col("exit_cap_rate"), F.col("hold_years"), debt, interest),
+                     rate).alias("c"),
+            I.schedule_npv(I.capex(), stab, F.col("exit_cap_rate"), F.col("hold_years"), rate, debt, interest)
+            .alias("d"),
+        ).collect())
+    for batch in rows:
+        for row in batch:
+            assert row["a"] == pytest.approx(row["b"], rel=1e-9, abs=1e-7)
+            assert row["c"] == pytest.approx(row["d"], rel=1e-9, abs=1e-7)
