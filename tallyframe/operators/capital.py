@@ -494,3 +494,30 @@ def investment_irr(flows: DataFrame, chunks: int = 8, in_row_limit: int = IN_ROW
         F.when(n > 0, F.col("irr")).alias("irr"),
         (n > 1).alias("multiple_roots_possible"),
     )
+
+
+def covenant_headroom(projects: DataFrame, covenant: float = COVENANT_DSCR) -> DataFrame:
+    """Per project and covered year: how far NOI can fall before coverage breaks the covenant.
+
+    ``headroom`` = NOI − covenant × interest (negative when already in breach) and
+    ``headroom_pct`` = headroom / NOI. Years 1 to hold − 1 are covered (the exit year is
+    not); projects without interest have no coverage test and no rows.
+    """
+    base = projects.select(
+        "project_id",
+        "hold_years",
+        stabilised_noi().alias("_stab"),
+        (capex() * F.col("loan_to_cost") * F.col("debt_rate")).alias("interest"),
+    ).filter(F.col("interest") > 0)
+    years = base.select("*", F.explode(years_between(1, F.col("hold_years") - 1)).alias("year"))
+    noi = F.col("_stab") * ramp_factor(F.col("year"))
+    headroom = noi - F.lit(covenant) * F.col("interest")
+    return years.select(
+        "project_id",
+        "year",
+        noi.alias("noi"),
+        "interest",
+        (noi / F.col("interest")).alias("dscr"),
+        headroom.alias("headroom"),
+        safe_div(headroom, noi).alias("headroom_pct"),
+    )

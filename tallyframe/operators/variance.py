@@ -115,6 +115,7 @@ def bridge_waterfall(fact: DataFrame) -> DataFrame:
         - F.col("rate_effect")
         - F.col("interaction_effect")
     )
+
     def step(order: int, name: str, amount: Column) -> Column:
         return F.struct(F.lit(order).alias("step_order"), F.lit(name).alias("step"), amount.alias("amount"))
 
@@ -358,3 +359,30 @@ def worst_variance_by_region(fact: DataFrame, trailing_weeks: int = 4, k: int =
         as_double("_cost_var").alias("cost_variance"),
         as_double("_vol_var").alias("volume_variance"),
     )
+
+
+def plan_accuracy(fact: DataFrame) -> DataFrame:
+    """Per hub, how well the plan forecast actuals over its reported weeks.
+
+    ``volume_mape_pct`` is the mean absolute percentage error of planned volume (weeks with
+    a zero plan are left out of it); ``cost_bias_pct`` is Σ(actual − plan cost) / Σ plan
+    cost, positive when the plan runs low. Both are grouped sums, so a hub's history never
+    sits in one task.
+    """
+    planned = F.col("plan_volume") != 0
+    ape = F.when(planned, F.abs(exact("actual_volume") - exact("plan_volume")) / F.abs(exact("plan_volume")))
+    per_hub = fact.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.avg(ape).alias("_mape"),
+        exact_sum("plan_cost").alias("_plan"),
+        exact_sum("actual_cost").alias("_actual"),
+    )
+    return with_hub_region(per_hub, fact).select(
+        "entity_id",
+        "region",
+        "weeks",
+        round_half_up(F.col("_mape") * F.lit(100), 2).alias("volume_mape_pct"),
+        round_half_up(safe_div((F.col("_actual") - F.col("_plan")) * F.lit(100), F.col("_plan")), 2).alias(
+            "cost_bias_pct"
+        ),
+    )

@@ -41,6 +41,11 @@ def debt_coverage(spark: SparkSession, root: str) -> DataFrame:
     return I.debt_coverage(_projects(spark, root))
 
 
+def covenant_headroom(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and covered year, how far NOI can fall before breaching the 1.5x covenant."""
+    return I.covenant_headroom(_projects(spark, root))
+
+
 def project_cash_flows(spark: SparkSession, root: str) -> DataFrame:
     return I.project_cash_flows(_projects(spark, root))
 
@@ -135,3 +140,12 @@ SELECT investment_id, count(amount) AS n_flows, count(*) FILTER (WHERE amount IS
        coalesce(sum(amount / pow(1.085, t)), 0) AS npv
 FROM f GROUP BY investment_id
 """
+
+COVENANT_HEADROOM_SQL = f"""
+WITH {PROJECT_YEARS_CTE}
+SELECT project_id, CAST(t AS INTEGER) AS year, stab * factor AS noi, capex * loan_to_cost * debt_rate AS interest,
+       stab * factor / (capex * loan_to_cost * debt_rate) AS dscr,
+       stab * factor - 1.5 * (capex * loan_to_cost * debt_rate) AS headroom,
+       (stab * factor - 1.5 * (capex * loan_to_cost * debt_rate)) / nullif(stab * factor, 0) AS headroom_pct
+FROM y WHERE t >= 1 AND t < hold_years AND capex * loan_to_cost * debt_rate > 0
+"""

@@ -117,6 +117,11 @@ def regional_worst_variance_hubs(spark: SparkSession, root: str) -> DataFrame:
     return V.worst_variance_by_region(_fact(spark, root), trailing_weeks=4, k=10).orderBy("region", "rank")
 
 
+def plan_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per hub, the plan's volume forecast error (MAPE) and cost bias over its reported weeks."""
+    return V.plan_accuracy(_fact(spark, root))
+
+
 def churn_impact(spark: SparkSession, root: str) -> DataFrame:
     return V.churn_impact(_fact(spark, root))
 
@@ -542,3 +547,16 @@ SELECT region, CAST(rank AS INTEGER) AS rank, entity_id, CAST(cv AS DOUBLE) AS c
        CAST(vv AS DOUBLE) AS volume_variance
 FROM r WHERE rank <= 10 ORDER BY region, rank
 """
+
+PLAN_ACCURACY_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE},
+p AS (
+  SELECT entity_id, count(*) AS weeks,
+         avg(abs(CAST(actual_volume AS DECIMAL(24,6)) - CAST(plan_volume AS DECIMAL(24,6)))
+             / abs(CAST(plan_volume AS DECIMAL(24,6)))) FILTER (WHERE plan_volume <> 0) AS mape,
+         sum(CAST(plan_cost AS DECIMAL(24,6))) AS pc, sum(CAST(actual_cost AS DECIMAL(24,6))) AS ac
+  FROM hub_fact GROUP BY entity_id)
+SELECT p.entity_id, r.region, weeks, round(CAST(mape * 100 AS DECIMAL(38,10)), 2) AS volume_mape_pct,
+       round(100 * (ac - pc) / nullif(pc, 0), 2) AS cost_bias_pct
+FROM p LEFT JOIN hub_region r USING (entity_id)
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("capex_phasing", P.CAPEX_PHASING_SQL),
     ("noi_ramp", P.NOI_RAMP_SQL),
     ("debt_coverage", P.DEBT_COVERAGE_SQL),
+    ("covenant_headroom", P.COVENANT_HEADROOM_SQL),
     ("project_cash_flows", P.PROJECT_CASH_FLOWS_SQL),
     ("project_npv", P.PROJECT_NPV_SQL),
     ("investment_npv", P.INVESTMENT_NPV_SQL),
@@ -203,3 +204,13 @@ def test_closed_form_npv_equals_explicit_flows(spark):
         for row in batch:
             assert row["a"] == pytest.approx(row["b"], rel=1e-9, abs=1e-7)
             assert row["c"] == pytest.approx(row["d"], rel=1e-9, abs=1e-7)
+
+
+def test_covenant_headroom_of_worked_example(spark):
+    rows = {(r["project_id"], r["year"]): r for r in I.covenant_headroom(worked_projects(spark)).collect()}
+    first = rows[(1, 1)]
+    assert first["headroom"] == pytest.approx(30.94 - 1.5 * 19.6625)
+    assert first["dscr"] == pytest.approx(1.5736, abs=1e-4)
+    assert sorted(y for p, y in rows if p == 1) == [1, 2, 3, 4, 5]
+    assert not any(p in (2, 3) for p, _ in rows)  # missing inputs, and no debt to cover
+    assert not any(p == 4 for p, _ in rows)  # a one-year hold has only its exit year

@@ -34,6 +34,7 @@ CASES = [
     ("lifecycle_status", P.LIFECYCLE_STATUS_SQL),
     ("capacity_check", P.CAPACITY_CHECK_SQL),
     ("regional_worst_variance_hubs", P.REGIONAL_WORST_VARIANCE_HUBS_SQL),
+    ("plan_accuracy", P.PLAN_ACCURACY_SQL),
 ]
 
 
