@@ -1,8 +1,9 @@
 """Run one job from the command line.
 
-    python -m tallyframe <job> <table_folder> [--out PATH] [--format parquet|csv] [--master URL]
+    python -m tallyframe <job> <table_folder> [--out PATH [--overwrite]] [--format parquet|csv] [--master URL]
 
-Without ``--out`` the result is printed (up to 50 rows); with it, the result is written.
+Without ``--out`` the result is printed (up to 50 rows); with it, the result is written to a
+new folder, or replaces an existing one only when ``--overwrite`` is given.
 """
 
 from __future__ import annotations
@@ -31,13 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing result at --out")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--master", default=None, help="Spark master; the cluster default when omitted")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = available[args.job](spark, args.tables)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.overwrite else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)
