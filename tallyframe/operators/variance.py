@@ -168,7 +168,7 @@ def worst_variance(fact: DataFrame, trailing_weeks: int = 4, k: int = 10) -> Dat
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("_cost_var").desc(), F.col("entity_id").asc()))
     )
-    return with_hub_region(ranked, fact).select(
+    return with_hub_region(ranked, fact, few=True).select(
         F.col("rank").cast("int").alias("rank"),
         "entity_id",
         "region",
@@ -193,7 +193,7 @@ def variance_concentration(fact: DataFrame, trailing_weeks: int = 4, k: int = 5)
         F.row_number().over(w).alias("rank"),
         safe_div(F.col("rate_effect"), total).alias("share"),
     ).withColumn("cumulative_share", F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return with_hub_region(ranked, fact).select(
+    return with_hub_region(ranked, fact, few=True).select(
         F.col("rank").cast("int").alias("rank"), "entity_id", "region", "rate_effect", "share", "cumulative_share"
     )
 

@@ -74,8 +74,14 @@ def hub_regions(fact: DataFrame) -> DataFrame:
     return named.groupBy("entity_id").agg(F.max_by("region", "week_num").alias("region"))
 
 
-def with_hub_region(per_hub: DataFrame, fact: DataFrame) -> DataFrame:
-    """Attach each hub's region; hubs that never name one get null."""
+def with_hub_region(per_hub: DataFrame, fact: DataFrame, few: bool = False) -> DataFrame:
+    """Attach each hub's region; hubs that never name one get null.
+
+    With ``few`` (a top-k list), the fact is first narrowed to the listed hubs by a semi
+    join against that small list, so regions are resolved for k hubs, not for all.
+    """
+    if few:
+        fact = fact.join(per_hub.select("entity_id"), "entity_id", "left_semi")
     return per_hub.join(hub_regions(fact), "entity_id", "left")
 
 
