@@ -229,3 +229,35 @@ def test_revenue_per_average_member(spark):
     assert got == {2021: 300.0}
     ending = {r["period"]: r["revenue_per_member"] for r in G.revenue_per_member(fin, SG.member_totals(series)).collect()}
     assert ending == {2020: 330.0, 2021: 275.0, 2023: 220.0}
+
+
+def test_ingest_quarantines(spark):
+    from tallyframe.sources import gmv as SGMV
+
+    values = spark.createDataFrame(
+        [
+            (1, 1, " Revenue ", "actual", 10.0, "u", LOAD),
+            (1, 1, "revenue", "actual", None, "u", LOAD + dt.timedelta(days=1)),  # a later null hides 10.0
+            (1, 1, "revenue", "forecast", 11.0, "u", LOAD),
+            (1, 1, "bookings", "actual", 12.0, "u", LOAD),
+            (1, 99, "revenue", "actual", 13.0, "u", LOAD),
+        ],
+        KPI_VALUES,
+    )
+    metrics = spark.createDataFrame([("revenue", "u", True)], KPI_METRICS)
+    quarters = spark.createDataFrame([(1, "Q1", 2024, "Mar 31 2024")], QUARTERS)
+    clean, rejected = SK.ingest(values, metrics, quarters)
+    assert [(r["metric"], r["version"], r["value"]) for r in clean.collect()] == [("revenue", "actual", None)]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["unknown_metric", "unknown_quarter", "unknown_version"]
+
+    gmv = spark.createDataFrame(
+        [
+            ("e1", "E one", " usd", MONDAY, 5.0, LOAD),
+            ("e1", "E one", "US$", MONDAY, 6.0, LOAD + dt.timedelta(days=1)),  # malformed, held back
+            ("e2", "E two", "eu", MONDAY, 7.0, LOAD),
+        ],
+        ENTITY_GMV,
+    )
+    clean, rejected = SGMV.ingest(gmv)
+    assert [(r["entity_id"], r["currency"], r["gmv"]) for r in clean.collect()] == [("e1", "USD", 5.0)]
+    assert sorted(r["currency"] for r in rejected.collect()) == ["EU", "US$"]
