@@ -26,18 +26,24 @@ def _flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_sizing(spark: SparkSession, root: str) -> DataFrame:
+    """Development capex and stabilised NOI per capital project."""
     return I.project_sizing(_projects(spark, root))
 
 
 def capex_phasing(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly construction draws per project along the 22-month S-curve, with cumulative spend."""
     return I.capex_phasing(_projects(spark, root))
 
 
 def noi_ramp(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly NOI per project over its hold, ramping up to stabilised income."""
     return I.noi_ramp(_projects(spark, root))
 
 
 def debt_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Interest-only debt sizing, yearly coverage, minimum coverage against the covenant, and leverage
+    measures.
+    """
     return I.debt_coverage(_projects(spark, root))
 
 
@@ -47,22 +53,27 @@ def covenant_headroom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_cash_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Unlevered yearly cash flows per project: capex at the start, ramped NOI, the sale at exit."""
     return I.project_cash_flows(_projects(spark, root))
 
 
 def project_npv(spark: SparkSession, root: str) -> DataFrame:
+    """NPV of each project's unlevered cash flows at its own discount rate."""
     return I.project_npv(_projects(spark, root))
 
 
 def project_irr(spark: SparkSession, root: str) -> DataFrame:
+    """Unlevered IRR per project and its spread over the project's discount rate as hurdle."""
     return I.project_irr(_projects(spark, root))
 
 
 def return_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """IRR and NPV per project with yield on cost or exit cap rate moved one at a time."""
     return I.return_sensitivity(_projects(spark, root))
 
 
 def levered_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Equity IRR per project with interest-only debt drawn at the start and repaid at exit."""
     return I.levered_returns(_projects(spark, root))
 
 
@@ -78,10 +89,12 @@ def capital_underwriting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def investment_npv(spark: SparkSession, root: str) -> DataFrame:
+    """NPV of each existing investment's dated cash flows at the portfolio discount rate."""
     return I.investment_npv(_flows(spark, root), PORTFOLIO_DISCOUNT_RATE)
 
 
 def investment_irr(spark: SparkSession, root: str) -> DataFrame:
+    """IRR of every existing investment, with sign changes and a flag for possibly several roots."""
     chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return I.investment_irr(_flows(spark, root), chunks)
 

@@ -42,35 +42,47 @@ def gmv_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fx_translate(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's monthly net revenue (GMV × 12% take rate) translated to US dollars under the base
+    scenario.
+    """
     return C.translate(_gmv(spark, root), _fx(spark, root), "base", TAKE_RATE_PCT)
 
 
 def consolidate(spark: SparkSession, root: str) -> DataFrame:
+    """Group revenue per month in US dollars under the base scenario: gross, elimination, overhead and net."""
     return C.consolidate(C.translate(_gmv(spark, root), _fx(spark, root), "base", TAKE_RATE_PCT))
 
 
 def entity_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's translated revenue and its share of the month's gross group revenue."""
     return C.entity_contribution(C.translate(_gmv(spark, root), _fx(spark, root), "base", TAKE_RATE_PCT))
 
 
 def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated gross, elimination and net for every FX scenario and take rate from 8% to 15%, per
+    month.
+    """
     return C.scenario_grid(_bases(spark, root))
 
 
 def fx_swing(spark: SparkSession, root: str) -> DataFrame:
+    """Swing in consolidated net between the weak- and strong-dollar scenarios relative to base, per month."""
     scenarios = F.array(*[F.lit(s) for s in SWING_SCENARIOS])
     return C.fx_swing(_bases(spark, root, scenarios), TAKE_RATE_PCT, *SWING_SCENARIOS)
 
 
 def take_rate_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Change in consolidated net per point of take rate, per scenario, month and half-point step."""
     return C.take_rate_sensitivity(_bases(spark, root))
 
 
 def intercompany_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Entity books tied to the group: pro-rata elimination and overhead, entity net, and a tie-out row."""
     return C.intercompany_reconciliation(C.translate(_gmv(spark, root), _fx(spark, root), "base", TAKE_RATE_PCT))
 
 
 def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Scenario-currency pairs needed by GMV that lack a usable FX rate, with the entity-months affected."""
     fx = _fx(spark, root)
     return C.fx_rate_gaps(_gmv(spark, root), fx, S.scenarios_of(fx))
 

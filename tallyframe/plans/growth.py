@@ -27,79 +27,104 @@ def _financials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Segment members per company and year with a rounded Total row per year."""
     return S.with_totals(_series(spark, root))
 
 
 def segment_cagr(spark: SparkSession, root: str) -> DataFrame:
+    """Compound annual member growth per segment and for the Total, from first to last reported year."""
     return G.segment_cagr(S.with_totals(_series(spark, root)))
 
 
 def cagr_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's segments ranked by compound annual member growth."""
     return G.cagr_rank(_series(spark, root))
 
 
 def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year revenue growth per company; null across a missing year."""
     return G.yoy_growth(_financials(spark, root))
 
 
 def net_adds(spark: SparkSession, root: str) -> DataFrame:
+    """Members added per segment and for the Total versus the prior year; null across a missing year."""
     return G.net_adds(S.with_totals(_series(spark, root)))
 
 
 def segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each segment's share of its company's members per year."""
     return G.segment_mix(_series(spark, root))
 
 
 def share_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Change in each segment's member share from its first to its last year, in points."""
     return G.share_shift(_series(spark, root))
 
 
 def margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Operating margin per company and year, its change in basis points, and a 25% threshold flag."""
     return G.margin_trend(_financials(spark, root))
 
 
 def cost_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Content and marketing cost lines stacked per company and year with running level and period total."""
     return G.cost_stack(_financials(spark, root))
 
 
 def statement_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Income statement lines as rows and years 2019-2025 as columns, in a fixed line order."""
     return G.statement_pivot(_financials(spark, root))
 
 
 def peer_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The focus segment's ARPU minus the unweighted mean ARPU of the other segments, per company and year."""
     return G.peer_gap(_series(spark, root), FOCUS_SEGMENT)
 
 
 def arpu_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The focus segment's ARPU as a multiple of every other segment's, and member-weighted blended ARPU."""
     return G.arpu_comparison(_series(spark, root), FOCUS_SEGMENT)
 
 
 def endpoint_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change in ARPU from each segment's first to last reported year, with its direction."""
     return G.endpoint_change(_series(spark, root), "arpu")
 
 
 def revenue_per_member(spark: SparkSession, root: str) -> DataFrame:
+    """Annual revenue per ending member per company and year."""
     return G.revenue_per_member(_financials(spark, root), S.member_totals(_series(spark, root)))
 
 
 def segment_leader(spark: SparkSession, root: str) -> DataFrame:
+    """The largest segment by members per company and year, and whether the lead changed."""
     return G.segment_leader(_series(spark, root))
 
 
 def kpi_headline(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per company and measure: latest value, prior-year value, growth and full-span CAGR."""
     long = G.headline_measures(_financials(spark, root), S.member_totals(_series(spark, root)))
     return G.kpi_headline(long)
 
 
 def scenario_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Members, ARPU and revenue per segment compounded five years forward under bull, base and bear
+    drivers.
+    """
     return G.scenario_forecast(_series(spark, root))
 
 
 def segment_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Segment revenue, allocated operating cost, profit and margin per year, with a Total per company-
+    year.
+    """
     return G.segment_profitability(_series(spark, root), _financials(spark, root))
 
 
 def three_statement(spark: SparkSession, root: str) -> DataFrame:
+    """A ratio-driven income statement, cash flow and rolled-forward balance sheet per company,
+    scenario and year.
+    """
     return X.three_statement(_financials(spark, root))
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tallyframe.operators import planning as G
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
-from tallyframe.streaming import hub_stream as ST
 from tallyframe.sources.publish import job_path, read_csv, replace_table, source_tag, upsert_latest, write_csv
 from tallyframe.sources.schemas import HUB_WEEKLY
 from tallyframe.sources.tables import read_table
+from tallyframe.streaming import hub_stream as ST
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -70,18 +70,28 @@ def hub_weekly_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hub_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate hub-week keys, weekly rows of hubs missing from the roster, and duplicate roster hubs,
+    with row counts.
+    """
     return H.key_violations(_raw(spark, root), read_table(spark, root, "hub_roster"))
 
 
 def hub_weekly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row profile of the export: raw and clean row counts, distinct hubs, highest week, unreported
+    clean rows.
+    """
     return H.profile(_raw(spark, root))
 
 
 def hub_weekly_profile_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: exact row count and sketched distinct hubs and hub-weeks, cheap enough for
+    monitoring at scale.
+    """
     return H.profile_approx(_raw(spark, root))
 
 
 def cost_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows whose stored cost cannot come from stored volume × rate under the export's rounding."""
     return H.cost_consistency(H.clean_weekly(_raw(spark, root)))
 
 
@@ -89,26 +99,34 @@ def cost_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_vs_actual_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Network plan versus actual cost per week, with variance and its percent of plan, in week order."""
     return V.plan_vs_actual(_fact(spark, root)).orderBy("week_num")
 
 
 def regional_plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Plan versus actual cost per normalised region and week; regions sum to the network totals."""
     return V.plan_vs_actual(_fact(spark, root), by=["region"])
 
 
 def variance_bridge_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's network cost variance split into volume, rate and interaction effects plus the
+    rounding residual.
+    """
     return V.variance_bridge(_fact(spark, root)).orderBy("week_num")
 
 
 def regional_variance_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The volume/rate/interaction bridge per normalised region and week."""
     return V.variance_bridge(_fact(spark, root), by=["region"])
 
 
 def hub_quarter_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The bridge per hub and calendar quarter, for drilling into thousands of hubs."""
     return V.quarter_bridge(_fact(spark, root))
 
 
 def worst_variance_hubs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hubs with the largest overspend over the trailing four weeks, as action-plan candidates."""
     return V.worst_variance(_fact(spark, root), trailing_weeks=4, k=10).orderBy("rank")
 
 
@@ -123,30 +141,43 @@ def plan_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Hubs that went inactive: last inactive and last active week, inactive weeks and the plan cost
+    lost meanwhile.
+    """
     return V.churn_impact(_fact(spark, root))
 
 
 def regional_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean actual and plan rate per region and week, to tell regional from network-wide rate inflation."""
     return V.rate_trend(_fact(spark, root)).orderBy("region", "week_num")
 
 
 def ramp_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Actual against plan volume for hubs onboarded after the start, by weeks since onboarding."""
     return V.ramp_performance(_fact(spark, root), _roster(spark, root)).orderBy("entity_id", "week_num")
 
 
 def bridge_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """The whole-period walk from total plan cost through the three effects and the residual to actual
+    cost.
+    """
     return V.bridge_waterfall(_fact(spark, root))
 
 
 def variance_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """The five hubs carrying most of the unfavourable rate effect in the trailing four weeks, with shares."""
     return V.variance_concentration(_fact(spark, root), trailing_weeks=4, k=5).orderBy("rank")
 
 
 def review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: favourable or not, the driving and offsetting effects, under-delivery savings and a
+    review line.
+    """
     return V.review_summary(V.variance_bridge(_fact(spark, root))).orderBy("week_num")
 
 
 def variance_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hub-weeks more than 10% over plan or over the same hub's prior week."""
     return V.variance_alerts(_fact(spark, root), threshold_pct=10.0)
 
 
@@ -182,18 +213,26 @@ def weekly_business_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The driver-based weekly plan of every roster hub from its capacity: compounding volume, flat
+    rate, cost.
+    """
     return G.plan_projection(_roster(spark, root))
 
 
 def constrained_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """Actuals recomputed from the plan and each hub-week's reported deviations, clamped to capacity
+    headroom.
+    """
     return G.constrained_actuals(_roster(spark, root), G.deviations(_fact(spark, root)))
 
 
 def lifecycle_status(spark: SparkSession, root: str) -> DataFrame:
+    """A latched active flag per hub-week: inactive from the first eligible churn signal on."""
     return G.lifecycle_status(_fact(spark, root), _roster(spark, root))
 
 
 def capacity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Hub-weeks whose actual volume exceeds weekly capacity with 15% headroom."""
     return G.capacity_check(_fact(spark, root), _roster(spark, root))
 
 

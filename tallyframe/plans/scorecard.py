@@ -51,6 +51,7 @@ def kpi_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate and dangling keys of the KPI values and commentary tables, with row counts."""
     return S.key_violations(
         _values(spark, root),
         read_table(spark, root, "variance_log"),
@@ -60,48 +61,68 @@ def kpi_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue guidance against actual per company and quarter: variance, percent and reported status."""
     return K.kpi_variance(_pairs(spark, root), _log(spark, root), _quarters(spark, root)).orderBy(
         "company_id", "quarter_id"
     )
 
 
 def margin_beat(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin beat or miss against guidance in percentage points and basis points, with status
+    and note.
+    """
     return K.margin_beat(_pairs(spark, root), _log(spark, root), _quarters(spark, root))
 
 
 def variance_commentary(spark: SparkSession, root: str) -> DataFrame:
+    """Operating income guidance, actual and variance with the reported status and analyst note."""
     return K.variance_commentary(_pairs(spark, root), _log(spark, root), _quarters(spark, root))
 
 
 def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Every metric and quarter with guidance and actual: variance, unit and reported status when logged."""
     return K.kpi_scorecard(_pairs(spark, root), _log(spark, root), _quarters(spark, root)).orderBy(
         "company_id", "metric", "quarter_id"
     )
 
 
 def beat_miss_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and metric: quarters that beat, met or missed guidance by reported status, and the
+    hit rate.
+    """
     return K.beat_miss_summary(_log(spark, root)).orderBy(
         F.col("hit_rate_pct").desc(), "company_id", "metric"
     )
 
 
 def variance_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, metric and quarter: rounded variance and percent, normalised status, note and
+    favourability.
+    """
     return K.variance_detail(_pairs(spark, root), _log(spark, root), _polarity(spark, root))
 
 
 def variance_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and metric: favourable quarters, mean variance, and best and worst quarter by polarity."""
     return K.variance_cards(_pairs(spark, root), _polarity(spark, root))
 
 
 def scorecard_display(spark: SparkSession, root: str) -> DataFrame:
+    """Display text of the scorecard: signed variance and percent, dashes for gaps, display status labels."""
     return K.scorecard_display(_pairs(spark, root), _log(spark, root))
 
 
 def unit_economics(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion, lifetime value, acquisition cost and their ratio per company and quarter from
+    reported actuals.
+    """
     return K.unit_economics(_actuals(spark, root))
 
 
 def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Companies side by side per metric in the latest reported quarter, ranked by polarity, with gaps
+    to a focus company.
+    """
     return K.peer_benchmark(_actuals(spark, root), _polarity(spark, root))
 
 
