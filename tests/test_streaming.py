@@ -45,3 +45,30 @@ def test_stream_upsert_and_bridge_match_batch(spark):
     con = duck_for(data_dir("odd"))
     assert_same_rows(fact, con.execute(P.HUB_WEEKLY_STREAM_UPSERT_SQL).df())
     assert_same_rows(bridge, con.execute(P.HUB_WEEKLY_STREAM_BRIDGE_SQL).df())
+
+
+def test_older_load_arriving_later_never_wins(spark):
+    import datetime as dt
+
+    from tallyframe.sources.schemas import HUB_WEEKLY
+    from tallyframe.streaming import hub_stream as ST
+
+    folder = tempfile.mkdtemp(prefix="hub-loads-")
+    out = tempfile.mkdtemp(prefix="hub-fact-")
+    monday = dt.date(2024, 1, 1)
+
+    schema = pq.read_schema(os.path.join(data_dir("odd"), "hub_weekly.parquet"))
+    names = [f.name for f in HUB_WEEKLY.fields]
+
+    def load(name, loaded_at, actual_cost, region):
+        import pandas as pd
+
+        row = ("H1", region, monday, 1, 10.0, 2.0, 20.0, 11.0, 2.0, actual_cost, True, loaded_at)
+        write_load(folder, name, pd.DataFrame([row], columns=names), schema)
+
+    load("drop_1.parquet", dt.datetime(2024, 3, 1), 22.0, " North ")  # the restated, newer load arrives first
+    ST.run_upsert(ST.read_loads(spark, folder, files_per_batch=1), f"{out}/fact", f"{out}/progress")
+    load("drop_2.parquet", dt.datetime(2024, 1, 9), 99.0, "north")  # the original load arrives late
+    ST.run_upsert(ST.read_loads(spark, folder, files_per_batch=1), f"{out}/fact", f"{out}/progress")
+    rows = ST.read_fact(spark, f"{out}/fact").collect()
+    assert [(r["actual_cost"], r["region"]) for r in rows] == [(22.0, "north")]
