@@ -19,8 +19,11 @@ def col_(c: str | Column) -> Column:
 
 
 def exact(c: str | Column) -> Column:
-    """A stored double as an exact decimal (its shortest decimal representation)."""
-    return col_(c).cast(EXACT)
+    """A stored double as an exact decimal (its shortest decimal representation).
+
+    NaN and infinities, which have no decimal value, become null instead of failing the job.
+    """
+    return col_(c).try_cast(EXACT)
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -48,7 +51,7 @@ def round_half_up(c: str | Column, scale: int = 0) -> Column:
     The value is taken at ten decimal places first (see ``ROUNDING_GUARD``); decimal
     inputs that are already exact round exactly.
     """
-    return F.round(col_(c).cast(ROUNDING_GUARD), scale).cast("double")
+    return F.round(col_(c).try_cast(ROUNDING_GUARD), scale).cast("double")
 
 
 def pct(num: str | Column, den: str | Column, scale: int | None = None) -> Column:

@@ -261,3 +261,11 @@ def test_ingest_quarantines(spark):
     clean, rejected = SGMV.ingest(gmv)
     assert [(r["entity_id"], r["currency"], r["gmv"]) for r in clean.collect()] == [("e1", "USD", 5.0)]
     assert sorted(r["currency"] for r in rejected.collect()) == ["EU", "US$"]
+
+
+def test_nan_and_infinity_do_not_fail_exact_money(spark):
+    from tallyframe.functions.numeric import exact, round_half_up
+
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (2.675,)], "x double")
+    got = [tuple(r) for r in df.select(exact("x").cast("double"), round_half_up("x", 2)).collect()]
+    assert got == [(None, None), (None, None), (2.675, 2.68)]
