@@ -4,6 +4,9 @@ Inputs are the outputs of ``sources.kpi``: complete guidance/actual pairs keyed
 (company_id, quarter_id, metric), the one-row-per-key commentary log, the quarter
 dimension and metric polarity. Values of different metrics are never combined: every
 aggregate groups by metric. Status is reported data and is never derived from numbers.
+
+Pairs and the log are both keyed (and shuffled) by the pair key, so they are joined first
+and stay co-partitioned; the small quarter and metric dimensions join after them.
 """
 
 from __future__ import annotations
@@ -86,8 +89,8 @@ def variance_commentary(
 def kpi_scorecard(pairs: DataFrame, log: DataFrame, quarters: DataFrame) -> DataFrame:
     """Every metric and quarter with guidance and actual, keeping quarters without commentary."""
     return (
-        pairs.join(quarters.select("quarter_id", "quarter"), "quarter_id", "inner")
-        .join(log.select(*KEY, "status"), KEY, "left")
+        pairs.join(log.select(*KEY, "status"), KEY, "left")
+        .join(quarters.select("quarter_id", "quarter"), "quarter_id", "inner")
         .select(
             "company_id",
             "quarter_id",
@@ -164,9 +167,9 @@ def variance_cards(pairs: DataFrame, polarity: DataFrame) -> DataFrame:
 def scorecard(pairs: DataFrame, log: DataFrame, polarity: DataFrame, quarters: DataFrame) -> DataFrame:
     """The published scorecard: listed metrics and known quarters, variance, percent, status, favourable."""
     joined = (
-        pairs.join(polarity, "metric", "inner")
+        pairs.join(log.select(*KEY, "status"), KEY, "left")
+        .join(polarity, "metric", "inner")
         .join(quarters.select("quarter_id"), "quarter_id", "inner")
-        .join(log.select(*KEY, "status"), KEY, "left")
     )
     return joined.select(
         "company_id",
