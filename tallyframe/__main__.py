@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from tallyframe.plans import capital, consolidation, growth, hub, scorecard
 from tallyframe.session import build_session
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--master", default=None, help="Spark master; the cluster default when omitted")
     args = parser.parse_args(argv)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     result = available[args.job](spark, args.tables)
     if args.out:
@@ -45,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         writer.format(args.format).save(args.out)
     else:
         result.show(50, truncate=False)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -64,3 +64,18 @@ def test_nested_kpis_round_trip(spark):
         (1, "actual", 101.0, None), (1, "guidance", 100.0, None), (1, "log", None, "Beat"),
         (2, "actual", 95.0, None), (3, "guidance", 120.0, None), (3, "log", None, "Below"),
     ]
+
+
+def test_command_line_writes_a_new_result_and_refuses_to_clobber(spark):
+    import pytest
+
+    from tallyframe.__main__ import jobs, main
+
+    assert "weekly_business_review" in jobs() and "investment_irr" in jobs()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "sizing")
+    main(["project_sizing", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["project_sizing", data_dir("sf0.001"), "--out", out])
+    main(["project_sizing", data_dir("sf0.001"), "--out", out, "--overwrite", "--format", "csv"])
+    assert any(f.endswith(".csv") for f in os.listdir(out))
