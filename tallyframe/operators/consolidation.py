@@ -252,3 +252,38 @@ def consolidation_statement(bases: DataFrame, take_rate_pct: float = 12.0, symbo
         F.col("l.amount").alias("amount"),
         format_money(F.col("l.amount"), symbol, suffix).alias("display"),
     )
+
+
+def fx_exposure(totals: DataFrame, fx: DataFrame, take_rate_pct: float = 12.0, low: str = "strong",
+                mid: str = "base", high: str = "weak", reporting: str = REPORTING) -> DataFrame:
+    """Per month and currency: translated net revenue under the mid scenario, its share of the
+    month's gross, and its contribution to the weak-minus-strong swing in group net.
+
+    Overhead is the same in every scenario, so the group swing is the sum of these
+    per-currency contributions. Starts from the (month, currency) pre-aggregate.
+    """
+
+    def rate_of(s: str) -> DataFrame:
+        return fx.filter(F.col("scenario") == F.lit(s)).select("currency", F.col("fx_rate").alias(f"_{s}"))
+
+    joined = totals.join(rate_of(mid), "currency", "left").join(rate_of(low), "currency", "left").join(
+        rate_of(high), "currency", "left"
+    )
+    take = F.lit(take_rate_pct / 100.0)
+    base_rate = fx_rate(F.col(f"_{mid}"), F.col("currency"), reporting)
+    net = F.col("gmv") * take * base_rate
+    swing = F.col("gmv") * take * F.lit(1 - ELIMINATION_RATE) * (
+        fx_rate(F.col(f"_{high}"), F.col("currency"), reporting) - fx_rate(F.col(f"_{low}"), F.col("currency"),
+                                                                            reporting)
+    )
+    rated = joined.filter(base_rate.isNotNull()).select("month", "currency", "gmv", net.alias("net_reporting"),
+                                                        swing.alias("swing_contribution"))
+    gross = rated.groupBy("month").agg(F.sum("net_reporting").alias("_gross"))
+    return rated.join(gross, "month").select(
+        "month",
+        "currency",
+        "gmv",
+        "net_reporting",
+        safe_div(F.col("net_reporting") * F.lit(100.0), F.col("_gross")).alias("share_pct"),
+        "swing_contribution",
+    )

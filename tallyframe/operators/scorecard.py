@@ -300,3 +300,19 @@ def unpack_nested(nested: DataFrame) -> DataFrame:
         F.when(is_log, F.col("z.status")).alias("status"),
         F.when(is_log, F.col("z.analyst_note")).alias("analyst_note"),
     )
+
+
+def guidance_accuracy(pairs: DataFrame) -> DataFrame:
+    """Per company and metric, how close guidance came to actuals over the guided quarters.
+
+    ``mape_pct`` is the mean absolute error as a percent of guidance and ``bias_pct`` the
+    mean signed error (positive when actuals beat guidance), both over quarters with
+    non-zero guidance, 2 dp. One grouped aggregate per (company, metric).
+    """
+    guided = F.col("guidance") != 0
+    err = F.when(guided, _diff() / F.abs(F.col("guidance").cast("decimal(24,6)")))
+    return pairs.groupBy("company_id", "metric").agg(
+        F.count(F.lit(1)).alias("quarters"),
+        round_half_up(F.avg(F.abs(err)) * F.lit(100), 2).alias("mape_pct"),
+        round_half_up(F.avg(err) * F.lit(100), 2).alias("bias_pct"),
+    )

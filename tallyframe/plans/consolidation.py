@@ -87,6 +87,11 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return C.fx_rate_gaps(_gmv(spark, root), fx, S.scenarios_of(fx))
 
 
+def fx_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and currency: base-scenario net revenue, share of gross, and contribution to the FX swing."""
+    return C.fx_exposure(C.currency_totals(_gmv(spark, root)), _fx(spark, root), TAKE_RATE_PCT)
+
+
 def consolidation_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly group P&L lines under every FX scenario at a 12% take rate, with display text."""
     return C.consolidation_statement(_bases(spark, root), TAKE_RATE_PCT)
@@ -232,3 +237,20 @@ SELECT scenario, month, line_order, line, amount,
             ELSE '$' || format('{{:,}}', CAST(round(CAST(amount AS DECIMAL(38,10)), 0) AS BIGINT)) || 'K' END AS display
 FROM l
 """
+
+FX_EXPOSURE_SQL = f"""
+WITH {GMV_CTE},
+t AS (SELECT month, currency, sum(gmv) AS gmv FROM g GROUP BY ALL),
+r AS (
+  SELECT t.month, t.currency, t.gmv,
+         t.gmv * 0.12 * CASE WHEN t.currency = 'USD' THEN 1.0 ELSE b.fx_rate END AS net_reporting,
+         t.gmv * 0.12 * 0.98 * (CASE WHEN t.currency = 'USD' THEN 1.0 ELSE w.fx_rate END
+                                - CASE WHEN t.currency = 'USD' THEN 1.0 ELSE s.fx_rate END) AS swing_contribution
+  FROM t
+  LEFT JOIN fx_rates b ON b.currency = t.currency AND b.scenario = 'base'
+  LEFT JOIN fx_rates s ON s.currency = t.currency AND s.scenario = 'strong'
+  LEFT JOIN fx_rates w ON w.currency = t.currency AND w.scenario = 'weak')
+SELECT month, currency, gmv, net_reporting,
+       net_reporting * 100 / nullif(sum(net_reporting) OVER (PARTITION BY month), 0) AS share_pct, swing_contribution
+FROM r WHERE net_reporting IS NOT NULL
+"""

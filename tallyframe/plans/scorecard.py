@@ -112,6 +112,11 @@ def scorecard_display(spark: SparkSession, root: str) -> DataFrame:
     return K.scorecard_display(_pairs(spark, root), _log(spark, root))
 
 
+def guidance_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and metric, the mean absolute and signed error of guidance against actuals."""
+    return K.guidance_accuracy(_pairs(spark, root))
+
+
 def unit_economics(spark: SparkSession, root: str) -> DataFrame:
     """Conversion, lifetime value, acquisition cost and their ratio per company and quarter from
     reported actuals.
@@ -325,3 +330,13 @@ SELECT metric, company_id, quarter_id, value,
        value - fv AS gap_to_focus
 FROM lq JOIN pol USING (metric) LEFT JOIN f USING (metric)
 """
+
+GUIDANCE_ACCURACY_SQL = f"""
+WITH {KPI_CTE},
+e AS (SELECT company_id, metric, CASE WHEN guidance <> 0 THEN d / abs(CAST(guidance AS DECIMAL(24,6))) END AS err
+      FROM pairs)
+SELECT company_id, metric, count(*) AS quarters,
+       CAST(round(CAST(avg(abs(err)) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) AS mape_pct,
+       CAST(round(CAST(avg(err) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) AS bias_pct
+FROM e GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("fx_rate_gaps", P.FX_RATE_GAPS_SQL),
     ("consolidation_run", P.CONSOLIDATION_RUN_SQL),
     ("consolidation_statement", P.CONSOLIDATION_STATEMENT_SQL),
+    ("fx_exposure", P.FX_EXPOSURE_SQL),
 ]
 
 
@@ -38,3 +39,11 @@ def test_reconciliation_ties_out(spark, sample):
     assert out.agg(F.max(F.abs("tie_out"))).first()[0] < 1e-6
     shares = out.agg(F.min("share"), F.max("share")).first()
     assert shares[0] == pytest.approx(1.0) and shares[1] == pytest.approx(1.0)
+
+
+def test_fx_exposure_shares_sum_to_one_hundred(spark, sample):
+    folder, _ = sample
+    shares = P.fx_exposure(spark, folder).groupBy("month").agg(F.sum("share_pct").alias("shares")).collect()
+    assert shares
+    for r in shares:
+        assert r["shares"] == pytest.approx(100.0)

@@ -21,6 +21,7 @@ CASES = [
     ("scorecard_display", P.SCORECARD_DISPLAY_SQL),
     ("unit_economics", P.UNIT_ECONOMICS_SQL),
     ("peer_benchmark", P.PEER_BENCHMARK_SQL),
+    ("guidance_accuracy", P.GUIDANCE_ACCURACY_SQL),
 ]
 
 
