@@ -37,8 +37,11 @@ class WordEncoder:
     Words recur, so each distinct one is encoded once while it stays in the bounded store.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -50,9 +53,16 @@ class WordEncoder:
                 core = word
             tail = word[len(core):]
             parts[word] = (core.lower() if core.isascii() and "<|" not in core else core, tail)
-        new = list({x for pair in parts.values() for x in pair if x}.difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, encoded))
+        new = {x for pair in parts.values() for x in pair if x}.difference(self.known)
+        plain = [x for x in new if x.isascii() and x.isalpha()]
+        for first in range(0, len(plain), 500):  # one call for many words is faster; their last tokens part them
+            some = plain[first:first + 500]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends, packed = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
+            self.known.update((word, packed[a:b]) for word, a, b in zip(some, [0, *ends], ends))
+        others = list(new.difference(plain))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(others, encoded))
         self.known[""] = b""
         self.known.update((word, self.known[core] + self.known[tail]) for word, (core, tail) in parts.items())
 
