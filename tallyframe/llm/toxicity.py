@@ -71,7 +71,7 @@ def fit(texts: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray,
     """
     toxic = np.asarray(toxic, float)
     bias = float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if toxic.min(initial=1) >= toxic.max(initial=0):
         return WordModel(np.empty(0, np.int64), np.empty(0), bias)
     flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     words, place, seen = np.unique(flat, return_inverse=True, return_counts=True)
