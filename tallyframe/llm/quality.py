@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyframe.llm.labelled import held_out, sampled
+from tallyframe.llm.vectors import matrix
 from tallyframe.llm.words import hash_words
 from tallyframe.sources.tables import table_path
 
@@ -132,8 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Text
     mixed = sampled(ours.select("doc_id"), rows)
 
     def collect(ids: DataFrame) -> np.ndarray:
-        found = ours.join(ids, "doc_id").select(measures(F.col("text")).alias("m")).toArrow()["m"].combine_chunks()
-        return found.values.to_numpy().reshape(len(found), -1)
+        return matrix(ours.join(ids, "doc_id").select(measures(F.col("text")).alias("m")).toArrow()["m"])
 
     return fit(collect(trusted), collect(mixed))
 
