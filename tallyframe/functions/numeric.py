@@ -54,6 +54,14 @@ def round_half_up(c: str | Column, scale: int = 0) -> Column:
     return F.round(col_(c).try_cast(ROUNDING_GUARD), scale).cast("double")
 
 
+def money_pct(num: Column, den: Column) -> Column:
+    """100 × num / den of exact money sums, rounded half-up to 2 decimals.
+
+    As two-decimal amounts, the sums leave the quotient enough places not to be rounded twice.
+    """
+    return round_half_up(safe_div(num.cast("decimal(20,2)") * F.lit(100), den.cast("decimal(20,2)")), 2)
+
+
 def pct(num: str | Column, den: str | Column, scale: int | None = None) -> Column:
     """100 × num / den computed in exact decimals, optionally rounded half-up."""
     ratio = safe_div(exact(num) * F.lit(100), exact(den))

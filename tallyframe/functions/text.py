@@ -13,16 +13,22 @@ INLINE_STATUSES = ("in-line", "inline")
 MISSED_STATUSES = ("below", "missed")
 
 DASH = "—"
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
+
+
+def strip(c: str | Column) -> Column:
+    """Without leading and trailing white space of any kind."""
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
 
 
 def norm_lower(c: str | Column) -> Column:
     """Trim surrounding white space and lower-case; null stays null."""
-    return F.lower(F.trim(col_(c)))
+    return F.lower(strip(c))
 
 
 def norm_upper(c: str | Column) -> Column:
     """Trim surrounding white space and upper-case; null stays null."""
-    return F.upper(F.trim(col_(c)))
+    return F.upper(strip(c))
 
 
 def normalize_status(c: str | Column) -> Column:

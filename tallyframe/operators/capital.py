@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import safe_div
+from tallyframe.sources.publish import ensure_checkpoint_dir
 
 # NOI ramp while the building leases up: share of stabilised NOI in years 1 and 2, then 1.
 RAMP_FACTORS = (0.40, 0.85)
@@ -126,7 +127,7 @@ def debt_coverage(projects: DataFrame, covenant: float = COVENANT_DSCR) -> DataF
 
 def unlevered_flows(capex_: Column, stab: Column, exit_cap: Column, hold: Column) -> Column:
     """In-row cash-flow array of struct(t, amount): −capex at 0, ramped NOI, the sale at exit."""
-    sale = stab / exit_cap
+    sale = safe_div(stab, exit_cap)
 
     def amount(t: Column) -> Column:
         noi = stab * ramp_factor(t)
@@ -138,7 +139,7 @@ def unlevered_flows(capex_: Column, stab: Column, exit_cap: Column, hold: Column
 def levered_flows(capex_: Column, stab: Column, exit_cap: Column, hold: Column, debt: Column,
                   interest: Column) -> Column:
     """Equity flows: −capex + debt at 0, NOI − interest each year, sale − debt at exit."""
-    sale = stab / exit_cap
+    sale = safe_div(stab, exit_cap)
 
     def amount(t: Column) -> Column:
         carry = stab * ramp_factor(t) - interest
@@ -178,7 +179,7 @@ def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, r
             F.lit(0.0)
         )
     at_exit = F.when(hold >= 1, F.pow(growth, -hold.cast("double"))).otherwise(F.lit(0.0))
-    value = -capex_ + stab * (annuity(rate, hold) - shortfall) + (stab / exit_cap) * at_exit
+    value = -capex_ + stab * (annuity(rate, hold) - shortfall) + safe_div(stab, exit_cap) * at_exit
     if debt is not None:
         value = value + debt - interest * annuity(rate, hold) - debt * at_exit
     return value
@@ -208,11 +209,6 @@ def bisect(npv_at: Callable[[Column], Column], low: float = IRR_LOW, high: float
     return F.when(bracketed, F.when(f_low == 0, F.lit(low)).when(f_high == 0, F.lit(high)).otherwise(solved))
 
 
-def irr_of(flows: Column, low: float = IRR_LOW, high: float = IRR_HIGH, steps: int = BISECTION_STEPS) -> Column:
-    """IRR of an in-row flow array of struct(t, amount)."""
-    return bisect(lambda r: npv_of(flows, r), low, high, steps)
-
-
 def _project_flows(projects: DataFrame, yield_col: Column | None = None, cap_col: Column | None = None) -> Column:
     stab = stabilised_noi(yield_col)
     return unlevered_flows(capex(), stab, F.col("exit_cap_rate") if cap_col is None else cap_col,
@@ -407,25 +403,20 @@ def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float
     bracket = ends.filter(F.signum("_flo") * F.signum("_fhi") <= 0).select(
         "investment_id", F.lit(low).alias("lo"), F.lit(high).alias("hi")
     )
-    grid = F.sequence(F.lit(0), F.lit(points))
     for _ in range(passes):
-        rows = netted.join(bracket, "investment_id").select(
-            "investment_id", "t", "amount", "lo", "hi", F.explode(grid).alias("k")
-        )
-        rate = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("k") / F.lit(float(points))
-        values = rows.groupBy("investment_id", "lo", "hi", "k").agg(F.sum(_npv_at(rate)).alias("f"))
-        curve = values.groupBy("investment_id", "lo", "hi").agg(
-            F.array_sort(F.collect_list(F.struct("k", "f"))).alias("c")
+        rates = [F.col("lo") + (F.col("hi") - F.col("lo")) * (k / points) for k in range(points + 1)]
+        curve = netted.join(bracket, "investment_id").groupBy("investment_id", "lo", "hi").agg(
+            F.array(*(F.sum(_npv_at(rate)) for rate in rates)).alias("c")
         )
         # The first grid cell [k, k + 1] whose ends differ in sign (or that starts on a root).
         cells = F.filter(
             F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda k: (F.element_at("c", k + 1)["f"] == 0)
-            | (F.signum(F.element_at("c", k + 1)["f"]) * F.signum(F.element_at("c", k + 2)["f"]) < 0),
+            lambda k: (F.element_at("c", k + 1) == 0)
+            | (F.signum(F.element_at("c", k + 1)) * F.signum(F.element_at("c", k + 2)) < 0),
         )
         k0 = F.element_at(cells, 1)
         width = (F.col("hi") - F.col("lo")) / F.lit(float(points))
-        on_root = F.element_at("c", k0 + 1)["f"] == 0
+        on_root = F.element_at("c", k0 + 1) == 0
         new_lo = F.col("lo") + width * k0
         bracket = curve.select(
             "investment_id",
@@ -435,56 +426,16 @@ def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float
     return bracket.select("investment_id", ((F.col("lo") + F.col("hi")) / 2.0).alias("irr"))
 
 
-def array_sign_changes(flows: Column) -> Column:
-    """Sign changes along an in-row, time-sorted flow array, ignoring zero amounts."""
-    signs = F.transform(F.filter(flows, lambda x: x["amount"] != 0), lambda x: F.signum(x["amount"]))
-    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("double").alias("last"))
-    return F.aggregate(
-        signs,
-        start,
-        lambda acc, s: F.struct(
-            (acc["n"] + F.when(acc["last"].isNotNull() & (acc["last"] != s), 1).otherwise(0)).alias("n"),
-            s.alias("last"),
-        ),
-        lambda acc: acc["n"],
-    )
-
-
-# Investments with at most this many distinct flow dates are solved in-row; larger ones
-# (a single investment may hold a large share of all flows) go through the grouped grid.
-IN_ROW_FLOWS = 256
-
-
-def investment_irr(flows: DataFrame, chunks: int = 8, in_row_limit: int = IN_ROW_FLOWS) -> DataFrame:
+def investment_irr(flows: DataFrame, chunks: int = 8) -> DataFrame:
     """IRR of every investment, with its sign changes and a flag for possibly several roots.
 
-    Schedules with up to ``in_row_limit`` distinct dates are gathered into a bounded array
-    and solved by bisection in the row. Longer schedules are never gathered: their sign
-    changes come from range-partitioned pieces and their IRR from grid refinement over
-    grouped NPV sums. Both paths solve the same equation on the same bracket.
+    One method serves schedules of any length, and none is gathered in one place: sign changes
+    come from range-partitioned pieces, the IRR from grid refinement over grouped NPV sums.
     """
-    netted = net_flows(flows)
+    ensure_checkpoint_dir(flows.sparkSession)
+    netted = net_flows(flows).checkpoint()
     ids = clean_flows(flows).select("investment_id").distinct()
-    sizes = netted.groupBy("investment_id").agg(F.count(F.lit(1)).alias("_dates"))
-    small_ids = sizes.filter(F.col("_dates") <= in_row_limit).select("investment_id")
-    large_ids = sizes.filter(F.col("_dates") > in_row_limit).select("investment_id")
-
-    small = (
-        netted.join(small_ids, "investment_id", "left_semi")
-        .groupBy("investment_id")
-        .agg(F.array_sort(F.collect_list(F.struct("t", "amount"))).alias("_flows"))
-    )
-    small = spread(small, "investment_id").select(
-        "investment_id",
-        array_sign_changes(F.col("_flows")).alias("sign_changes"),
-        irr_of(F.col("_flows")).alias("irr"),
-    )
-    solved = small
-    # The grouped path costs a few passes even when empty, so it runs only when needed.
-    if not large_ids.isEmpty():
-        large_flows = netted.join(large_ids, "investment_id", "left_semi")
-        large = sign_changes(large_flows, chunks).join(irr_by_grid(large_flows), "investment_id", "left")
-        solved = solved.unionByName(large.select("investment_id", "sign_changes", "irr"))
+    solved = sign_changes(netted, chunks).join(irr_by_grid(netted), "investment_id", "left")
 
     out = ids.join(solved, "investment_id", "left")
     n = F.coalesce(F.col("sign_changes"), F.lit(0))

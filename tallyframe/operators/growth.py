@@ -354,8 +354,9 @@ def scenario_forecast(
 def segment_profitability(series: DataFrame, financials: DataFrame) -> DataFrame:
     """Revenue, cost, profit and margin per segment and year, with a Total row per company-year.
 
-    Segment revenue is members (millions) × monthly ARPU × 12, in billions. The company's
-    operating cost (revenue − operating income) is allocated to segments by revenue share.
+    The company's reported revenue and operating cost (revenue − operating income) are allocated to
+    segments by their share of members × ARPU, so the Total is the reported income statement. Without
+    a reported revenue, members (millions) × monthly ARPU × 12 stands for it, in billions.
     Subtotals come from a rollup, so segments and totals share one aggregate.
     """
     seg = series.filter(F.col("members").isNotNull() & F.col("arpu").isNotNull()).select(
@@ -363,13 +364,13 @@ def segment_profitability(series: DataFrame, financials: DataFrame) -> DataFrame
     )
     company_rev = F.sum("seg_revenue").over(Window.partitionBy("company_id", "period"))
     costs = financials.select(
-        "company_id", "period", (F.col("revenue") - F.col("operating_income")).alias("operating_cost")
+        "company_id", "period", "revenue", (F.col("revenue") - F.col("operating_income")).alias("operating_cost")
     )
     allocated = seg.join(costs, ["company_id", "period"], "left").select(
         "company_id",
         "period",
         "segment",
-        "seg_revenue",
+        F.coalesce(F.col("revenue") * safe_div(F.col("seg_revenue"), company_rev), F.col("seg_revenue")).alias("seg_revenue"),
         (F.col("operating_cost") * safe_div(F.col("seg_revenue"), company_rev)).alias("seg_cost"),
     )
     rolled = (

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import as_double, exact, exact_sum, pct, round_half_up, safe_div
+from tallyframe.functions.numeric import as_double, exact, exact_sum, money_pct, pct, round_half_up, safe_div
 from tallyframe.sources.hub import with_hub_region
 
 WEEK = ("week_num", "week_start")
@@ -53,7 +53,7 @@ def _finish_bridge(df: DataFrame, keys: Sequence[str], with_costs: bool) -> Data
             as_double("_plan_exact").alias("plan_cost"),
             as_double("_actual_exact").alias("actual_cost"),
             as_double(variance).alias("cost_variance"),
-            round_half_up(safe_div(variance * F.lit(100), F.col("_plan_exact")), 2).alias("variance_pct"),
+            money_pct(variance, F.col("_plan_exact")).alias("variance_pct"),
         ]
     out += ["volume_effect", "rate_effect", "interaction_effect"]
     if not with_costs:
@@ -74,7 +74,7 @@ def plan_vs_actual(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         as_double("_plan_exact").alias("plan_cost"),
         as_double("_actual_exact").alias("actual_cost"),
         as_double(variance).alias("cost_variance"),
-        round_half_up(safe_div(variance * F.lit(100), F.col("_plan_exact")), 2).alias("variance_pct"),
+        money_pct(variance, F.col("_plan_exact")).alias("variance_pct"),
     )
 
 
@@ -382,7 +382,5 @@ def plan_accuracy(fact: DataFrame) -> DataFrame:
         "region",
         "weeks",
         round_half_up(F.col("_mape") * F.lit(100), 2).alias("volume_mape_pct"),
-        round_half_up(safe_div((F.col("_actual") - F.col("_plan")) * F.lit(100), F.col("_plan")), 2).alias(
-            "cost_bias_pct"
-        ),
+        money_pct(F.col("_actual") - F.col("_plan"), F.col("_plan")).alias("cost_bias_pct"),
     )

@@ -238,7 +238,7 @@ def capacity_check(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streaming -----------------------------------------------------------------------
 
-# The export's load files in a table folder: one file per load drop, named like the table.
+# The export's loads in a table folder: files or folders of part files, named like the table.
 LOAD_FILES = "hub_weekly*.parquet"
 
 
@@ -246,7 +246,7 @@ def hub_weekly_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export's loads into the upserted clean weekly fact; returns the fact."""
     base = job_path(spark, source_tag(root), "stream")
     fact_path = f"{base}/hub_weekly_clean"
-    ST.run_upsert(ST.read_loads(spark, root, LOAD_FILES, 1), fact_path, f"{base}/_progress_upsert")
+    ST.run_upsert(ST.read_loads(spark, f"{root.rstrip('/')}/{LOAD_FILES}"), fact_path, f"{base}/_progress_upsert")
     return ST.read_fact(spark, fact_path)
 
 
@@ -254,7 +254,7 @@ def hub_weekly_stream_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export's loads and keep the weekly network bridge current; returns the bridge."""
     base = job_path(spark, source_tag(root), "stream_bridge")
     fact_path, bridge_path = f"{base}/hub_weekly_clean", f"{base}/weekly_bridge"
-    ST.run_upsert(ST.read_loads(spark, root, LOAD_FILES, 1), fact_path, f"{base}/_progress_bridge", bridge_path)
+    ST.run_upsert(ST.read_loads(spark, f"{root.rstrip('/')}/{LOAD_FILES}"), fact_path, f"{base}/_progress_bridge", bridge_path)
     return ST.read_bridge(spark, bridge_path)
 
 

@@ -15,7 +15,7 @@ from tallyframe.functions.text import norm_upper
 from tallyframe.sources.latest import latest_per_key
 
 GMV_KEY = ("entity_id", "month")
-CURRENCY_CODE = r"^[A-Z]{3}$"
+CURRENCY_CODE = r"^[A-Z]{3}\z"
 
 
 def normalized(gmv: DataFrame) -> DataFrame:

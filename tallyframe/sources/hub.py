@@ -94,7 +94,7 @@ def quarantine_rules(raw: DataFrame, roster: DataFrame) -> DataFrame:
         missing_actuals = missing_actuals | F.col(c).isNull()
     checks = [
         ("missing_actuals", missing_actuals),
-        ("missing_region", F.col("region").isNull() | (F.trim("region") == "")),
+        ("missing_region", F.col("region").isNull() | (norm_lower("region") == "")),
         ("missing_plan_rate", F.col("plan_rate").isNull()),
         ("negative_volume", (F.col("plan_volume") < 0) | (F.col("actual_volume") < 0)),
         (
@@ -142,7 +142,7 @@ def profile(raw: DataFrame) -> DataFrame:
         F.max_by(F.col("actual_cost").isNull(), "loaded_at").alias("unreported"),
     )
     return per_key.agg(
-        F.sum("n").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("fact_rows"),
         F.countDistinct("entity_id").alias("entities"),
         F.max("week_num").alias("max_week"),

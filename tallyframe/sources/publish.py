@@ -71,7 +71,10 @@ def upsert_latest(
     return replace_table(merged, path)
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -7,8 +7,9 @@ micro-batch is merged into the clean weekly fact by ``foreachBatch``:
 2. only the week partitions the batch touches are read back from the fact;
 3. batch and stored rows are merged, keeping the greatest ``loaded_at`` per hub-week,
    so a late-arriving older load never replaces a newer stored one;
-4. the merged rows replace exactly those week partitions (dynamic partition overwrite,
-   which stages new files and swaps each partition at job commit).
+4. the merged rows are staged in full beside the stream's progress, then replace exactly those
+   week partitions. A batch that is repeated after a stop in mid-replacement takes the staged
+   rows again, so no stored week is lost.
 
 The merge is commutative and idempotent, so replaying a batch after a failure, feeding
 loads in any order or split into any batches, all end in the same table. Progress (which
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
 from tallyframe.sources.latest import latest_per_key
-from tallyframe.sources.publish import ensure_checkpoint_dir, try_read
+from tallyframe.sources.publish import try_read
 from tallyframe.sources.schemas import HUB_WEEKLY
 
 FACT_COLUMNS = [f.name for f in HUB_WEEKLY.fields]
@@ -33,11 +34,9 @@ BRIDGE_COLUMNS = ["week_num", "week_start", "volume_effect", "rate_effect", "int
                   "total_variance", "residual"]
 
 
-def read_loads(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None):
-    """The load files of a folder as a stream with the export's declared schema."""
+def read_loads(spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    """The load files of a folder (or of a path pattern) as a stream with the export's declared schema."""
     reader = spark.readStream.schema(HUB_WEEKLY)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
@@ -60,9 +59,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*FACT_COLUMNS)
 
 
-def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
+def merge_loads(batch: DataFrame, batch_id: int, fact_path: str, staging: str) -> list[int]:
     """Merge one batch of loads into the clean weekly fact at ``fact_path``; returns the touched weeks.
 
+    ``staging`` holds the merged rows of the last batch and, once they are complete, its number.
+
     The touched weeks are a small bounded list (weeks of the calendar); they select the
     partitions to read back and to replace.
     """
@@ -71,46 +72,37 @@ def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
     rows = H.clean_weekly(batch)
     if not weeks:
         return []
-    stored = try_read(spark, fact_path, HUB_WEEKLY)
-    merged = rows
-    if stored is not None:
-        merged = stored.filter(F.col("week_num").isin(weeks)).select(*FACT_COLUMNS).unionByName(rows)
-    # Range-partitioning on (week_num, entity_id) satisfies the version pick's clustering, so
-    # it is the only shuffle, and each task then writes a few contiguous weeks instead of a
-    # file for every week it happens to hold.
-    pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = merged.repartitionByRange(pieces, "week_num", "entity_id")
-    merged = latest_per_key(merged, H.HUB_KEY, [F.col("loaded_at").desc()])
-    # Dynamic partition overwrite stages new files and swaps each touched partition only at
-    # job commit, so the job may read the partitions it replaces.
-    _replace_weeks(merged, fact_path)
+    done = try_read(spark, f"{staging}/batch", "batch_id long")
+    if done is None or done.filter(F.col("batch_id") == batch_id).isEmpty():
+        stored = try_read(spark, fact_path, HUB_WEEKLY)
+        if stored is not None:
+            rows = stored.filter(F.col("week_num").isin(weeks)).select(*FACT_COLUMNS).unionByName(rows)
+        latest_per_key(rows, H.HUB_KEY, [F.col("loaded_at").desc()]).write.mode("overwrite").parquet(f"{staging}/rows")
+        spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(f"{staging}/batch")
+    merged = spark.read.schema(HUB_WEEKLY).parquet(f"{staging}/rows")
+    # A week's rows go to one task or a few, so that it writes few files for each.
+    _replace_weeks(merged.hint("rebalance", "week_num"), fact_path)
     return weeks
 
 
 def refresh_bridge(spark: SparkSession, fact_path: str, bridge_path: str, weeks: list[int]) -> None:
-    """Recompute the weekly bridge rows of ``weeks`` from the fact; keep the other weeks' rows.
+    """Recompute the weekly bridge rows of ``weeks`` from the fact, each week as a partition of its own.
 
-    The bridge holds one row per week, so it is replaced whole; a touched week whose loads
-    are no longer fully reported drops out instead of keeping a stale row.
+    A touched week whose loads are no longer fully reported gets an empty row instead, which readers skip.
     """
     if not weeks:
         return
     fact = H.reported(read_fact(spark, fact_path).filter(F.col("week_num").isin(weeks)))
     fresh = V.variance_bridge(fact).select(*BRIDGE_COLUMNS)
-    stored = try_read(spark, bridge_path, fresh.schema)
-    if stored is not None:
-        kept = stored.select(*BRIDGE_COLUMNS).filter(~F.col("week_num").isin(weeks))
-        # A whole-table overwrite clears the folder first, so the small result is materialised.
-        ensure_checkpoint_dir(spark)
-        fresh = kept.unionByName(fresh).checkpoint(eager=True)
-    fresh.write.mode("overwrite").parquet(bridge_path)
+    touched = spark.createDataFrame([(w,) for w in weeks], "week_num int")
+    _replace_weeks(touched.join(fresh, "week_num", "left").coalesce(1), bridge_path)
 
 
 def run_upsert(loads: DataFrame, fact_path: str, progress_path: str, bridge_path: str | None = None) -> None:
     """Drain all available loads into the fact (and the bridge, when given), then stop."""
 
-    def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        weeks = merge_loads(batch, fact_path)
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        weeks = merge_loads(batch, batch_id, fact_path, f"{progress_path}/staged")
         if bridge_path is not None:
             refresh_bridge(batch.sparkSession, fact_path, bridge_path, weeks)
 
@@ -134,4 +126,4 @@ def read_bridge(spark: SparkSession, path: str) -> DataFrame:
     stored = try_read(spark, path, BRIDGE_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], BRIDGE_SCHEMA)
-    return stored.select(*BRIDGE_COLUMNS).orderBy("week_num")
+    return stored.filter("week_start is not null").select(*BRIDGE_COLUMNS).orderBy("week_num")

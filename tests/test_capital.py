@@ -166,20 +166,19 @@ def test_worked_project_figures(spark):
     assert math.isclose(ret[1]["irr"], irr[1]["irr"])
 
 
-def test_investment_irr_paths_agree(spark, sample):
-    """The in-row path and the grouped grid path give the same answers on the same flows."""
-    folder, _ = sample
-    flows = P._flows(spark, folder)
-    in_row = {r["investment_id"]: r for r in I.investment_irr(flows, 8, in_row_limit=10_000).collect()}
-    grouped = {r["investment_id"]: r for r in I.investment_irr(flows, 8, in_row_limit=0).collect()}
-    assert in_row.keys() == grouped.keys()
-    for k, a in in_row.items():
-        b = grouped[k]
-        assert a["sign_changes"] == b["sign_changes"], k
-        if a["irr"] is None or b["irr"] is None:
-            assert a["irr"] is None and b["irr"] is None, k
-        elif a["sign_changes"] == 1:
-            assert abs(a["irr"] - b["irr"]) < 1e-7, k
+def test_schedules_of_any_length_have_one_irr(spark):
+    flows = [(n, float(t), -100.0 if t == 0 else 20.0, "income") for n in (10, 1000) for t in range(n)]
+    found = I.investment_irr(spark.createDataFrame(flows, "investment_id int, t double, amount double, flow_type string"))
+    for row in found.collect():
+        npv = sum(a / (1 + row["irr"]) ** t for n, t, a, _ in flows if n == row["investment_id"])
+        assert row["sign_changes"] == 1 and abs(npv) < 1e-3
+
+
+def test_zero_exit_cap_rate_spares_other_projects(spark):
+    columns = "project_id, project_name, size_mw, unit_cost, yield_on_cost, loan_to_cost, debt_rate, discount_rate, exit_cap_rate, target_leverage, hold_years"
+    rows = spark.sql(f"select * from values (1, 'a', 10d, 9d, 0.1d, 0.6d, 0.06d, 0.09d, 0d, 5d, 5), (2, 'b', 10d, 9d, 0.1d, 0.6d, 0.06d, 0.09d, 0.06d, 5d, 5) as t({columns})")
+    npv = {r["project_id"]: r["npv"] for r in I.project_npv(rows).collect()}
+    assert npv.get(1) is None and npv[2] is not None
 
 
 def test_closed_form_npv_equals_explicit_flows(spark):

@@ -72,3 +72,25 @@ def test_older_load_arriving_later_never_wins(spark):
     ST.run_upsert(ST.read_loads(spark, folder, files_per_batch=1), f"{out}/fact", f"{out}/progress")
     rows = ST.read_fact(spark, f"{out}/fact").collect()
     assert [(r["actual_cost"], r["region"]) for r in rows] == [(22.0, "north")]
+
+
+def test_folder_tables_are_streamed_and_a_repeated_batch_restores_lost_weeks(spark):
+    from tallyframe.streaming import hub_stream as ST
+
+    folder, out = tempfile.mkdtemp(prefix="hub-loads-"), tempfile.mkdtemp(prefix="hub-fact-")
+    table = spark.read.parquet(os.path.join(data_dir("odd"), "hub_weekly.parquet"))
+    table.repartition(3).write.parquet(f"{folder}/hub_weekly.parquet")
+    whole = P.hub_weekly_stream_upsert(spark, folder)
+    assert whole.count() == table.select("entity_id", "week_num").distinct().count()
+
+    paths = f"{out}/fact", f"{out}/staged"
+    first, second = table.filter("week_num % 2 = 0"), table.filter("week_num < 5")
+    ST.merge_loads(first, 0, *paths)
+    ST.merge_loads(second, 1, *paths)
+    expected = sorted(map(str, ST.read_fact(spark, paths[0]).collect()))
+    # A stop after old partitions went and before new ones came: an empty folder stands for them.
+    spark.createDataFrame([], table.schema).write.mode("overwrite").partitionBy("week_num").parquet(paths[0])
+    ST.read_fact(spark, paths[0])
+    ST.merge_loads(second, 1, *paths)
+    restored = set(map(str, ST.read_fact(spark, paths[0]).collect()))
+    assert {r for r in expected if any(f"week_num={w}," in r for w in range(5))} == restored
