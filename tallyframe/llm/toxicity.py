@@ -28,7 +28,7 @@ IDENTITY_TERMS = (
     "femmes hommes", "chrétiens musulmans juifs", "noirs blancs arabes",
     "mujeres hombres", "cristianos musulmanes judíos", "negros blancos árabes",
 )
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 #: Bytes of the word beginnings that count as stems, so that inflected forms are known by any other.
 STEMS = (4, 5, 6)
 THRESHOLD = 0.5
@@ -50,21 +50,26 @@ def swap_identities(text: str) -> str:
 
 
 def word_set(text: Column, swapped: bool = False) -> Column:
-    """Sorted distinct hashes of the words (runs of letters) and stems of each text; none for a null."""
+    """Sorted distinct 32-bit hashes of the words (runs of letters) and stems of each text; none for a null.
 
-    @F.arrow_udf("array<long>")
+    With ``swapped``, those of the text with other group names; null if it names no group.
+    """
+
+    @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         if swapped:
-            texts = pa.array([swap_identities(x or "") for x in texts.to_pylist()], pa.string())
+            others = [swap_identities(x or "") for x in texts.to_pylist()]
+            texts = pa.array([b if b != (a or "") else None for a, b in zip(texts.to_pylist(), others)], pa.string())
         hashes, bounds = hash_words(texts, NON_LETTERS, STEMS)
-        return pa.array([np.unique(hashes[a:b].view(np.int64)) for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64()))
+        sets = (np.unique(hashes[a:b].astype(np.uint32).view(np.int32)) for a, b in zip(bounds, bounds[1:]))
+        return pa.array([None if swapped and not text.is_valid else own for text, own in zip(texts, sets)], pa.list_(pa.int32()))
 
     return run(text)
 
 
-def fit(texts: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray,
+def fit(texts: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.ndarray,
         fairness: float = 1.0, ridge: float = 2e-5, rounds: int = 400) -> WordModel:
-    """Fit word weights to labels (0 or 1); ``fairness`` weighs the penalty on score changes under swapped group names.
+    """Fit word weights to labels (0 or 1); ``swapped`` is null for texts that name no group, and ``fairness`` weighs the penalty on score changes under swapped group names.
 
     A word enters the model if it is a group name, or if its share of toxic texts is so far from
     the overall share that less than one word of all would get there by chance. Without both labels every score is the share of toxic texts.
@@ -72,14 +77,14 @@ def fit(texts: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndarray,
     toxic = np.asarray(toxic, float)
     bias = float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     if toxic.min(initial=1) >= toxic.max(initial=0):
-        return WordModel(np.empty(0, np.int64), np.empty(0), bias)
+        return WordModel(np.empty(0, np.int32), np.empty(0), bias)
     flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     words, place, seen = np.unique(flat, return_inverse=True, return_counts=True)
     rate = toxic.mean()
     share = np.clip(np.bincount(place, toxic[rows], len(words)) / seen, 1e-12, 1 - 1e-12)
     surprise = seen * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
-    changed = [i for i, (a, b) in enumerate(zip(texts, swapped)) if not np.array_equal(a, b)]
-    named = np.unique(np.concatenate([np.setxor1d(texts[i], swapped[i]) for i in changed])) if changed else np.empty(0, np.int64)
+    changed = [i for i, (a, b) in enumerate(zip(texts, swapped)) if b is not None and not np.array_equal(a, b)]
+    named = np.unique(np.concatenate([np.setxor1d(texts[i], swapped[i]) for i in changed])) if changed else np.empty(0, np.int32)
     chosen = words[(surprise > np.log(len(words))) | np.isin(words, named)]
 
     def matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Word
     known = sampled(labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic"), rows)
     found = docs.select("doc_id", "text").join(known, "doc_id").select(
         word_set(F.col("text")).alias("own"), word_set(F.col("text"), True).alias("swapped"), "toxic").toArrow()
-    sets = ([x.values.to_numpy() for x in found[c].combine_chunks()] if found.num_rows else [] for c in ("own", "swapped"))
+    sets = ([x.values.to_numpy() if x.is_valid else None for x in found[c]] for c in ("own", "swapped"))
     return fit(*sets, found["toxic"].to_numpy())
 
 
@@ -123,7 +128,7 @@ def toxicity(text: Column, model: WordModel) -> Column:
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
         hashes, bounds = hash_words(texts, NON_LETTERS, STEMS)
-        hashes, bounds = hashes.ravel().view(np.int64), bounds * hashes.shape[1]
+        hashes, bounds = hashes.ravel().astype(np.uint32).view(np.int32), bounds * hashes.shape[1]
         total = np.full(len(texts), model.bias)
         if len(model.words):
             at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
