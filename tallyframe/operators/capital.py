@@ -386,7 +386,9 @@ def sign_changes(netted: DataFrame, chunks: int) -> DataFrame:
 
 
 def _npv_at(rate: Column) -> Column:
-    return F.col("amount") / F.pow(F.lit(1.0) + rate, F.col("t"))
+    """A flow's share of the NPV; below a rate of zero seen from the last date, which keeps the sign and can't overflow."""
+    years = F.when(rate < 0, F.col("_horizon") - F.col("t")).otherwise(-F.col("t"))
+    return F.col("amount") * F.pow(F.lit(1.0) + rate, years)
 
 
 def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float = IRR_LOW,
@@ -397,6 +399,8 @@ def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float
     bracket (one grouped sum per rate) and keeps the first sub-interval whose ends differ
     in sign. Six passes of 32 narrow [−0.99, 10] to about 1e-8.
     """
+    horizon = netted.groupBy("investment_id").agg(F.max("t").alias("_horizon"))
+    netted = netted.join(horizon, "investment_id")
     ends = netted.groupBy("investment_id").agg(
         F.sum(_npv_at(F.lit(low))).alias("_flo"), F.sum(_npv_at(F.lit(high))).alias("_fhi")
     )
