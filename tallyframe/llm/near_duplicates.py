@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.words import mix, shingle_sets
+from tallyframe.llm.words import in_parts, mix, shingle_sets
 from tallyframe.sources.publish import ensure_checkpoint_dir
 from tallyframe.sources.tables import table_path
 
@@ -58,6 +58,9 @@ def sketch(text: Column, words: int) -> Column:
 
     @F.arrow_udf("struct<n_shingles: long, fingerprint: binary, keys: array<long>>")
     def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sketches_of(part) for part in in_parts(texts)])
+
+    def sketches_of(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingle_sets(texts, words)
         sizes = np.diff(bounds)
         prints = [hashlib.blake2b(hashes[a:b], digest_size=16).digest() if b > a else None for a, b in zip(bounds, bounds[1:])]
@@ -75,8 +78,8 @@ def shingles(text: Column, words: int) -> Column:
 
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingle_sets(texts, words)
-        return pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        parts = (shingle_sets(part, words) for part in in_parts(texts))
+        return pa.array([hashes[a:b].tobytes() for hashes, bounds in parts for a, b in zip(bounds, bounds[1:])], pa.binary())
 
     return run(text)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyframe.llm.labelled import held_out, sampled
 from tallyframe.llm.vectors import matrix
-from tallyframe.llm.words import hash_words
+from tallyframe.llm.words import hash_words, in_parts
 from tallyframe.sources.tables import table_path
 
 TRAINING_ROWS = 15_000
@@ -64,7 +64,7 @@ def measure(texts: pa.Array) -> np.ndarray:
 def measures(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(list(measure(texts)), pa.list_(pa.float64()))
+        return pa.array([row for part in in_parts(texts) for row in measure(part)], pa.list_(pa.float64()))
 
     return run(text)
 
@@ -143,7 +143,7 @@ def quality(text: Column, model: TextModel) -> Column:
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(measure(texts)))
+        return pa.array(np.concatenate([model.score(measure(part)) for part in in_parts(texts)]))
 
     return run(text)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyframe.llm.labelled import held_out, sampled
-from tallyframe.llm.words import NON_LETTERS, hash_words
+from tallyframe.llm.words import NON_LETTERS, hash_words, in_parts
 from tallyframe.sources.tables import table_path
 
 #: Names of groups, by kind and language; those of one line can stand for each other.
@@ -57,6 +57,9 @@ def word_set(text: Column, swapped: bool = False) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sets_of(part) for part in in_parts(texts)])
+
+    def sets_of(texts: pa.Array) -> pa.Array:
         if swapped:
             others = [swap_identities(x or "") for x in texts.to_pylist()]
             texts = pa.array([b if b != (a or "") else None for a, b in zip(texts.to_pylist(), others)], pa.string())
@@ -127,6 +130,9 @@ def toxicity(text: Column, model: WordModel) -> Column:
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([scores_of(part) for part in in_parts(texts)]))
+
+    def scores_of(texts: pa.Array) -> np.ndarray:
         hashes, bounds = hash_words(texts, NON_LETTERS, STEMS)
         hashes, bounds = hashes.ravel().astype(np.uint32).view(np.int32), bounds * hashes.shape[1]
         total = np.full(len(texts), model.bias)
@@ -135,7 +141,7 @@ def toxicity(text: Column, model: WordModel) -> Column:
             hit = np.flatnonzero(model.words[at] == hashes)
             pairs = np.unique(np.stack([np.searchsorted(bounds, hit, "right") - 1, at[hit]]), axis=1)
             total += np.bincount(pairs[0], model.weights[pairs[1]], len(texts))
-        return pa.array(1 / (1 + np.exp(-np.clip(total, -40, 40))))
+        return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
 
     return run(text)
 

@@ -6,10 +6,12 @@ the word alone, so they are equal across tasks, machines and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -71,6 +73,14 @@ def _hash_buffer(data: np.ndarray, separators: bytes, stems: tuple[int, ...]) ->
     return mix(np.concatenate(hashes)), np.concatenate(starts)
 
 
+def in_parts(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """A batch of texts in slices of about ``size`` bytes, at least one: hashes take many times a text's memory."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    cuts = (np.flatnonzero(np.diff(part)) + 1).tolist()
+    for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(first, last - first)
+
+
 def hash_words(texts: pa.Array, separators: bytes = SPACES, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i are hashes[bounds[i]:bounds[i + 1]]; a null has none.
 
