@@ -16,7 +16,7 @@ sign change.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ IRR_LOW, IRR_HIGH = -0.99, 10.0
 BISECTION_STEPS = 40
 
 
-def ramp_factor(year: Column) -> Column:
+def ramp_factor(year: Column, ramp: Sequence[float] = RAMP_FACTORS) -> Column:
     f = F.lit(1.0)
-    for i, v in reversed(list(enumerate(RAMP_FACTORS, start=1))):
+    for i, v in reversed(list(enumerate(ramp, start=1))):
         f = F.when(year == i, F.lit(v)).otherwise(f)
     return f
 
@@ -85,15 +85,15 @@ def noi_ramp(projects: DataFrame) -> DataFrame:
                         (F.col("_noi") * ramp_factor(F.col("year"))).alias("noi"))
 
 
-def _dscr_years(stab: Column, interest: Column, hold: Column) -> Column:
+def _dscr_years(stab: Column, interest: Column, hold: Column, ramp: Sequence[float]) -> Column:
     """Coverage ratios for years 1 to hold − 1 (the exit year has none), null when interest is 0."""
     return F.transform(
-        F.sequence(F.lit(1), hold - 1), lambda y: safe_div(stab * ramp_factor(y), interest)
+        F.sequence(F.lit(1), hold - 1), lambda y: safe_div(stab * ramp_factor(y, ramp), interest)
     )
 
 
-def min_dscr(stab: Column, interest: Column, hold: Column) -> Column:
-    years = _dscr_years(stab, interest, hold)
+def min_dscr(stab: Column, interest: Column, hold: Column, ramp: Sequence[float] = RAMP_FACTORS) -> Column:
+    years = _dscr_years(stab, interest, hold, ramp)
     return F.when(hold >= 2, F.array_min(F.filter(years, lambda x: x.isNotNull())))
 
 
@@ -164,7 +164,8 @@ def annuity(rate: Column, years: Column) -> Column:
 
 
 def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, rate: Column,
-                 debt: Column | None = None, interest: Column | None = None) -> Column:
+                 debt: Column | None = None, interest: Column | None = None,
+                 ramp: Sequence[float] = RAMP_FACTORS) -> Column:
     """NPV at ``rate`` of the project schedule in closed form, O(1) per rate.
 
     Unlevered: −capex + stabilised NOI × (annuity − ramp shortfall of the first years)
@@ -174,7 +175,7 @@ def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, r
     """
     growth = F.lit(1.0) + rate
     shortfall = F.lit(0.0)
-    for year, factor in enumerate(RAMP_FACTORS, start=1):
+    for year, factor in enumerate(ramp, start=1):
         shortfall = shortfall + F.when(hold >= year, F.lit(1.0 - factor) * F.pow(growth, F.lit(-float(year)))).otherwise(
             F.lit(0.0)
         )
@@ -288,6 +289,60 @@ def levered_returns(projects: DataFrame) -> DataFrame:
     return rows.select("project_id", (capex() - debt).alias("equity"), bisect(npv_at).alias("levered_irr"))
 
 
+# Lease-up cases: share of stabilised NOI in the first years, then 1.
+LEASE_UPS = {
+    "base": RAMP_FACTORS,
+    "delay_1": (0.0, *RAMP_FACTORS),
+    "delay_2": (0.0, 0.0, *RAMP_FACTORS),
+    "half_pace": tuple(f for f in RAMP_FACTORS for _ in range(2)),
+}
+
+
+def lease_up_sensitivity(projects: DataFrame, cases: Mapping[str, Sequence[float]] = LEASE_UPS) -> DataFrame:
+    """NPV, IRR and least debt coverage per project and lease-up case; the first case is the base of ``irr_change``."""
+    interest = capex() * F.col("loan_to_cost") * F.col("debt_rate")
+
+    def case(name: str, ramp: Sequence[float]) -> Column:
+        def npv_at(r: Column) -> Column:
+            return schedule_npv(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r, ramp=ramp)
+
+        least = min_dscr(stabilised_noi(), interest, F.col("hold_years"), ramp)
+        return F.struct(F.lit(name).alias("lease_up"), npv_at(F.col("discount_rate")).alias("npv"),
+                        bisect(npv_at).alias("irr"), least.alias("min_dscr"))
+
+    solved = spread(projects, "project_id").select("project_id", F.array(*(case(*c) for c in cases.items())).alias("cases"))
+    return solved.select("project_id", F.col("cases")[0]["irr"].alias("_base"), F.explode("cases").alias("c")).select(
+        "project_id", "c.lease_up", "c.npv", "c.irr", (F.col("c.irr") - F.col("_base")).alias("irr_change"), "c.min_dscr")
+
+
+# Weights of the monthly construction draws, by curve.
+DRAW_CURVES = {
+    "s_curve": tuple(min(m, BUILD_MONTHS + 2 - m) for m in range(1, BUILD_MONTHS + 1)),
+    "straight": (1,) * BUILD_MONTHS,
+}
+
+
+def phased_build_returns(projects: DataFrame, curves: Mapping[str, Sequence[float]] = DRAW_CURVES) -> DataFrame:
+    """NPV and IRR per project and draw curve, with capex drawn monthly and income counted from delivery."""
+
+    def case(name: str, weights: Sequence[float]) -> Column:
+        shares = F.array(*(F.lit(w / sum(weights)) for w in weights))
+
+        def npv_at(r: Column) -> Column:
+            month = F.pow(F.lit(1.0) + r, F.lit(-1 / 12))
+            start = F.struct(F.lit(0.0).alias("value"), month.alias("discount"), month.alias("month"))
+            drawn = F.aggregate(shares, start, lambda s, share: F.struct(
+                (s["value"] + share * s["discount"]).alias("value"), (s["discount"] * s["month"]).alias("discount"),
+                s["month"].alias("month")), lambda s: s["value"])
+            operating = schedule_npv(F.lit(0.0), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r)
+            return operating * F.pow(F.lit(1.0) + r, F.lit(-len(weights) / 12)) - capex() * drawn
+
+        return F.struct(F.lit(name).alias("curve"), npv_at(F.col("discount_rate")).alias("npv"), bisect(npv_at).alias("irr"))
+
+    solved = spread(projects, "project_id").select("project_id", F.explode(F.array(*(case(*c) for c in curves.items()))).alias("c"))
+    return solved.select("project_id", "c.curve", "c.npv", "c.irr")
+
+
 UNDERWRITING_INPUTS = (
     "size_mw", "unit_cost", "yield_on_cost", "loan_to_cost", "debt_rate", "discount_rate", "exit_cap_rate",
     "hold_years",

@@ -84,9 +84,9 @@ def variance_bridge(fact: DataFrame, by: Sequence[str] = (), period: Sequence[st
     return _finish_bridge(fact.groupBy(*keys).agg(*bridge_sums()), keys, with_costs=False)
 
 
-def weekly_review(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Plan versus actual and the bridge per week in one aggregate."""
-    keys = [*by, *WEEK]
+def weekly_review(fact: DataFrame, by: Sequence[str] = (), period: Sequence[str] = WEEK) -> DataFrame:
+    """Plan versus actual and the bridge per week (or other period) in one aggregate."""
+    keys = [*by, *period]
     return _finish_bridge(fact.groupBy(*keys).agg(*bridge_sums()), keys, with_costs=True)
 
 
@@ -100,13 +100,13 @@ def quarter_bridge(fact: DataFrame) -> DataFrame:
     return out
 
 
-def bridge_waterfall(fact: DataFrame) -> DataFrame:
+def bridge_waterfall(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whole-period walk: plan, volume, rate, interaction, residual, actual, with running level.
 
-    One global aggregate (partial per partition, final on a single row), then six rows
+    One aggregate (partial per partition, final on a single row per ``by`` group), then six rows
     are produced from that single row, so nothing fact-sized reaches one task.
     """
-    totals = fact.agg(*bridge_sums())
+    totals = fact.groupBy(*by).agg(*bridge_sums())
     plan = as_double("_plan_exact")
     actual = as_double("_actual_exact")
     residual = (
@@ -136,9 +136,10 @@ def bridge_waterfall(fact: DataFrame) -> DataFrame:
         actual,
     )
     rows = totals.select(
-        F.posexplode(F.arrays_zip(steps.alias("s"), levels.alias("l"))).alias("_i", "_z"), plan.alias("_plan")
+        *by, F.posexplode(F.arrays_zip(steps.alias("s"), levels.alias("l"))).alias("_i", "_z"), plan.alias("_plan")
     )
     return rows.select(
+        *by,
         F.col("_z.s.step_order").alias("step_order"),
         F.col("_z.s.step").alias("step"),
         F.col("_z.s.amount").alias("amount"),
@@ -282,11 +283,15 @@ def variance_alerts(fact: DataFrame, threshold_pct: float = 10.0) -> DataFrame:
     return out.filter(F.col("budget_alert") | F.col("trend_alert"))
 
 
-def review_summary(bridge: DataFrame) -> DataFrame:
+def review_summary(
+    bridge: DataFrame, by: Sequence[str] = (), period: Sequence[str] = WEEK, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per week: favourable flag, dominant and offsetting effect, under-delivery flag and a review line.
 
-    Takes the output of ``variance_bridge``.
+    Takes the output of ``variance_bridge`` for the same ``by`` and ``period``; ``keep`` names further columns to carry along.
     """
+    week = [F.format_string("Week %d", F.col("week_num"))] if "week_num" in period else []
+    subject = F.concat_ws(", ", *week, *(F.coalesce(F.col(c), F.lit(f"no {c}")) for c in by))
     names = ("volume", "rate", "interaction")
     effects = [F.col(f"{n}_effect") for n in names]
     biggest = F.greatest(*[F.abs(e) for e in effects])
@@ -303,8 +308,8 @@ def review_summary(bridge: DataFrame) -> DataFrame:
         effects[2]
     )
     summary = F.format_string(
-        "Week %d: cost %s plan by %s, driven mainly by the %s effect (%s).",
-        F.col("week_num"),
+        "%s: cost %s plan by %s, driven mainly by the %s effect (%s).",
+        F.col("_subject"),
         F.when(total > 0, F.lit("over")).when(total < 0, F.lit("under")).otherwise(F.lit("on")),
         F.format_number(F.abs(total), 2),
         F.col("dominant_effect"),
@@ -312,8 +317,10 @@ def review_summary(bridge: DataFrame) -> DataFrame:
     )
     return (
         bridge.select(
-            "week_num",
-            "week_start",
+            *by,
+            *period,
+            *keep,
+            subject.alias("_subject"),
             "total_variance",
             (total <= 0).alias("favourable"),
             dominant.alias("dominant_effect"),
@@ -327,8 +334,9 @@ def review_summary(bridge: DataFrame) -> DataFrame:
         )
         .withColumn("summary", summary)
         .select(
-            "week_num",
-            "week_start",
+            *by,
+            *period,
+            *keep,
             "total_variance",
             "favourable",
             "dominant_effect",

@@ -72,6 +72,16 @@ def return_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return I.return_sensitivity(_projects(spark, root))
 
 
+def lease_up_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Returns and debt coverage per project when lease-up starts late or runs at half pace."""
+    return I.lease_up_sensitivity(_projects(spark, root))
+
+
+def phased_build_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns per project with construction drawn month by month and income from delivery on, for two draw curves."""
+    return I.phased_build_returns(_projects(spark, root))
+
+
 def levered_returns(spark: SparkSession, root: str) -> DataFrame:
     """Equity IRR per project with interest-only debt drawn at the start and repaid at exit."""
     return I.levered_returns(_projects(spark, root))

@@ -213,3 +213,48 @@ def test_covenant_headroom_of_worked_example(spark):
     assert sorted(y for p, y in rows if p == 1) == [1, 2, 3, 4, 5]
     assert not any(p in (2, 3) for p, _ in rows)  # missing inputs, and no debt to cover
     assert not any(p == 4 for p, _ in rows)  # a one-year hold has only its exit year
+
+
+def dated_flows(p, ramp, start=0.0, draws=((0.0, 1.0),)):
+    """Times and amounts of a project's flows, built one by one."""
+    capex = p.size_mw * p.unit_cost
+    noi = capex * p.yield_on_cost
+    flows = [(t, -capex * share) for t, share in draws]
+    flows += [(start + y, noi * (ramp[y - 1] if y <= len(ramp) else 1.0)) for y in range(1, int(p.hold_years) + 1)]
+    flows.append((start + p.hold_years, noi / p.exit_cap_rate))
+    return zip(*flows)
+
+
+def check_returns(row, times, amounts, rate):
+    assert row.npv == pytest.approx(npv(times, amounts, rate), rel=1e-9, abs=1e-9)
+    roots = brute_irr(times, amounts)
+    assert pd.isna(row.irr) if roots is None else min(abs(row.irr - r) for r in roots) < 1e-7
+
+
+def test_lease_up_and_phased_returns_match_dated_flows(spark, sample):
+    folder, con = sample
+    projects = con.execute("SELECT * FROM projects ORDER BY project_id LIMIT 40").df().set_index("project_id")
+    inputs = ["size_mw", "unit_cost", "yield_on_cost", "exit_cap_rate", "discount_rate"]
+    ramps = {"base": (0.4, 0.85), "delay_1": (0, 0.4, 0.85), "delay_2": (0, 0, 0.4, 0.85), "half_pace": (0.4, 0.4, 0.85, 0.85)}
+    for row in P.lease_up_sensitivity(spark, folder).toPandas().itertuples():
+        if row.project_id in projects.index:
+            p = projects.loc[row.project_id]
+            if p[inputs].isna().any():
+                assert pd.isna(row.npv)
+            else:
+                check_returns(row, *dated_flows(p, ramps[row.lease_up]), p.discount_rate)
+    weights = {"s_curve": [min(m, 24 - m) for m in range(1, 23)], "straight": [1] * 22}
+    for row in P.phased_build_returns(spark, folder).toPandas().itertuples():
+        if row.project_id in projects.index and not projects.loc[row.project_id, inputs].isna().any():
+            p, w = projects.loc[row.project_id], weights[row.curve]
+            draws = [((i + 1) / 12, x / sum(w)) for i, x in enumerate(w)]
+            check_returns(row, *dated_flows(p, (0.4, 0.85), 22 / 12, draws), p.discount_rate)
+
+
+def test_later_lease_up_and_phased_building_of_the_worked_example(spark):
+    projects = worked_projects(spark).filter("project_id = 1")
+    cases = {r["lease_up"]: r for r in I.lease_up_sensitivity(projects).collect()}
+    assert cases["delay_2"]["irr"] < cases["delay_1"]["irr"] < cases["base"]["irr"]
+    assert cases["delay_1"]["min_dscr"] == 0 and cases["base"]["irr_change"] == 0
+    phased = {r["curve"]: round(r["irr"], 4) for r in I.phased_build_returns(projects).collect()}
+    assert phased == {"s_curve": 0.1566, "straight": 0.1554}
