@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,17 +46,25 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        parts = {}
+        parts, new = {}, set()
         for word in words:
-            core = word.rstrip(".,")
-            if not core or not core[-1].isalpha():
-                core = word
-            tail = word[len(core):]
-            parts[word] = (core.lower() if core.isascii() and "<|" not in core else core, tail)
-        new = {x for pair in parts.values() for x in pair if x}.difference(self.known)
+            if word.isascii() and word.isalpha():
+                core, tail = word.lower(), ""
+            else:
+                core = word.rstrip(".,")
+                if not core or not core[-1].isalpha():
+                    core = word
+                tail = word[len(core):]
+                core = core.lower() if core.isascii() and "<|" not in core else core
+            new.add(core)
+            if tail:
+                new.add(tail)
+            if core != word:
+                parts[word] = core, tail
+        new.difference_update(self.known)
         plain = [x for x in new if x.isascii() and x.isalpha()]
-        for first in range(0, len(plain), 500):  # one call for many words is faster; their last tokens part them
-            some = plain[first:first + 500]
+        for first in range(0, len(plain), 2000):  # one call for many words is faster; their last tokens part them
+            some = plain[first:first + 2000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends, packed = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
             self.known.update((word, packed[a:b]) for word, a, b in zip(some, [0, *ends], ends))
@@ -66,26 +74,41 @@ class WordEncoder:
         self.known[""] = b""
         self.known.update((word, self.known[core] + self.known[tail]) for word, (core, tail) in parts.items())
 
+    def _encode_short(self, texts: list[str]) -> list[bytes]:
+        # White space to Python, not to the tokenizer: such texts are encoded whole.
+        split = [None if any(x in text for x in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
+        words = set().union(*filter(None, split))
+        missing = words.difference(self.known)
+        if missing:
+            if len(self.known) > self.limit:
+                self.known.clear()
+                missing = words
+            self._learn(missing)
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if own is None
+                else b"".join(map(self.known.__getitem__, own)) for text, own in zip(texts, split)]
+
     def encode(self, text: str) -> bytes:
         """Token ids as packed little-endian 32-bit integers."""
-        out = []
-        for piece in safe_pieces(text):
-            if any(x in piece for x in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to the tokenizer
-                out.append(np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
-                continue
-            words = piece.split()
-            missing = set(words).difference(self.known)
-            if missing:
-                if len(self.known) > self.limit:
-                    self.known.clear()
-                    missing = set(words)
-                self._learn(missing)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(out)
+        return b"".join(self._encode_short([piece])[0] for piece in safe_pieces(text))
+
+    def encode_all(self, texts: Iterable[str], size: int = 1 << 20) -> Iterator[bytes]:
+        """``encode`` for each text in order; the new words of ``size`` characters of short texts are learned together."""
+        group, chars = [], 0
+        for text in texts:
+            if chars + len(text) > size:
+                yield from self._encode_short(group)
+                group, chars = [], 0
+            if len(text) > size:
+                yield self.encode(text)
+            else:
+                group.append(text)
+                chars += len(text)
+        yield from self._encode_short(group)
 
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> WordEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks of an executor already use its cores
     return WordEncoder(path)
 
 
@@ -190,8 +213,9 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, i
         encoder, packer = load_encoder(tokenizer_file), Packer(TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc, np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4"))
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
+                packer.add(doc, np.frombuffer(ids + end, "<u4"))
                 if packer.pooled >= POOL_TOKENS:
                     packer.pack()
                 if len(packer.out) >= 2000:
