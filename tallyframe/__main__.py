@@ -13,10 +13,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tallyframe.plans import capital, consolidation, growth, hub, scorecard
+from tallyframe.plans import capital, consolidation, growth, hub, reviews, scorecard
 from tallyframe.session import build_session
 
-MODULES = (hub, scorecard, growth, consolidation, capital)
+MODULES = (hub, scorecard, growth, consolidation, capital, reviews)
 
 
 def jobs() -> dict:
