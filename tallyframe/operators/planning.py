@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import exact, round_half_up, safe_div
@@ -122,13 +122,13 @@ def lifecycle_status(fact: DataFrame, roster: DataFrame, grace: int = 4) -> Data
     """Latched status: a hub turns inactive at its first eligible churn signal and never returns.
 
     A signal (a reported inactive week) is eligible once its zero-based week is past
-    onboarding plus the grace period. The first eligible week per hub is a grouped minimum
-    joined back, so no window has to carry a whole hub's history.
+    onboarding plus the grace period. The clean fact has one row per hub and week, so the
+    window that finds a hub's first eligible week is no longer than the calendar.
     """
     rows = fact.join(roster.select("entity_id", "onboard_week"), "entity_id", "inner")
     eligible = (~F.col("active")) & ((F.col("week_num") - 1) > F.col("onboard_week") + grace)
-    first = rows.filter(eligible).groupBy("entity_id").agg(F.min("week_num").alias("_latched_from"))
-    return rows.join(first, "entity_id", "left").select(
+    first = F.min(F.when(eligible, F.col("week_num"))).over(Window.partitionBy("entity_id"))
+    return rows.withColumn("_latched_from", first).select(
         "entity_id",
         "week_num",
         F.col("active").alias("active_reported"),

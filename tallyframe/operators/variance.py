@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import as_double, exact, exact_sum, money_pct, pct, round_half_up, safe_div
-from tallyframe.sources.hub import with_hub_region
+from tallyframe.sources.hub import latest_region, with_hub_region
 
 WEEK = ("week_num", "week_start")
 
@@ -207,8 +207,9 @@ def churn_impact(fact: DataFrame) -> DataFrame:
         F.max(F.when(F.col("active"), F.col("week_num"))).alias("last_active_week"),
         F.sum(F.when(inactive, exact("plan_cost"))).alias("_lost"),
         F.count_if(inactive).alias("inactive_weeks"),
+        latest_region(),
     ).filter(F.col("inactive_weeks") > 0)
-    return with_hub_region(per_hub, fact).select(
+    return per_hub.select(
         "entity_id",
         "region",
         "last_inactive_week",
@@ -257,14 +258,12 @@ def ramp_performance(fact: DataFrame, roster: DataFrame) -> DataFrame:
 def variance_alerts(fact: DataFrame, threshold_pct: float = 10.0) -> DataFrame:
     """Hub-weeks adverse against plan or against the same hub's prior week beyond a threshold.
 
-    The prior week is found by an equi-join on (entity_id, week_num − 1), which shuffles on
-    the hub key like the fact itself, instead of a per-hub window whose single task would
-    hold a whole hub's history.
+    The prior week is the hub's preceding row, if that is of the week before. The clean fact
+    has one row per hub and week, so a hub's window is no longer than the calendar.
     """
-    prior = fact.select(
-        "entity_id", (F.col("week_num") + 1).alias("week_num"), F.col("actual_cost").alias("prior_cost")
-    )
-    joined = fact.join(prior, ["entity_id", "week_num"], "left")
+    hub = Window.partitionBy("entity_id").orderBy("week_num")
+    follows = F.col("entity_id").isNotNull() & (F.lag("week_num").over(hub) == F.col("week_num") - 1)
+    joined = fact.withColumn("prior_cost", F.when(follows, F.lag("actual_cost").over(hub)))
     budget = safe_div((F.col("actual_cost") - F.col("plan_cost")) * F.lit(100.0), F.col("plan_cost"))
     trend = safe_div((F.col("actual_cost") - F.col("prior_cost")) * F.lit(100.0), F.col("prior_cost"))
     out = joined.select(
@@ -384,8 +383,9 @@ def plan_accuracy(fact: DataFrame) -> DataFrame:
         F.avg(ape).alias("_mape"),
         exact_sum("plan_cost").alias("_plan"),
         exact_sum("actual_cost").alias("_actual"),
+        latest_region(),
     )
-    return with_hub_region(per_hub, fact).select(
+    return per_hub.select(
         "entity_id",
         "region",
         "weeks",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import exact
@@ -68,10 +68,14 @@ def roster_history(roster: DataFrame) -> DataFrame:
     )
 
 
+def latest_region() -> Column:
+    """Aggregate for a hub's rows: the region of the latest week that names one (already normalised)."""
+    return F.max_by("region", F.when(F.col("region").isNotNull(), F.col("week_num"))).alias("region")
+
+
 def hub_regions(fact: DataFrame) -> DataFrame:
-    """Per hub, the region of its latest-week row that names one (already normalised)."""
-    named = fact.filter(F.col("region").isNotNull())
-    return named.groupBy("entity_id").agg(F.max_by("region", "week_num").alias("region"))
+    """Each hub with its ``latest_region``."""
+    return fact.filter(F.col("region").isNotNull()).groupBy("entity_id").agg(latest_region())
 
 
 def with_hub_region(per_hub: DataFrame, fact: DataFrame) -> DataFrame:

@@ -29,6 +29,13 @@ def test_plan_is_jvm_only_without_cross_joins(spark, name):
     assert not found, f"{name}: {found}"
 
 
+@pytest.mark.parametrize("name", ["churn_impact", "plan_accuracy", "variance_alerts", "lifecycle_status"])
+def test_hub_views_read_the_weekly_fact_once(spark, name):
+    plan = getattr(hub, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "week_num" in line]
+    assert len(scans) == 1
+
+
 def test_scans_prune_columns_and_push_filters(spark):
     plan = physical_plan(hub.variance_bridge_weekly(spark, data_dir("sf0.001")))
     assert "region" not in plan.split("ReadSchema:")[1].split("\n")[0]
