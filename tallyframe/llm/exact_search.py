@@ -30,14 +30,14 @@ class SortedLists:
 
         Lists are read from the end that adds most to the score. No unseen vector can score above
         the sum over the lists of what stands at the depth reached; reading stops once the kth
-        result is better than that.
+        result is better than that, or no vector is left unseen.
         """
         used = np.flatnonzero(query)
         falling = query[used] > 0
         seen = np.zeros(len(self.ids), bool)
         found, scores = np.empty(0, np.int64), np.empty(0, self.vectors.dtype)
         depth, size = 0, len(self.ids)
-        while depth < size:
+        while depth < size and not seen.all():
             until = min(size, max(2 * depth, 4 * k))
             at = np.where(falling, size - 1 - np.arange(depth, until)[:, None], np.arange(depth, until)[:, None])
             fresh = np.zeros(size, bool)
