@@ -30,8 +30,10 @@ NUMBERS = (
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
 )
 ENTITY = "|".join((EMAIL, IP, *NUMBERS, NAME))
+#: What titles start with.
+INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}|Dr|Prof".split("|")}))
 #: True of every text with an entity, and much faster to test.
-MAYBE = rf"[@0-9=:]|(?=[MFSDPгп])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
+MAYBE = rf"[@0-9=:]|AKIA|(?=[{INITIALS}])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
 #: What stays of a number or secret: its label, its vendor mark or the country code.
 KEPT = rf"^(?:{SECRET}|AKIA|\+\d{{1,3}}(?=[ .(-]))"
 
