@@ -37,17 +37,22 @@ MAYBE = rf"[@0-9=:]|AKIA|(?=[{INITIALS}])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}
 #: What stays of a number or secret: its label, its vendor mark or the country code.
 KEPT = rf"^(?:{SECRET}|AKIA|\+\d{{1,3}}(?=[ .(-]))"
 
-#: Given names by gender and script, and the parts that surnames are made of.
+#: Syllables inside names, and the starts and ends of given names by gender and script and of surnames.
+SYLLABLES = {
+    "latin": " ".join(c + v for c in "bdfgklmnrstv" for v in "aeiou"),
+    "cyrillic": " ".join(c + v for c in "бвгдклмнрст" for v in "аеио"),
+}
 GIVEN = {
-    ("f", "latin"): "Anna Maria Clara Emma Julia Laura Nina Paula Rosa Sara Vera Alma Elena Ida Lena Marta",
-    ("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Max Oscar Paul Simon Tom Viktor",
-    ("f", "cyrillic"): "Анна Мария Вера Елена Ирина Ольга Нина Дарья",
-    ("m", "cyrillic"): "Иван Пётр Олег Павел Юрий Антон Борис Денис",
+    ("f", "latin"): ("Al An Be Ca Da El Fa Ga Io Ju Ka Le Ma No Ro Se", "bea dia lla lia lina mira na nia nna ra ria rina sa sta tta via"),
+    ("m", "latin"): ("Al An Be Ca Da El Fa Ga Io Ju Ka Le Ma No Ro Se", "bert den do kus lf lix mon mund nes no rdo rik ron sper tin vid"),
+    ("f", "cyrillic"): ("Ал Бе Ва Га Да Ев Жа Зо Ки Ла Ма Ни Ол Ра Со Та", "вия дия лина лия мила на ния рина"),
+    ("m", "cyrillic"): ("Ал Бе Ва Га Да Ев Жа Зо Ки Ла Ма Ни Ол Ра Со Та", "вид дан лан мир нтин рат рим слав"),
 }
 SURNAME = {
-    "latin": ("Al Bar Cor Dal Fen Gar Hol Kel Lan Mor Nor Pel Ros Sal Tor Wes", "berg den er field land ley man mond ner sen son ton well wick wood worth"),
-    "cyrillic": ("Бел Вол Гор Дан Зим Кор Лав Мор Нов Пет Род Сав Тих Уш Фед Чер", "аев еев енков иков инов исов олов онов"),
+    "latin": ("Al Bar Cor Dal Fen Gar Hol Kel Lan Mor Nor Pel Ros Sal Tor Wes", "berg den der field land ley man mond ner sen son ton well wick wood worth"),
+    "cyrillic": ("Бел Вол Гор Дан Зим Кор Лав Мор Нов Пет Род Сав Тих Уш Фед Чер", "ваев венков виков винов висов волов ронов вцев"),
 }
+#: Attempts after which numbers and addresses, whose forms can run out, get a digest. Names never run out.
 ROUNDS = 4
 
 
@@ -91,6 +96,12 @@ def _pick(words: str, digest: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), (F.conv(F.substring(digest, at, 2), 16, 10).cast("int") % len(options) + 1).cast("int"))
 
 
+def _built_name(start: str, end: str, script: str, digest: Column, attempt: int) -> Column:
+    """A name with a syllable more at each attempt, so that there are always more names than parts to name."""
+    inner = [_pick(SYLLABLES[script], digest, 5 + 2 * i) for i in range(min(attempt + 1, 29))]
+    return F.concat(_pick(start, digest, 1), *inner, _pick(end, digest, 3))
+
+
 def _surrogate(part: Column, key: str, attempt: int) -> Column:
     """The keyed surrogate of a part; later attempts give others, from larger sets for names."""
     digest = F.sha2(F.concat(F.lit(f"{key}|{attempt}|"), part).cast("binary"), 256)
@@ -100,14 +111,14 @@ def _surrogate(part: Column, key: str, attempt: int) -> Column:
         c.rlike("[0-9]"), F.substring(digits, i % 64 + 1, F.lit(1))).when(
         c.rlike(r"\p{Lu}"), F.upper(F.substring(letters, i % 64 + 1, F.lit(1)))).otherwise(F.substring(letters, i % 64 + 1, F.lit(1)))), "")
     octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5)]
-    out = F.when(part.startswith("email:"), F.concat(
-        F.lower(_pick(GIVEN["f", "latin"] + " " + GIVEN["m", "latin"], digest, 1)), F.lit("."), F.substring(digits, 3, 9), F.lit("@example."), _pick("com net org", digest, 13)))
+    out = F.when(F.lit(attempt >= ROUNDS) & ~part.rlike("^(?:given|surname)[-:]"), digest)
+    out = out.when(part.startswith("email:"), F.concat(
+        F.lower(_built_name(*GIVEN["f", "latin"], "latin", digest, 0)), F.lit("."), F.substring(digits, 3, 9), F.lit("@example."), _pick("com net org", digest, 13)))
     out = out.when(part.startswith("ip:"), F.concat_ws(".", F.lit("10"), *octet))
-    for (gender, script), names in GIVEN.items():
-        double = F.concat(_pick(names, digest, 1), *([F.lit("-"), _pick(names, digest, 3)] if attempt else []))
-        out = out.when(part.startswith(f"given-{gender}:{script}:"), double)
-    for script, (starts, ends) in SURNAME.items():
-        name = F.concat(_pick(starts, digest, 1), _pick(ends, digest, 3), *([F.lit("-"), _pick(starts, digest, 5), _pick(ends, digest, 7)] if attempt else []))
+    for (gender, script), ends in GIVEN.items():
+        out = out.when(part.startswith(f"given-{gender}:{script}:"), _built_name(*ends, script, digest, attempt))
+    for script, ends in SURNAME.items():
+        name = _built_name(*ends, script, digest, attempt)
         if script == "cyrillic":
             name = F.concat(name, F.when(part.startswith("surname-f"), "а").otherwise(""))
         out = out.when(part.rlike(f"^surname(?:-.)?:{script}:"), name)
@@ -144,23 +155,18 @@ def _collisions(parts: DataFrame, key: str) -> DataFrame:
     # A value that occurs in the texts owns itself: the empty part sorts before all others.
     taken = parts.select(F.lit("").alias("part"), F.substring_index("part", ":", -1).alias("surrogate"))
     first = tried(parts, 0)
-    owners = first.unionByName(taken).groupBy(F.lower("surrogate").alias("surrogate")).agg(F.min("part").alias("owner"), F.count("*").alias("n"))
+    owners = first.unionByName(taken).groupBy(F.lower("surrogate").alias("surrogate")).agg(F.min("part").alias("owner"), F.count("*").alias("n")).checkpoint()
     crowded = owners.where("n > 1").select("surrogate", "owner")
     losers = first.select("part", F.lower("surrogate").alias("surrogate")).join(crowded, "surrogate").where("part != owner").select("part").checkpoint()
-    used, solved = owners.select("surrogate"), []
-    for attempt in range(1, ROUNDS):
-        if losers.isEmpty():
-            break
+    used, rest, attempt = owners.select("surrogate"), losers.limit(0).select("part", F.lit("").alias("surrogate")), 0
+    while not losers.isEmpty():
+        attempt += 1
         again = tried(losers, attempt).withColumn("low", F.lower("surrogate"))
         best = again.groupBy("low").agg(F.min("part").alias("part")).join(used, F.col("low") == used["surrogate"], "left_anti")
         won = again.join(best.select("part"), "part", "left_semi").select("part", "surrogate").checkpoint()
-        solved.append(won)
+        rest = rest.unionByName(won)
         used = used.unionByName(won.select(F.lower("surrogate").alias("surrogate")))
         losers = losers.join(won, "part", "left_anti").checkpoint()
-    # A kind whose surrogates run out: the digest itself, distinct though not of the same form.
-    rest = losers.select("part", F.sha2(F.concat(F.lit(key), "part").cast("binary"), 256).alias("surrogate"))
-    for won in solved:
-        rest = rest.unionByName(won)
     return rest
 
 
