@@ -8,6 +8,8 @@ gender and script of names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyframe.sources.publish import ensure_checkpoint_dir
@@ -18,7 +20,12 @@ MALE = "Mr|Herr|Señor|Sr|Monsieur|г-н|господин"
 SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+){{0,2}}"
+#: A word of a name, without the ending in "Keller's"; titles may follow each other and are none.
+WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
+NAME_WORD = rf" (?!(?:{FEMALE}|{MALE}|Dr|Prof)(?!\p{{L}})){WORD}"
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE}|Dr|Prof)\.?{NAME_WORD}(?:{NAME_WORD}){{0,2}}"
+#: Where a name may stand without its title.
+MENTION = rf"(?<![\p{{L}}\p{{N}}]){WORD}"
 IP = rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)"
 NUMBERS = (
     rf"(?<![\p{{L}}\p{{N}}]){SECRET}[\w+/.~-]{{6,}}",
@@ -125,8 +132,16 @@ def _surrogate(part: Column, key: str, attempt: int) -> Column:
     return out.otherwise(shaped)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, though lambdas in it need the value for each element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _rewritten(text: Column, key: str, special: Column) -> Column:
-    """The text with its entities replaced; ``special`` maps the parts whose first surrogate was taken."""
+    """The text with its entities replaced; ``special`` maps the parts whose first surrogate was taken.
+
+    The words of a name found after a title are replaced all over the text, as they are there.
+    """
 
     def one(part: Column) -> Column:
         return F.coalesce(F.element_at(special, part), _surrogate(part, key, 0))
@@ -141,9 +156,31 @@ def _rewritten(text: Column, key: str, special: Column) -> Column:
         return F.when(_is_name(entity), F.concat_ws(" ", F.substring_index(entity, " ", 1), F.transform(parts, one))).when(
             parts[0].startswith("value:"), F.concat(kept, shaped)).otherwise(value)
 
-    replaced = F.transform(_entities(text), replace)
-    pieces = F.zip_with(F.split(text, ENTITY, -1), replaced, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(MAYBE), F.array_join(pieces, "")).otherwise(text)
+    def people(entities: Column) -> Column:
+        """The words of all names, in lower case, and the surrogate of each."""
+        parts = F.array_distinct(F.flatten(F.transform(F.filter(entities, _is_name), _parts)))
+        return _once(parts, lambda parts: F.struct(
+            F.transform(parts, lambda part: F.substring_index(part, ":", -1)).alias("words"), F.transform(parts, one).alias("surrogates")))
+
+    def mentions(gap: Column, names: Column) -> Column:
+        """What stands between entities, with the names in it replaced, also as halves of a double name."""
+
+        def named(word: Column) -> Column:
+            return F.get(names["surrogates"], (F.array_position(names["words"], F.lower(word)) - 1).cast("int"))
+
+        def mention(word: Column) -> Column:
+            return F.coalesce(named(word), F.array_join(F.transform(F.split(word, "-"), lambda half: F.coalesce(named(half), half)), "-"))
+
+        words = F.transform(F.regexp_extract_all(gap, F.lit(MENTION), F.lit(0)), mention)
+        pieces = F.zip_with(F.split(gap, MENTION, -1), words, lambda between, word: F.concat(between, F.coalesce(word, F.lit(""))))
+        return F.when(F.size(names["words"]) > 0, F.array_join(pieces, "")).otherwise(gap)
+
+    def joined(entities: Column) -> Column:
+        return _once(people(entities), lambda names: F.array_join(F.zip_with(
+            F.split(text, ENTITY, -1), F.transform(entities, replace),
+            lambda gap, new: F.concat(mentions(gap, names), F.coalesce(new, F.lit("")))), ""))
+
+    return F.when(text.rlike(MAYBE), _once(_entities(text), joined)).otherwise(text)
 
 
 def _collisions(parts: DataFrame, key: str) -> DataFrame:
@@ -174,7 +211,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with personal data and secrets in ``text_col`` replaced; all rows and other columns stay as they are.
 
     Found are e-mail and IPv4 addresses, phone, card, account and social security numbers, access
-    keys, passwords and tokens after their label, and names after a title. Null and empty texts
+    keys, passwords and tokens after their label, and names after a title, with all other mentions of
+    such a name in the same text. Names that a text never gives a title are not found. Null and empty texts
     stay. Only texts that hold a value whose first surrogate was taken take part in a join; for the others
     the key alone decides. Keep ``key`` secret: who has it can test guesses.
     """
