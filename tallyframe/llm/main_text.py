@@ -24,8 +24,8 @@ _LABEL = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:\
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text, and class or id words that mark such elements.
-OUTSIDE = set("nav aside footer form button dialog menu head".split())
-OUTSIDE_ROLES = set("navigation banner contentinfo complementary dialog alert alertdialog search form menu menubar toolbar".split())
+OUTSIDE = set("nav aside footer button dialog menu head".split())
+OUTSIDE_ROLES = set("navigation banner contentinfo complementary dialog alert alertdialog search menu menubar toolbar".split())
 OUTSIDE_WORDS = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus "
     "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
@@ -38,12 +38,16 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Node:
-    """An element: its children are nodes and strings; ``chars`` and ``linked`` count text in it and in its links."""
+    """An element: its children are nodes and strings; ``chars`` and ``linked`` count text in it and in its links.
 
-    __slots__ = ("tag", "parent", "children", "outside", "score", "chars", "linked")
+    ``doubt`` tells what speaks against it: "label" for its class or id, "layout" for a form or a class that may
+    also belong to a frame around the main text.
+    """
+
+    __slots__ = ("tag", "parent", "children", "outside", "doubt", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: Node | None, outside: bool, doubt: str = ""):
+        self.tag, self.parent, self.outside, self.doubt = tag, parent, outside, doubt
         self.children: list[Node | str] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
 
@@ -59,13 +63,26 @@ def _is_outside(tag: str, attrs: str, parent: Node) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if name in ("class", "id"):
-            words = set(re.split(r"[^a-z]+", value))
-            if words & NEVER_INSIDE or words & OUTSIDE_WORDS and not words & INSIDE_WORDS:
-                return True
     return False
 
 
+def _doubt(tag: str, attrs: str) -> str:
+    """What speaks against an element unless it holds the main text; see ``Node``."""
+    labels = [" ".join(values).lower() for name, *values in _LABEL.findall(attrs) if name.lower() in ("class", "id")] if attrs else []
+    layout = any(_is_layout(label) for label in labels)
+    for label in labels:
+        words = set(re.split(r"[^a-z]+", label))
+        if words & NEVER_INSIDE or words & OUTSIDE_WORDS and not words & INSIDE_WORDS:
+            return "layout" if layout else "label"
+    return "layout" if tag == "form" else ""
+
+
+def _is_layout(label: str) -> bool:
+    """Whether a class tells of a frame with main text, as "content has-sidebar" does and "post-comments" does not."""
+    names = [re.split("[-_]+", name) for name in label.split()]
+    return any(x[0] in ("has", "with", "no") or x[-1] == "open" or x[0] in INSIDE_WORDS and x[-1] not in NEVER_INSIDE for x in names)
+
+
 def _within(node: Node | None, tag: str) -> bool:
     while node is not None and node.tag != tag:
         node = node.parent
@@ -104,14 +121,43 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if open_.tag in closed:
                 at = open_.parent
             open_ = open_.parent
-        at_new = Node(tag, at, at.outside or _is_outside(tag, token["attrs"], at))
+        outside = at.outside or _is_outside(tag, token["attrs"], at)
+        at_new = Node(tag, at, outside, "" if outside else _doubt(tag, token["attrs"]))
         at.children.append(at_new)
         nodes.append(at_new)
         at = at_new
+    _settle_doubts(nodes)
     return root, nodes
 
 
-def _score(nodes: list[Node]) -> None:
+def _settle_doubts(nodes: list[Node]) -> None:
+    """Put doubtful elements outside, but not those around the main text: their children are judged instead.
+
+    These hold a ``main`` element, an article or most of the text. Where the class leaves little doubt, the
+    article must have most of the page's text, or the element all of it.
+    """
+    if not any(x.doubt for x in nodes):
+        return
+    _count(nodes)
+    total, articles = nodes[0].chars - nodes[0].linked, {}
+    for node in reversed(nodes):
+        size = articles.get(node, 0)
+        if not node.outside and node.chars:
+            if node.tag == "main":
+                size = total + 1
+            elif node.tag == "article" and node.doubt != "label":
+                size = max(size, node.chars - node.linked)
+        if size and node.parent is not None:
+            articles[node.parent] = max(size, articles.get(node.parent, 0))
+    for node in nodes[1:]:
+        text, article = node.chars - node.linked, articles.get(node, 0)
+        framing = article or text > total / 2 if node.doubt == "layout" else article > total / 2 or text == total > 0
+        node.outside |= node.parent.outside or bool(node.doubt) and node.tag not in ("article", "main") and not framing
+    for node in nodes:
+        node.chars = node.linked = 0
+
+
+def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):  # children come after their parents
         if node.outside:
             continue
@@ -122,6 +168,10 @@ def _score(nodes: list[Node]) -> None:
         if node.parent is not None:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
+
+
+def _score(nodes: list[Node]) -> None:
+    _count(nodes)
     for node in nodes:
         if node.outside or node.tag in INLINE or node.parent is None or not node.chars:
             continue
