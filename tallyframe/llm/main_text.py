@@ -1,7 +1,7 @@
 """Main text of web pages, found by scoring the page's tree.
 
 Paragraphs pass points for their length and commas on to their ancestors; links take them away again. The
-best container is kept, with siblings that look like it.
+best container is kept, with the blocks of prose around it.
 """
 
 from __future__ import annotations
@@ -185,9 +185,9 @@ def _score(nodes: list[Node]) -> None:
                 up, share = up.parent, share / 2
 
 
-def _blocks(node: Node, out: list[list[str]]) -> None:
-    """Append the text below a node, block by block."""
-    stack: list[Node | str | None] = [node]
+def _blocks(item: Node | str, out: list[list[str]]) -> None:
+    """Append a string or the text below a node, block by block."""
+    stack: list[Node | str | None] = [item]
     while stack:
         item = stack.pop()
         if item is None:
@@ -199,11 +199,29 @@ def _blocks(node: Node, out: list[list[str]]) -> None:
             stack += [*edge, *reversed(item.children), *edge]
 
 
+def _prose(node: Node) -> list[Node | str]:
+    """The children with less than a quarter of their text in links; what stands between blocks is judged as one."""
+    flow = [x for x in node.children if isinstance(x, str) or x.tag in INLINE and not x.outside]
+    size = sum(len(x.strip()) if isinstance(x, str) else x.chars for x in flow)
+    keep_flow = sum(x.linked for x in flow if isinstance(x, Node)) <= size / 4
+    return [x for x in node.children if (keep_flow if isinstance(x, str) or x.tag in INLINE else x.linked <= x.chars / 4)]
+
+
+def _widened(node: Node) -> Node:
+    """The largest element around a container that holds no links besides but those in prose."""
+    while node.parent is not None:
+        prose = set(map(id, _prose(node.parent)))
+        if any(x is not node and id(x) not in prose and (isinstance(x, str) or not x.outside) for x in node.parent.children):
+            break
+        node = node.parent
+    return node
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page: white space in a block is one space, and so is the gap between blocks.
 
     Empty for a page that is null, empty or holds none. An ``article`` or ``main`` element around the
-    best container is taken whole.
+    best container is taken whole. Without one, all blocks beside the container are kept but those of links.
     """
     root, nodes = parse(page or "")
     _score(nodes)
@@ -212,15 +230,16 @@ def main_text(page: str | None) -> str:
     while up is not None:
         whole = up if up.tag == "article" or up.tag == "main" and whole is None else whole
         up = up.parent
-    kept = [whole or best]
-    if best.parent is not None:
+    chosen = whole or _widened(best)
+    kept: list[Node | str] = [chosen]
+    if chosen.parent is not None:
         least = max(10.0, best.score / 5)
-        kept = [x for x in (whole or best).parent.children if x is (whole or best) or isinstance(x, Node) and not x.outside and x.chars and (
-            x.score * (1 - x.linked / x.chars) >= least or x.tag == (whole or best).tag == "article"
-            or whole is None and x.linked < x.chars / 4 and x.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table"))]
+        prose = set() if whole else set(map(id, _prose(chosen.parent)))
+        kept = [x for x in chosen.parent.children if x is chosen or id(x) in prose or isinstance(x, Node) and not x.outside and x.chars and (
+            x.score * (1 - x.linked / x.chars) >= least or x.tag == chosen.tag == "article")]
     blocks: list[list[str]] = [[]]
-    for node in kept:
-        _blocks(node, blocks)
+    for item in kept:
+        _blocks(item, blocks)
     return " ".join(x for x in (" ".join("".join(block).split()) for block in blocks) if x)
 
 
