@@ -1,6 +1,6 @@
 """Finding licences in texts by their sentences, with SQL expressions only.
 
-Each sentence is normalised and looked up among known licence sentences. A licence is found where the
+Texts are normalised and searched for known licence sentences, however their lines are wrapped. A licence is found where the
 identifiers of its rule follow each other. Rules are ordered: a longer or more exact one comes first, and
 sentences that it explains are not given to later ones.
 """
@@ -48,9 +48,10 @@ RULES = (
     ("MPL-2.0", "mpl-grant"), ("CC-BY-4.0", "cc-by"), ("CC-BY-SA-4.0", "cc-by-sa"), ("CC-BY-NC-4.0", "cc-by-nc"), ("CC-BY-ND-4.0", "cc-by-nd"),
     ("CC-BY-4.0", "cc-by-long"), ("CC-BY-SA-4.0", "cc-by-sa-long"),
 )
-#: Every known sentence holds one of these; texts and sentences without any are passed over.
+#: Every known sentence holds one of these; texts without any are passed over.
 MARK = r"(?i)(?<!\p{L})(?:licen[cs]e|permission|redistribut|software|warrant)"
-LIST_MARK = r"^[\s#*/;>-]*(?:\(?[0-9a-z][.)]\s+)?"
+#: Who is named in the last condition of BSD licences.
+HOLDER = r"(?<=neither the name of )(?:[a-z0-9]+ ){1,20}?(?=nor the names of its contributors)"
 
 
 def normal_form(sentence: str) -> str:
@@ -58,17 +59,21 @@ def normal_form(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+KNOWN = {normal_form(text): key for key, text in SENTENCES.items()}
+#: Any known sentence in normal form, the longest first.
+ANY = "(?<![a-z0-9])(?<!not )(?:" + "|".join(sorted(KNOWN, key=len, reverse=True)) + ")(?![a-z0-9])"
+
+
 def _identifiers(text: Column) -> Column:
-    """The identifier of each sentence of a text in order; ``?`` for others.
+    """The identifier of each known sentence of a text in order; ``?`` for what stands between, but for list marks.
 
-    A sentence may run over lines. It ends with its mark, at an empty line, and where a line starts a known notice.
+    Lines may be wrapped anywhere and start with comment marks.
     """
-    unwrapped = F.regexp_replace(text, r"(?<=[\p{L}\p{N},\"'])[ \t]*\r?\n[\s#*/;]*(?=[a-z\"(]|[A-Z]{2,})", " ")
-    sentences = F.split(unwrapped, r"\s*\n\s*|(?<=[.:;!?])\s+(?=[^a-z0-9\s])|(?<=[:;])\s+(?=[0-9*(])")
-    sentences = F.filter(sentences, lambda s: ~s.rlike(r"^\W*\w?\W*$"))  # list marks that stand alone
-    known = F.create_map(*(F.lit(x) for key, text in SENTENCES.items() for x in (normal_form(text), key)))
-    cleaned = lambda s: F.trim(F.regexp_replace(F.lower(F.regexp_replace(s, LIST_MARK, "")), "[^a-z0-9]+", " "))
-    return F.transform(sentences, lambda s: F.when(s.rlike(MARK), F.coalesce(F.element_at(known, cleaned(s)), F.lit("?"))).otherwise("?"))
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "), HOLDER, "the copyright holder ")
+    known = F.create_map(*(F.lit(x) for item in KNOWN.items() for x in item))
+    found = F.transform(F.regexp_extract_all(plain, F.lit(ANY), F.lit(0)), lambda s: F.element_at(known, s))
+    between = F.transform(F.split(plain, ANY, -1), lambda gap: F.when(F.length(F.trim(gap)) > 2, F.array(F.lit("?"))).otherwise(F.array().cast("array<string>")))
+    return F.flatten(F.zip_with(between, found, lambda gap, key: F.when(key.isNull(), gap).otherwise(F.array_append(gap, key))))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
