@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.llm import exact_search, neighbour_tree
+from tallyframe.llm import exact_search, neighbour_tree, vectors as blocks
 from tallyframe.llm.vectors import usable_vectors
 
 
@@ -22,7 +22,8 @@ def _by_query(found):
 
 
 def test_exact_search(vectors, monkeypatch):
-    monkeypatch.setattr(exact_search, "CANDIDATES", 700)
+    monkeypatch.setattr(blocks, "CANDIDATES", 700)
+    monkeypatch.setattr(blocks, "QUERIES", 9)
     known, df = vectors
     rows = usable_vectors(df, "vec_id", "embedding", zeros=True).select("id", exact_search.on_grid(F.col("vector")).alias("vector"))
     found = _by_query(exact_search.top_inner_products(rows, rows.where("id % 100 = 0"), 7))
