@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tallyframe.llm.vectors import by_blocks, matrix, usable_vectors
 from tallyframe.sources.publish import ensure_checkpoint_dir
-from tallyframe.sources.tables import table_path
 
 GRID = 256
 POSITIVES, NEGATIVES = 5, 3
@@ -146,12 +145,12 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, n_positives: int = POSITI
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
     """Three hard negatives for each of the five positives of every fiftieth embedding.
 
-    One label in seven is moved on by one, which stands for wrong labels.
+    ``embeddings`` has columns vec_id, label and embedding. Components are rounded down to multiples of 1/256;
+    rows without a label or with a null or non-finite component are left out.
     """
-    rows = usable_vectors(spark.read.parquet(table_path(root, "embeddings")), "vec_id", "embedding", True, "label")
-    label = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = rows.select("id", label.alias("label"), F.transform("vector", lambda x: F.floor(x * F.lit(float(GRID)))).alias("vector"))
-    return hard_negatives(rows, F.col("id") % 50 == 0)
+    rows = usable_vectors(embeddings, "vec_id", "embedding", True, "label")
+    on_grid = F.transform("vector", lambda x: F.floor(x * F.lit(float(GRID))))
+    return hard_negatives(rows.select("id", "label", on_grid.alias("vector")), F.col("id") % 50 == 0)
