@@ -69,6 +69,15 @@ def hub_weekly_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, HUB_WEEKLY)
 
 
+def hub_fact_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the weekly fact as it stood at each quarter's end; returns what each snapshot holds and changed.
+
+    ``sources.hub.fact_as_of`` reads a snapshot from the published history.
+    """
+    history = replace_table(H.fact_history(_raw(spark, root)), job_path(spark, source_tag(root), "hub_fact_history"))
+    return H.snapshot_changes(history)
+
+
 def hub_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate hub-week keys, weekly rows of hubs missing from the roster, and duplicate roster hubs,
     with row counts.
@@ -314,6 +323,26 @@ SELECT *, updated_at AS valid_from,
 FROM (SELECT DISTINCT * FROM hub_roster) r
 """
 
+HUB_FACT_SNAPSHOTS_SQL = """
+WITH loads AS (SELECT DISTINCT *, CAST(date_trunc('quarter', loaded_at) AS DATE) AS quarter FROM hub_weekly),
+quarters_seen AS (
+  SELECT quarter AS snapshot_quarter, lag(quarter) OVER (ORDER BY quarter) AS previous FROM (SELECT DISTINCT quarter FROM loads) t
+),
+snapshots AS (
+  SELECT snapshot_quarter, previous, l.* FROM quarters_seen JOIN loads l ON l.quarter <= snapshot_quarter
+  QUALIFY row_number() OVER (PARTITION BY snapshot_quarter, entity_id, week_num ORDER BY loaded_at DESC) = 1
+)
+SELECT s.snapshot_quarter, count(*) AS hub_weeks, count(*) FILTER (WHERE p.entity_id IS NULL) AS added,
+       count(*) FILTER (WHERE p.loaded_at < s.loaded_at) AS replaced,
+       CAST(sum(CAST(s.plan_cost AS DECIMAL(24,6))) AS DOUBLE) AS plan_cost,
+       CAST(coalesce(sum(CAST(s.actual_cost AS DECIMAL(24,6))), 0) AS DOUBLE) AS actual_cost,
+       CAST(coalesce(sum(CAST(coalesce(s.actual_cost, 0) AS DECIMAL(24,6)) - CAST(coalesce(p.actual_cost, 0) AS DECIMAL(24,6)))
+                     FILTER (WHERE p.loaded_at < s.loaded_at), 0) AS DOUBLE) AS restated_cost
+FROM snapshots s LEFT JOIN snapshots p
+  ON p.snapshot_quarter = s.previous AND p.entity_id = s.entity_id AND p.week_num = s.week_num
+GROUP BY 1
+"""
+
 HUB_WEEKLY_QUARANTINE_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM hub_weekly),
 checked AS (

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import exact
+from tallyframe.functions.numeric import EXACT, exact
 from tallyframe.functions.text import norm_lower
 from tallyframe.sources.latest import latest_per_key
 
@@ -83,6 +83,45 @@ def with_hub_region(per_hub: DataFrame, fact: DataFrame) -> DataFrame:
     return per_hub.join(hub_regions(fact), "entity_id", "left")
 
 
+def fact_history(raw: DataFrame) -> DataFrame:
+    """The weekly fact as it stood at the end of every calendar quarter in which rows were loaded.
+
+    Each hub-week has a row for each quarter whose loads changed it, valid from that quarter until before
+    ``to_quarter`` (null while it still stands), so a load is stored once however many quarters it lasts.
+    ``first`` marks a hub-week's first row. Quarters are those of the stored time, in any session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    loads = Window.partitionBy(*HUB_KEY).orderBy("loaded_at")
+    rows = raw.withColumn("from_quarter", F.trunc(day, "quarter"))
+    rows = rows.withColumn("to_quarter", F.lead("from_quarter").over(loads)).withColumn(
+        "first", F.col("from_quarter") == F.first("from_quarter").over(loads))
+    return rows.filter("to_quarter is null or to_quarter > from_quarter")
+
+
+def fact_as_of(history: DataFrame, quarter) -> DataFrame:
+    """One snapshot: the rows of ``fact_history`` that stood at the end of the quarter that begins on the given day."""
+    day = F.lit(quarter).cast("date")
+    stood = (F.col("from_quarter") <= day) & (F.col("to_quarter").isNull() | (F.col("to_quarter") > day))
+    return history.filter(stood).drop("from_quarter", "to_quarter", "first")
+
+
+def snapshot_changes(history: DataFrame) -> DataFrame:
+    """Size and cost of each quarter's snapshot and what it changed since the one before, in one pass over the history."""
+    plan, actual = (F.coalesce(exact(c), F.lit(0).cast(EXACT)) for c in ("plan_cost", "actual_cost"))
+    begins = F.struct(F.col("from_quarter").alias("snapshot_quarter"), F.col("first").alias("added"), F.lit(False).alias("gone"),
+                      plan.alias("plan"), actual.alias("actual"), F.when(~F.col("first"), actual).alias("restated"))
+    ends = F.struct(F.col("to_quarter").alias("snapshot_quarter"), F.lit(False).alias("added"), F.lit(True).alias("gone"),
+                    (-plan).alias("plan"), (-actual).alias("actual"), (-actual).alias("restated"))
+    changes = history.select(F.inline(F.array(begins, ends))).filter("snapshot_quarter is not null").groupBy("snapshot_quarter").agg(
+        F.count_if("added").alias("added"), F.count_if("gone").alias("replaced"),
+        *(F.sum(c).alias(c) for c in ("plan", "actual", "restated")))
+    so_far = Window.orderBy("snapshot_quarter")  # a row for each quarter
+    return changes.select(
+        "snapshot_quarter", F.sum("added").over(so_far).alias("hub_weeks"), "added", "replaced",
+        F.sum("plan").over(so_far).cast("double").alias("plan_cost"), F.sum("actual").over(so_far).cast("double").alias("actual_cost"),
+        F.coalesce(F.col("restated").cast("double"), F.lit(0.0)).alias("restated_cost"))
+
+
 def quarantine_rules(raw: DataFrame, roster: DataFrame) -> DataFrame:
     """Every validation rule each distinct raw weekly row breaks, one row per row and rule.
 

@@ -7,9 +7,9 @@ micro-batch is merged into the clean weekly fact by ``foreachBatch``:
 2. only the week partitions the batch touches are read back from the fact;
 3. batch and stored rows are merged, keeping the greatest ``loaded_at`` per hub-week,
    so a late-arriving older load never replaces a newer stored one;
-4. the merged rows are staged in full beside the stream's progress, then replace exactly those
-   week partitions. A batch that is repeated after a stop in mid-replacement takes the staged
-   rows again, so no stored week is lost.
+4. the merged rows are written once, as new files of exactly those weeks, and the table then
+   switches to them in one step. Readers never see a week missing, and a batch that is
+   repeated after a stop finds the stored weeks as they were.
 
 The merge is commutative and idempotent, so replaying a batch after a failure, feeding
 loads in any order or split into any batches, all end in the same table. Progress (which
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
 from tallyframe.sources.latest import latest_per_key
-from tallyframe.sources.publish import try_read
+from tallyframe.sources.publish import read_published, replace_partitions
 from tallyframe.sources.schemas import HUB_WEEKLY
 
 FACT_COLUMNS = [f.name for f in HUB_WEEKLY.fields]
@@ -42,46 +42,25 @@ def read_loads(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(folder)
 
 
-def _replace_weeks(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_num")
-        .parquet(path)
-    )
-
-
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The upserted fact; empty (with its schema) until a load with rows has arrived."""
-    stored = try_read(spark, path, HUB_WEEKLY)
-    if stored is None:
-        return spark.createDataFrame([], HUB_WEEKLY)
-    return stored.select(*FACT_COLUMNS)
+    stored = read_published(spark, path)
+    return spark.createDataFrame([], HUB_WEEKLY) if stored is None else stored.select(*FACT_COLUMNS)
 
 
-def merge_loads(batch: DataFrame, batch_id: int, fact_path: str, staging: str) -> list[int]:
+def merge_loads(batch: DataFrame, fact_path: str) -> list[int]:
     """Merge one batch of loads into the clean weekly fact at ``fact_path``; returns the touched weeks.
 
-    ``staging`` holds the merged rows of the last batch and, once they are complete, its number.
-
     The touched weeks are a small bounded list (weeks of the calendar); they select the
     partitions to read back and to replace.
     """
     spark = batch.sparkSession
     weeks = sorted(r[0] for r in batch.select("week_num").distinct().collect())
-    rows = H.clean_weekly(batch)
-    if not weeks:
-        return []
-    done = try_read(spark, f"{staging}/batch", "batch_id long")
-    if done is None or done.filter(F.col("batch_id") == batch_id).isEmpty():
-        stored = try_read(spark, fact_path, HUB_WEEKLY)
-        if stored is not None:
-            rows = stored.filter(F.col("week_num").isin(weeks)).select(*FACT_COLUMNS).unionByName(rows)
-        latest_per_key(rows, H.HUB_KEY, [F.col("loaded_at").desc()]).write.mode("overwrite").parquet(f"{staging}/rows")
-        spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(f"{staging}/batch")
-    merged = spark.read.schema(HUB_WEEKLY).parquet(f"{staging}/rows")
-    # A week's rows go to one task or a few, so that it writes few files for each.
-    _replace_weeks(merged.hint("rebalance", "week_num"), fact_path)
+    if weeks:
+        stored = read_fact(spark, fact_path).filter(F.col("week_num").isin(weeks))
+        merged = latest_per_key(stored.unionByName(H.clean_weekly(batch)), H.HUB_KEY, [F.col("loaded_at").desc()])
+        # A week's rows go to one task or a few, so that it writes few files for each.
+        replace_partitions(merged.hint("rebalance", "week_num"), fact_path, "week_num")
     return weeks
 
 
@@ -95,14 +74,14 @@ def refresh_bridge(spark: SparkSession, fact_path: str, bridge_path: str, weeks:
     fact = H.reported(read_fact(spark, fact_path).filter(F.col("week_num").isin(weeks)))
     fresh = V.variance_bridge(fact).select(*BRIDGE_COLUMNS)
     touched = spark.createDataFrame([(w,) for w in weeks], "week_num int")
-    _replace_weeks(touched.join(fresh, "week_num", "left").coalesce(1), bridge_path)
+    replace_partitions(touched.join(fresh, "week_num", "left").coalesce(1), bridge_path, "week_num")
 
 
 def run_upsert(loads: DataFrame, fact_path: str, progress_path: str, bridge_path: str | None = None) -> None:
     """Drain all available loads into the fact (and the bridge, when given), then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        weeks = merge_loads(batch, batch_id, fact_path, f"{progress_path}/staged")
+        weeks = merge_loads(batch, fact_path)
         if bridge_path is not None:
             refresh_bridge(batch.sparkSession, fact_path, bridge_path, weeks)
 
@@ -123,7 +102,7 @@ BRIDGE_SCHEMA = T.StructType(
 
 def read_bridge(spark: SparkSession, path: str) -> DataFrame:
     """The weekly bridge kept by the stream; empty (with its schema) before any reported load."""
-    stored = try_read(spark, path, BRIDGE_SCHEMA)
+    stored = read_published(spark, path)
     if stored is None:
         return spark.createDataFrame([], BRIDGE_SCHEMA)
     return stored.filter("week_start is not null").select(*BRIDGE_COLUMNS).orderBy("week_num")

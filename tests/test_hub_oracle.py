@@ -6,6 +6,8 @@ import pytest
 from frames import assert_same_rows
 
 from tallyframe.plans import hub as P
+from tallyframe.sources.hub import fact_as_of
+from tallyframe.sources.publish import read_published
 
 CASES = [
     ("hub_weekly_ingest", P.HUB_WEEKLY_INGEST_SQL),
@@ -35,6 +37,7 @@ CASES = [
     ("capacity_check", P.CAPACITY_CHECK_SQL),
     ("regional_worst_variance_hubs", P.REGIONAL_WORST_VARIANCE_HUBS_SQL),
     ("plan_accuracy", P.PLAN_ACCURACY_SQL),
+    ("hub_fact_snapshots", P.HUB_FACT_SNAPSHOTS_SQL),
 ]
 
 
@@ -77,3 +80,16 @@ def test_review_summary_flags(spark, sample):
             b.total_variance < 0 and row.dominant_effect == "volume" and b.volume_effect < 0
         )
         assert f"Week {row.week_num}" in row.summary
+
+
+def test_snapshots_can_be_read_by_quarter(spark, sample):
+    folder, con = sample
+    sizes = {r.snapshot_quarter: r.hub_weeks for r in P.hub_fact_snapshots(spark, folder).collect()}
+    history = read_published(spark, P.job_path(spark, P.source_tag(folder), "hub_fact_history"))
+    quarter = sorted(sizes)[len(sizes) // 2]
+    snapshot = fact_as_of(history, quarter)
+    assert snapshot.count() == sizes[quarter]
+    expected = con.execute(f"""
+        SELECT DISTINCT * FROM hub_weekly WHERE date_trunc('quarter', loaded_at) <= DATE '{quarter}'
+        QUALIFY rank() OVER (PARTITION BY entity_id, week_num ORDER BY loaded_at DESC) = 1""").df()
+    assert_same_rows(snapshot.toPandas(), expected)

@@ -6,6 +6,7 @@ import pytest
 from frames import assert_same_rows
 
 from tallyframe.plans import reviews as P
+from tallyframe.sources.publish import read_published
 
 CASES = [
     ("plan_accuracy_by_region", P.PLAN_ACCURACY_BY_REGION_SQL),
@@ -34,7 +35,7 @@ def test_regional_review_matches_sql(spark, sample):
 def test_open_books_match_the_close(spark, sample):
     folder, _ = sample
     close = P.month_end_close(spark, folder).toPandas()
-    books = spark.read.parquet(P.job_path(spark, P.source_tag(folder), "month_end", "open_books")).toPandas()
+    books = read_published(spark, P.job_path(spark, P.source_tag(folder), "month_end", "open_books")).toPandas()
     for issue in ("missing", "untranslated"):
         counts = books[books["issue"] == issue].groupby("month").size()
         assert {m: n for m, n in zip(close["month"], close[issue]) if n} == counts.to_dict()

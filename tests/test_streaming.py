@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from frames import assert_same_rows
 
 from samples import data_dir, duck_for
@@ -74,7 +75,8 @@ def test_older_load_arriving_later_never_wins(spark):
     assert [(r["actual_cost"], r["region"]) for r in rows] == [(22.0, "north")]
 
 
-def test_folder_tables_are_streamed_and_a_repeated_batch_restores_lost_weeks(spark):
+def test_folder_tables_are_streamed_and_a_stopped_batch_leaves_the_weeks(spark, monkeypatch):
+    from tallyframe.sources import hub as H, publish
     from tallyframe.streaming import hub_stream as ST
 
     folder, out = tempfile.mkdtemp(prefix="hub-loads-"), tempfile.mkdtemp(prefix="hub-fact-")
@@ -83,14 +85,19 @@ def test_folder_tables_are_streamed_and_a_repeated_batch_restores_lost_weeks(spa
     whole = P.hub_weekly_stream_upsert(spark, folder)
     assert whole.count() == table.select("entity_id", "week_num").distinct().count()
 
-    paths = f"{out}/fact", f"{out}/staged"
+    path = f"{out}/fact"
     first, second = table.filter("week_num % 2 = 0"), table.filter("week_num < 5")
-    ST.merge_loads(first, 0, *paths)
-    ST.merge_loads(second, 1, *paths)
-    expected = sorted(map(str, ST.read_fact(spark, paths[0]).collect()))
-    # A stop after old partitions went and before new ones came: an empty folder stands for them.
-    spark.createDataFrame([], table.schema).write.mode("overwrite").partitionBy("week_num").parquet(paths[0])
-    ST.read_fact(spark, paths[0])
-    ST.merge_loads(second, 1, *paths)
-    restored = set(map(str, ST.read_fact(spark, paths[0]).collect()))
-    assert {r for r in expected if any(f"week_num={w}," in r for w in range(5))} == restored
+    ST.merge_loads(first, path)
+    before = sorted(map(str, ST.read_fact(spark, path).collect()))
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(publish, "_switch", stopped)
+    with pytest.raises(InterruptedError):
+        ST.merge_loads(second, path)
+    monkeypatch.undo()
+    assert sorted(map(str, ST.read_fact(spark, path).collect())) == before
+    ST.merge_loads(second, path)
+    expected = H.clean_weekly(table.filter("week_num % 2 = 0 or week_num < 5")).select(*ST.FACT_COLUMNS)
+    assert sorted(map(str, ST.read_fact(spark, path).collect())) == sorted(map(str, expected.collect()))
