@@ -8,10 +8,9 @@ same pass.
 
 Dated flows of existing investments arrive as rows, and one investment may hold a very
 large share of them, so those are never collected per investment. Their NPV is a plain
-grouped sum; their IRR is found by grid refinement where each pass evaluates the NPV at
-a grid of rates as a grouped sum (partial aggregation shrinks a hot investment before
-the shuffle) and narrows every investment's bracket to the first sub-interval with a
-sign change.
+grouped sum; for their IRR, flows are kept as arrays of bounded length, and each pass sums the
+arrays' values at a grid of rates and narrows every investment's bracket to the first
+sub-interval with a sign change.
 """
 
 from __future__ import annotations
@@ -232,13 +231,19 @@ def project_npv(projects: DataFrame) -> DataFrame:
     return projects.select("project_id", _project_npv_at()(F.col("discount_rate")).alias("npv"))
 
 
+def parallelism(df: DataFrame) -> int:
+    """Tasks for CPU-heavy work: the configured shuffle partitions, which follow the data's size, but at least one a core."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition rows over the cluster's cores before CPU-heavy per-row solving.
 
     Small tables arrive in one file and one task; an explicit repartition (which adaptive
     execution does not coalesce back) lets every core solve its share.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    return df.repartition(parallelism(df), key)
 
 
 def project_irr(projects: DataFrame) -> DataFrame:
@@ -409,98 +414,77 @@ def investment_npv(flows: DataFrame, rate: float = 0.085) -> DataFrame:
     )
 
 
-def net_flows(flows: DataFrame) -> DataFrame:
-    """Distinct non-null flows netted per (investment_id, t)."""
-    return (
-        clean_flows(flows)
-        .filter(F.col("amount").isNotNull())
-        .groupBy("investment_id", "t")
-        .agg(F.sum("amount").alias("amount"))
-    )
+#: Dates that one row of ``flow_pieces`` holds.
+PIECE_DATES = 1024
 
 
-def sign_changes(netted: DataFrame, chunks: int) -> DataFrame:
-    """Sign changes of each investment's time-ordered nonzero net flows, without one task per investment.
+def flow_pieces(netted: DataFrame, tasks: int) -> DataFrame:
+    """Net flows as arrays, sorted by time: (investment_id, piece, flows), at most ``PIECE_DATES`` in a row.
 
-    Flows are range-partitioned on (investment_id, t) into ``chunks`` contiguous pieces, so
-    a hot investment spans several pieces. Changes are counted inside each piece, then
-    between consecutive pieces from their first and last signs.
+    Rows are range-partitioned, so pieces follow each other in time and a long schedule spans several tasks.
     """
-    nonzero = netted.filter(F.col("amount") != 0).select("investment_id", "t", F.signum("amount").alias("s"))
-    ranged = nonzero.repartitionByRange(chunks, "investment_id", "t").withColumn("_chunk", F.spark_partition_id())
-    inner = Window.partitionBy("investment_id", "_chunk").orderBy("t")
-    flagged = ranged.withColumn("_flip", F.coalesce(F.lag("s").over(inner) != F.col("s"), F.lit(False)))
-    pieces = flagged.groupBy("investment_id", "_chunk").agg(
-        F.count_if("_flip").alias("_inner"), F.min_by("s", "t").alias("_first"), F.max_by("s", "t").alias("_last")
-    )
-    across = Window.partitionBy("investment_id").orderBy("_chunk")
-    pieces = pieces.withColumn("_edge", F.coalesce(F.lag("_last").over(across) != F.col("_first"), F.lit(False)))
-    return pieces.groupBy("investment_id").agg(
-        (F.sum("_inner") + F.count_if("_edge")).cast("int").alias("sign_changes")
-    )
+    ranged = netted.repartitionByRange(tasks, "investment_id", "t").sortWithinPartitions("investment_id", "t")
+    piece = F.floor(F.monotonically_increasing_id() / F.lit(PIECE_DATES))
+    pieces = ranged.withColumn("piece", piece).groupBy("investment_id", "piece")
+    return pieces.agg(F.sort_array(F.collect_list(F.struct("t", "amount"))).alias("flows"))
 
 
-def _npv_at(rate: Column) -> Column:
-    """A flow's share of the NPV; below a rate of zero seen from the last date, which keeps the sign and can't overflow."""
-    years = F.when(rate < 0, F.col("_horizon") - F.col("t")).otherwise(-F.col("t"))
-    return F.col("amount") * F.pow(F.lit(1.0) + rate, years)
+def sign_changes(pieces: DataFrame) -> DataFrame:
+    """Sign changes of each investment's nonzero net flows: those inside its pieces and those between them."""
+    signs = F.filter(F.transform("flows", lambda x: F.signum(x["amount"])), lambda s: s != 0)
+    ends = pieces.select("investment_id", "piece", signs.alias("s")).filter(F.size("s") > 0)
+    inner = F.size(F.filter(F.zip_with(F.slice("s", 2, PIECE_DATES), "s", lambda now, before: now != before), lambda flip: flip))
+    across = Window.partitionBy("investment_id").orderBy("piece")
+    edge = F.lag(F.element_at("s", -1)).over(across) != F.col("s")[0]
+    return ends.withColumn("_edge", F.coalesce(edge, F.lit(False)).cast("int")).groupBy("investment_id").agg(
+        F.sum(inner + F.col("_edge")).cast("int").alias("sign_changes"))
 
 
-def irr_by_grid(netted: DataFrame, points: int = 32, passes: int = 6, low: float = IRR_LOW,
-                high: float = IRR_HIGH) -> DataFrame:
-    """IRR per investment by grid refinement over grouped NPV sums; null without a bracket.
+def irr_by_grid(pieces: DataFrame, points: int = 64, passes: int = 4, low: float = IRR_LOW, high: float = IRR_HIGH) -> DataFrame:
+    """IRR per investment by grid refinement; null without a bracket.
 
-    Each pass evaluates NPV at ``points + 1`` evenly spaced rates of every investment's
-    bracket (one grouped sum per rate) and keeps the first sub-interval whose ends differ
-    in sign. Six passes of 32 narrow [−0.99, 10] to about 1e-8.
+    Each pass values every piece inside its row at ``points + 1`` rates of the investment's bracket, sums the pieces'
+    values and keeps the first cell whose ends differ in sign. Four passes of 64 narrow [−0.99, 10] to
+    about 1e-6, where the curve is straight enough to interpolate the root.
     """
-    horizon = netted.groupBy("investment_id").agg(F.max("t").alias("_horizon"))
-    netted = netted.join(horizon, "investment_id")
-    ends = netted.groupBy("investment_id").agg(
-        F.sum(_npv_at(F.lit(low))).alias("_flo"), F.sum(_npv_at(F.lit(high))).alias("_fhi")
-    )
-    bracket = ends.filter(F.signum("_flo") * F.signum("_fhi") <= 0).select(
-        "investment_id", F.lit(low).alias("lo"), F.lit(high).alias("hi")
-    )
+    cells = F.sequence(F.lit(0), F.lit(points))
+    bracket = pieces.groupBy("investment_id").agg(F.max(F.element_at("flows", -1)["t"]).alias("horizon")).select(
+        "investment_id", "horizon", F.lit(low).alias("lo"), F.lit((high - low) / points).alias("width"))
     for _ in range(passes):
-        rates = [F.col("lo") + (F.col("hi") - F.col("lo")) * (k / points) for k in range(points + 1)]
-        curve = netted.join(bracket, "investment_id").groupBy("investment_id", "lo", "hi").agg(
-            F.array(*(F.sum(_npv_at(rate)) for rate in rates)).alias("c")
-        )
-        # The first grid cell [k, k + 1] whose ends differ in sign (or that starts on a root).
-        cells = F.filter(
-            F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda k: (F.element_at("c", k + 1) == 0)
-            | (F.signum(F.element_at("c", k + 1)) * F.signum(F.element_at("c", k + 2)) < 0),
-        )
-        k0 = F.element_at(cells, 1)
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(points))
-        on_root = F.element_at("c", k0 + 1) == 0
-        new_lo = F.col("lo") + width * k0
-        bracket = curve.select(
-            "investment_id",
-            F.coalesce(new_lo, F.col("lo")).alias("lo"),
-            F.coalesce(F.when(on_root, new_lo).otherwise(new_lo + width), F.col("hi")).alias("hi"),
-        )
-    return bracket.select("investment_id", ((F.col("lo") + F.col("hi")) / 2.0).alias("irr"))
-
-
-def investment_irr(flows: DataFrame, chunks: int = 8) -> DataFrame:
+        def value(cell: Column) -> Column:
+            rate = F.col("lo") + F.col("width") * cell
+            # Below a rate of zero seen from the last date, which keeps the sign and can't overflow.
+            since = F.when(rate < 0, F.col("horizon")).otherwise(F.lit(0.0))
+            return F.aggregate("flows", F.lit(0.0), lambda sum_, x: sum_ + x["amount"] * F.pow(F.lit(1.0) + rate, since - x["t"]))
+
+        curve = pieces.join(bracket, "investment_id").select("investment_id", "horizon", "lo", "width", F.transform(cells, value).alias("c"))
+        curve = curve.groupBy("investment_id", "horizon", "lo", "width").agg(F.array(*(F.sum(F.col("c")[k]) for k in range(points + 1))).alias("c"))
+        curve = curve.filter(F.signum(F.col("c")[0]) * F.signum(F.col("c")[points]) <= 0)
+        first = F.array_position(F.zip_with(F.slice("c", 1, points), F.slice("c", 2, points), lambda x, y: F.signum(x) * F.signum(y) <= 0), True)
+        found = curve.withColumn("cell", first.cast("int") - 1)
+        bracket = found.select("investment_id", "horizon", (F.col("lo") + F.col("width") * F.col("cell")).alias("lo"),
+                               (F.col("width") / points).alias("width"))
+    ends = [F.element_at("c", F.col("cell") + i) for i in (1, 2)]
+    share = F.coalesce(safe_div(ends[0], ends[0] - ends[1]), F.lit(0.0))
+    return found.select("investment_id", (F.col("lo") + F.col("width") * (F.col("cell") + share)).alias("irr"))
+
+
+def investment_irr(flows: DataFrame) -> DataFrame:
     """IRR of every investment, with its sign changes and a flag for possibly several roots.
 
-    One method serves schedules of any length, and none is gathered in one place: sign changes
-    come from range-partitioned pieces, the IRR from grid refinement over grouped NPV sums.
+    One method serves schedules of any length, and none is gathered in one place: flows are kept as arrays of bounded
+    length, each valued inside its row.
     """
     ensure_checkpoint_dir(flows.sparkSession)
-    netted = net_flows(flows).checkpoint()
-    ids = clean_flows(flows).select("investment_id").distinct()
-    solved = sign_changes(netted, chunks).join(irr_by_grid(netted), "investment_id", "left")
-
-    out = ids.join(solved, "investment_id", "left")
+    tasks = parallelism(flows)
+    netted = clean_flows(flows).groupBy("investment_id", "t").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+    pieces = flow_pieces(netted, tasks).repartition(tasks, "investment_id", "piece").checkpoint()
+    ids = pieces.select("investment_id").distinct()
+    out = ids.join(sign_changes(pieces), "investment_id", "left").join(irr_by_grid(pieces), "investment_id", "left")
     n = F.coalesce(F.col("sign_changes"), F.lit(0))
     return out.select(
         "investment_id",
-        n.cast("int").alias("sign_changes"),
+        n.alias("sign_changes"),
         F.when(n > 0, F.col("irr")).alias("irr"),
         (n > 1).alias("multiple_roots_possible"),
     )

@@ -105,8 +105,7 @@ def investment_npv(spark: SparkSession, root: str) -> DataFrame:
 
 def investment_irr(spark: SparkSession, root: str) -> DataFrame:
     """IRR of every existing investment, with sign changes and a flag for possibly several roots."""
-    chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return I.investment_irr(_flows(spark, root), chunks)
+    return I.investment_irr(_flows(spark, root))
 
 
 # ---- the same results in SQL, for tests ---------------------------------------------

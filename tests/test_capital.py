@@ -102,12 +102,15 @@ def test_investment_irr_matches_root_finder(spark, sample):
                 or min(abs(row["irr"] - r) for r in roots) < 1e-7, inv
 
 
-def test_sign_changes_span_range_chunks(spark):
-    # One investment spread over many range pieces, with flips inside and across pieces.
+def test_sign_changes_span_pieces(spark, monkeypatch):
+    # One investment spread over many pieces, with flips inside and across pieces.
+    monkeypatch.setattr(I, "PIECE_DATES", 7)
     amounts = [(-1.0) ** (i // 3) * (i + 1) for i in range(200)]
     rows = [(1, float(i), a, "fee") for i, a in enumerate(amounts)] + [(2, 0.0, -5.0, "capex"), (2, 1.0, 7.0, "sale")]
     df = spark.createDataFrame(rows, "investment_id bigint, t double, amount double, flow_type string")
-    out = {r["investment_id"]: r["sign_changes"] for r in I.sign_changes(I.net_flows(df), 16).collect()}
+    pieces = I.flow_pieces(df, 5)
+    assert pieces.count() > 25
+    out = {r["investment_id"]: r["sign_changes"] for r in I.sign_changes(pieces).collect()}
     signs = np.sign(amounts)
     assert out[1] == int(np.sum(signs[1:] != signs[:-1]))
     assert out[2] == 1
@@ -166,7 +169,8 @@ def test_worked_project_figures(spark):
     assert math.isclose(ret[1]["irr"], irr[1]["irr"])
 
 
-def test_schedules_of_any_length_have_one_irr(spark):
+def test_schedules_of_any_length_have_one_irr(spark, monkeypatch):
+    monkeypatch.setattr(I, "PIECE_DATES", 64)
     flows = [(n, float(t), -100.0 if t == 0 else 20.0, "income") for n in (10, 1000) for t in range(n)]
     found = I.investment_irr(spark.createDataFrame(flows, "investment_id int, t double, amount double, flow_type string"))
     for row in found.collect():
