@@ -414,50 +414,65 @@ def investment_npv(flows: DataFrame, rate: float = 0.085) -> DataFrame:
     )
 
 
-#: Dates that one row of ``flow_pieces`` holds.
+#: Dates that one row may hold as an array.
 PIECE_DATES = 1024
 
 
-def flow_pieces(netted: DataFrame, tasks: int) -> DataFrame:
-    """Net flows as arrays, sorted by time: (investment_id, piece, flows), at most ``PIECE_DATES`` in a row.
+def flow_pieces(netted: DataFrame) -> DataFrame:
+    """Net flows as arrays sorted by time: (investment_id, piece, flows), at most ``PIECE_DATES`` in a row.
 
     Rows are range-partitioned, so pieces follow each other in time and a long schedule spans several tasks.
     """
-    ranged = netted.repartitionByRange(tasks, "investment_id", "t").sortWithinPartitions("investment_id", "t")
+    ranged = netted.repartitionByRange(parallelism(netted), "investment_id", "t").sortWithinPartitions("investment_id", "t")
     piece = F.floor(F.monotonically_increasing_id() / F.lit(PIECE_DATES))
-    pieces = ranged.withColumn("piece", piece).groupBy("investment_id", "piece")
-    return pieces.agg(F.sort_array(F.collect_list(F.struct("t", "amount"))).alias("flows"))
+    return ranged.withColumn("piece", piece).groupBy("investment_id", "piece").agg(_schedule())
+
+
+def _schedule() -> Column:
+    return F.sort_array(F.collect_list(F.struct("t", "amount"))).alias("flows")
+
+
+def _signs() -> Column:
+    """Signs of a row's nonzero flows in order of time."""
+    return F.filter(F.transform("flows", lambda x: F.signum(x["amount"])), lambda s: s != 0)
+
+
+def _flips(signs: str) -> Column:
+    flips = F.zip_with(F.slice(signs, 2, PIECE_DATES), F.slice(signs, 1, F.greatest(F.size(signs) - 1, F.lit(0))), lambda now, before: now != before)
+    return F.size(F.filter(flips, lambda flip: flip))
+
+
+def _value(rate: Column, horizon: Column) -> Column:
+    """NPV of a row's flows; below a rate of zero seen from the last date, which keeps the sign and can't overflow."""
+
+    def seen_from(date: Column) -> Column:
+        return F.aggregate("flows", F.lit(0.0), lambda total, x: total + x["amount"] * F.pow(F.lit(1.0) + rate, date - x["t"]))
+
+    return F.when(rate < 0, seen_from(horizon)).otherwise(seen_from(F.lit(0.0)))
 
 
 def sign_changes(pieces: DataFrame) -> DataFrame:
     """Sign changes of each investment's nonzero net flows: those inside its pieces and those between them."""
-    signs = F.filter(F.transform("flows", lambda x: F.signum(x["amount"])), lambda s: s != 0)
-    ends = pieces.select("investment_id", "piece", signs.alias("s")).filter(F.size("s") > 0)
-    inner = F.size(F.filter(F.zip_with(F.slice("s", 2, PIECE_DATES), "s", lambda now, before: now != before), lambda flip: flip))
+    ends = pieces.select("investment_id", "piece", _signs().alias("s")).filter(F.size("s") > 0)
     across = Window.partitionBy("investment_id").orderBy("piece")
     edge = F.lag(F.element_at("s", -1)).over(across) != F.col("s")[0]
     return ends.withColumn("_edge", F.coalesce(edge, F.lit(False)).cast("int")).groupBy("investment_id").agg(
-        F.sum(inner + F.col("_edge")).cast("int").alias("sign_changes"))
+        F.sum(_flips("s") + F.col("_edge")).cast("int").alias("sign_changes"))
 
 
-def irr_by_grid(pieces: DataFrame, points: int = 64, passes: int = 4, low: float = IRR_LOW, high: float = IRR_HIGH) -> DataFrame:
-    """IRR per investment by grid refinement; null without a bracket.
+def irr_by_grid(pieces: DataFrame, points: int = 32, passes: int = 5, low: float = IRR_LOW, high: float = IRR_HIGH) -> DataFrame:
+    """IRR of schedules of several pieces by grid refinement; null without a bracket.
 
     Each pass values every piece inside its row at ``points + 1`` rates of the investment's bracket, sums the pieces'
-    values and keeps the first cell whose ends differ in sign. Four passes of 64 narrow [−0.99, 10] to
-    about 1e-6, where the curve is straight enough to interpolate the root.
+    values and keeps the first cell whose ends differ in sign. Five passes of 32 narrow [−0.99, 10] to
+    less than 1e-6, where the curve is straight enough to interpolate the root.
     """
     cells = F.sequence(F.lit(0), F.lit(points))
     bracket = pieces.groupBy("investment_id").agg(F.max(F.element_at("flows", -1)["t"]).alias("horizon")).select(
         "investment_id", "horizon", F.lit(low).alias("lo"), F.lit((high - low) / points).alias("width"))
     for _ in range(passes):
-        def value(cell: Column) -> Column:
-            rate = F.col("lo") + F.col("width") * cell
-            # Below a rate of zero seen from the last date, which keeps the sign and can't overflow.
-            since = F.when(rate < 0, F.col("horizon")).otherwise(F.lit(0.0))
-            return F.aggregate("flows", F.lit(0.0), lambda sum_, x: sum_ + x["amount"] * F.pow(F.lit(1.0) + rate, since - x["t"]))
-
-        curve = pieces.join(bracket, "investment_id").select("investment_id", "horizon", "lo", "width", F.transform(cells, value).alias("c"))
+        values = F.transform(cells, lambda cell: _value(F.col("lo") + F.col("width") * cell, F.col("horizon")))
+        curve = pieces.join(bracket, "investment_id").select("investment_id", "horizon", "lo", "width", values.alias("c"))
         curve = curve.groupBy("investment_id", "horizon", "lo", "width").agg(F.array(*(F.sum(F.col("c")[k]) for k in range(points + 1))).alias("c"))
         curve = curve.filter(F.signum(F.col("c")[0]) * F.signum(F.col("c")[points]) <= 0)
         first = F.array_position(F.zip_with(F.slice("c", 1, points), F.slice("c", 2, points), lambda x, y: F.signum(x) * F.signum(y) <= 0), True)
@@ -472,22 +487,25 @@ def irr_by_grid(pieces: DataFrame, points: int = 64, passes: int = 4, low: float
 def investment_irr(flows: DataFrame) -> DataFrame:
     """IRR of every investment, with its sign changes and a flag for possibly several roots.
 
-    One method serves schedules of any length, and none is gathered in one place: flows are kept as arrays of bounded
-    length, each valued inside its row.
+    Flows are kept as arrays of bounded length, each valued inside its row. A schedule that fits one is solved there; the
+    pieces of a longer one stay apart, and only their values are summed.
     """
     ensure_checkpoint_dir(flows.sparkSession)
-    tasks = parallelism(flows)
-    netted = clean_flows(flows).groupBy("investment_id", "t").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
-    pieces = flow_pieces(netted, tasks).repartition(tasks, "investment_id", "piece").checkpoint()
-    ids = pieces.select("investment_id").distinct()
-    out = ids.join(sign_changes(pieces), "investment_id", "left").join(irr_by_grid(pieces), "investment_id", "left")
-    n = F.coalesce(F.col("sign_changes"), F.lit(0))
-    return out.select(
-        "investment_id",
-        n.alias("sign_changes"),
-        F.when(n > 0, F.col("irr")).alias("irr"),
-        (n > 1).alias("multiple_roots_possible"),
-    )
+    netted = clean_flows(flows).groupBy("investment_id", "t").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")).checkpoint()
+    sizes = netted.groupBy("investment_id").count()
+    long = sizes.filter(F.col("count") > PIECE_DATES).select("investment_id").checkpoint()
+    several = not long.isEmpty()
+
+    short = netted.join(long, "investment_id", "left_anti") if several else netted
+    rows = spread(short.groupBy("investment_id").agg(_schedule()), "investment_id").withColumn("s", _signs())
+    solved = rows.select("investment_id", _flips("s").alias("sign_changes"),
+                         bisect(lambda rate: _value(rate, F.element_at("flows", -1)["t"])).alias("irr"))
+    if several:
+        pieces = flow_pieces(netted.join(long, "investment_id", "left_semi")).checkpoint()
+        pieced = long.join(sign_changes(pieces), "investment_id", "left").join(irr_by_grid(pieces), "investment_id", "left")
+        solved = solved.unionByName(pieced.fillna(0, ["sign_changes"]))
+    n = F.col("sign_changes")
+    return solved.select("investment_id", n, F.when(n > 0, F.col("irr")).alias("irr"), (n > 1).alias("multiple_roots_possible"))
 
 
 def covenant_headroom(projects: DataFrame, covenant: float = COVENANT_DSCR) -> DataFrame:

@@ -108,7 +108,7 @@ def test_sign_changes_span_pieces(spark, monkeypatch):
     amounts = [(-1.0) ** (i // 3) * (i + 1) for i in range(200)]
     rows = [(1, float(i), a, "fee") for i, a in enumerate(amounts)] + [(2, 0.0, -5.0, "capex"), (2, 1.0, 7.0, "sale")]
     df = spark.createDataFrame(rows, "investment_id bigint, t double, amount double, flow_type string")
-    pieces = I.flow_pieces(df, 5)
+    pieces = I.flow_pieces(df)
     assert pieces.count() > 25
     out = {r["investment_id"]: r["sign_changes"] for r in I.sign_changes(pieces).collect()}
     signs = np.sign(amounts)
