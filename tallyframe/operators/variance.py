@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import as_double, exact, exact_sum, money_pct, pct, round_half_up, safe_div
-from tallyframe.sources.hub import latest_region, with_hub_region
+from tallyframe.sources.hub import latest_region
+from tallyframe.sources.publish import ensure_checkpoint_dir
 
 WEEK = ("week_num", "week_start")
 
@@ -148,29 +149,46 @@ def bridge_waterfall(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def trailing(fact: DataFrame, weeks: int) -> DataFrame:
-    """Rows in the trailing ``weeks`` of the fact: week_num > (greatest week_num) − weeks.
+_SUM = "decimal(34,6)"
 
-    The cutoff is a scalar subquery, planned once and broadcast as a literal.
-    """
-    cutoff = fact.agg(F.max("week_num")).scalar()
-    return fact.filter(F.col("week_num") > cutoff - F.lit(weeks))
 
+def trailing_sums(fact: DataFrame, weeks: int) -> DataFrame:
+    """One row per hub that reported in the trailing ``weeks`` of the fact (week_num > greatest week_num − weeks).
 
-def worst_variance(fact: DataFrame, trailing_weeks: int = 4, k: int = 10) -> DataFrame:
-    """Top ``k`` hubs by signed cost overspend over the trailing weeks, ties by entity_id."""
-    window = trailing(fact, trailing_weeks)
-    per_hub = window.groupBy("entity_id").agg(
-        (exact_sum("actual_cost") - exact_sum("plan_cost")).alias("_cost_var"),
-        (exact_sum("actual_volume") - exact_sum("plan_volume")).alias("_vol_var"),
-        F.avg(exact("actual_rate") - exact("plan_rate")).alias("_rate_var"),
-    )
-    top = per_hub.orderBy(F.col("_cost_var").desc(), F.col("entity_id").asc()).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("_cost_var").desc(), F.col("entity_id").asc()))
+    Columns: region (see ``latest_region``), cost, volume and mean rate variance, and rate effect. The fact is read once: a
+    hub's row keeps its own last weeks, which include the network's, and is stored. The network's last week then
+    selects among them inside the row.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    week = F.struct(
+        "week_num",
+        (exact("actual_cost") - exact("plan_cost")).cast(_SUM).alias("cost"),
+        (exact("actual_volume") - exact("plan_volume")).cast(_SUM).alias("volume"),
+        (exact("actual_rate") - exact("plan_rate")).cast(_SUM).alias("rate"),
+        (_dr() * F.col("plan_volume")).alias("rate_effect"),
     )
-    return with_hub_region(ranked, fact).select(
-        F.col("rank").cast("int").alias("rank"),
+    hubs = fact.groupBy("entity_id").agg(latest_region(), F.max("week_num").alias("last"), F.collect_list(week).alias("weeks"))
+    hubs = hubs.withColumn("weeks", F.filter("weeks", lambda x: x["week_num"] > F.col("last") - weeks)).checkpoint()
+    network_last = hubs.agg(F.max("last")).first()[0] or 0
+    hubs = hubs.withColumn("weeks", F.filter("weeks", lambda x: x["week_num"] > network_last - weeks))
+
+    def total(name: str, kind: str) -> Column:
+        return F.aggregate("weeks", F.lit(0).cast(kind), lambda sum_, x: (sum_ + x[name]).cast(kind))
+
+    return hubs.filter(F.size("weeks") > 0).select(
+        "entity_id", "region", total("cost", _SUM).alias("_cost_var"), total("volume", _SUM).alias("_vol_var"),
+        (total("rate", _SUM) / F.size("weeks")).alias("_rate_var"), total("rate_effect", "double").alias("rate_effect"))
+
+
+def worst_variance(fact: DataFrame, trailing_weeks: int = 4, k: int = 10, hubs: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` hubs by signed cost overspend over the trailing weeks, ties by entity_id.
+
+    ``hubs`` are the fact's ``trailing_sums``, if they are at hand.
+    """
+    order = [F.col("_cost_var").desc(), F.col("entity_id").asc()]
+    top = (hubs or trailing_sums(fact, trailing_weeks)).orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "entity_id",
         "region",
         as_double("_cost_var").alias("cost_variance"),
@@ -179,23 +197,16 @@ def worst_variance(fact: DataFrame, trailing_weeks: int = 4, k: int = 10) -> Dat
     )
 
 
-def variance_concentration(fact: DataFrame, trailing_weeks: int = 4, k: int = 5) -> DataFrame:
-    """The ``k`` hubs carrying most of the unfavourable rate effect, with share and cumulative share."""
-    window = trailing(fact, trailing_weeks)
-    per_hub = window.groupBy("entity_id").agg(F.sum(_dr() * F.col("plan_volume")).alias("rate_effect"))
-    unfavourable = per_hub.filter(F.col("rate_effect") > 0)
+def variance_concentration(fact: DataFrame, trailing_weeks: int = 4, k: int = 5, hubs: DataFrame | None = None) -> DataFrame:
+    """The ``k`` hubs carrying most of the unfavourable rate effect, with share and cumulative share; ``hubs`` as above."""
+    unfavourable = (hubs or trailing_sums(fact, trailing_weeks)).filter(F.col("rate_effect") > 0)
     total = unfavourable.agg(F.sum("rate_effect")).scalar()
     order = [F.col("rate_effect").desc(), F.col("entity_id").asc()]
-    top = unfavourable.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
-    ranked = top.select(
-        "entity_id",
-        "rate_effect",
-        F.row_number().over(w).alias("rank"),
-        safe_div(F.col("rate_effect"), total).alias("share"),
-    ).withColumn("cumulative_share", F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return with_hub_region(ranked, fact).select(
-        F.col("rank").cast("int").alias("rank"), "entity_id", "region", "rate_effect", "share", "cumulative_share"
+    ranked = unfavourable.orderBy(*order).limit(k).withColumn("share", safe_div(F.col("rate_effect"), total))
+    return ranked.select(
+        F.row_number().over(w).cast("int").alias("rank"), "entity_id", "region", "rate_effect", "share",
+        F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_share"),
     )
 
 
@@ -352,13 +363,8 @@ def worst_variance_by_region(fact: DataFrame, trailing_weeks: int = 4, k: int =
     A per-region rank filtered to the top ``k`` is planned with a partial group limit
     before the shuffle, so a large region sends only its local leaders.
     """
-    window = trailing(fact, trailing_weeks)
-    per_hub = window.groupBy("entity_id").agg(
-        (exact_sum("actual_cost") - exact_sum("plan_cost")).alias("_cost_var"),
-        (exact_sum("actual_volume") - exact_sum("plan_volume")).alias("_vol_var"),
-    )
     w = Window.partitionBy("region").orderBy(F.col("_cost_var").desc(), F.col("entity_id").asc())
-    ranked = with_hub_region(per_hub, fact).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = trailing_sums(fact, trailing_weeks).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(
         "region",
         F.col("rank").cast("int").alias("rank"),

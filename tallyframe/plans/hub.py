@@ -203,8 +203,9 @@ def weekly_business_review(spark: SparkSession, root: str) -> DataFrame:
     fact = H.reported(clean)
     weekly = replace_table(V.weekly_review(fact), f"{out}/weekly_variance_bridge")
     replace_table(V.bridge_waterfall(fact), f"{out}/bridge_waterfall")
-    replace_table(V.worst_variance(fact), f"{out}/worst_variance_hubs")
-    replace_table(V.variance_concentration(fact), f"{out}/variance_concentration")
+    hubs = V.trailing_sums(fact, 4)
+    replace_table(V.worst_variance(fact, hubs=hubs), f"{out}/worst_variance_hubs")
+    replace_table(V.variance_concentration(fact, hubs=hubs), f"{out}/variance_concentration")
     bridge = weekly.select(
         "week_num",
         "week_start",

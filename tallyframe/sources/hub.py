@@ -73,16 +73,6 @@ def latest_region() -> Column:
     return F.max_by("region", F.when(F.col("region").isNotNull(), F.col("week_num"))).alias("region")
 
 
-def hub_regions(fact: DataFrame) -> DataFrame:
-    """Each hub with its ``latest_region``."""
-    return fact.filter(F.col("region").isNotNull()).groupBy("entity_id").agg(latest_region())
-
-
-def with_hub_region(per_hub: DataFrame, fact: DataFrame) -> DataFrame:
-    """Attach each hub's region; hubs that never name one get null."""
-    return per_hub.join(hub_regions(fact), "entity_id", "left")
-
-
 def fact_history(raw: DataFrame) -> DataFrame:
     """The weekly fact as it stood at the end of every calendar quarter in which rows were loaded.
 

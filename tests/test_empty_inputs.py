@@ -8,12 +8,12 @@ import tempfile
 
 import pytest
 
-from tallyframe.plans import capital, consolidation, growth, hub, scorecard
+from tallyframe.plans import capital, consolidation, growth, hub, reviews, scorecard
 from tallyframe.sources.schemas import SCHEMAS
 
 JOBS = {
     name: fn
-    for mod in (hub, scorecard, growth, consolidation, capital)
+    for mod in (hub, scorecard, growth, consolidation, capital, reviews)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and not name.startswith("_")
 }

@@ -7,11 +7,11 @@ import inspect
 import pytest
 
 from samples import data_dir
-from tallyframe.plans import capital, consolidation, growth, hub, scorecard
+from tallyframe.plans import capital, consolidation, growth, hub, reviews, scorecard
 
 JOBS = {
     name: fn
-    for mod in (hub, scorecard, growth, consolidation, capital)
+    for mod in (hub, scorecard, growth, consolidation, capital, reviews)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and not name.startswith("_")
 }
@@ -29,11 +29,19 @@ def test_plan_is_jvm_only_without_cross_joins(spark, name):
     assert not found, f"{name}: {found}"
 
 
+def weekly_scans(df) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation" in line and "week_num" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize("name", ["churn_impact", "plan_accuracy", "variance_alerts", "lifecycle_status"])
 def test_hub_views_read_the_weekly_fact_once(spark, name):
-    plan = getattr(hub, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    scans = [line for line in plan.splitlines() if "Relation" in line and "week_num" in line]
-    assert len(scans) == 1
+    assert weekly_scans(getattr(hub, name)(spark, data_dir("sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("name", ["worst_variance_hubs", "regional_worst_variance_hubs", "variance_concentration"])
+def test_trailing_views_use_the_stored_hub_sums(spark, name):
+    assert weekly_scans(getattr(hub, name)(spark, data_dir("sf0.001"))) == 0
 
 
 def test_scans_prune_columns_and_push_filters(spark):
