@@ -32,7 +32,36 @@ IRR_LOW, IRR_HIGH = -0.99, 10.0
 BISECTION_STEPS = 40
 
 
-def ramp_factor(year: Column, ramp: Sequence[float] = RAMP_FACTORS) -> Column:
+#: Shares of stabilised NOI in the first years, then 1: the same for all projects, or an array column.
+Ramp = Sequence[float] | Column
+
+
+def with_schedules(projects: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Give projects schedules of their own, as array columns ``ramp`` and ``curve``, which the operators then follow.
+
+    ``schedules`` has columns project_id, phase, step (from 1) and share. Phase ``lease_up`` holds the share of stabilised
+    NOI in each of the first years, ``build`` the weight of each construction month. Missing steps count as
+    1 and 0; projects without a phase keep the default.
+    """
+
+    def steps(phase: str, missing: float) -> Column:
+        mine = F.when(F.col("phase") == phase, F.struct("step", "share"))
+        by_step = F.map_from_entries(F.array_distinct(F.collect_list(mine)))
+        last = F.max(F.when(F.col("phase") == phase, F.col("step")))
+        return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda i: F.coalesce(F.try_element_at(by_step, i), F.lit(missing))))
+
+    arrays = schedules.groupBy("project_id").agg(steps("lease_up", 1.0).alias("ramp"), steps("build", 0.0).alias("curve"))
+    return projects.join(arrays, "project_id", "left")
+
+
+def ramp_of(projects: DataFrame) -> Ramp:
+    """The projects' own ramps where they have any, else the default."""
+    return F.coalesce("ramp", F.array(*map(F.lit, RAMP_FACTORS))) if "ramp" in projects.columns else RAMP_FACTORS
+
+
+def ramp_factor(year: Column, ramp: Ramp = RAMP_FACTORS) -> Column:
+    if isinstance(ramp, Column):
+        return F.coalesce(F.get(ramp, year.cast("int") - 1), F.lit(1.0))
     f = F.lit(1.0)
     for i, v in reversed(list(enumerate(ramp, start=1))):
         f = F.when(year == i, F.lit(v)).otherwise(f)
@@ -57,59 +86,58 @@ def project_sizing(projects: DataFrame) -> DataFrame:
 
 
 def capex_phasing(projects: DataFrame, months: int = BUILD_MONTHS) -> DataFrame:
-    """Monthly and cumulative construction draws along the fixed S-curve; the last month sums to capex."""
+    """Monthly and cumulative construction draws along each project's own curve, else the S-curve; the last month sums to capex."""
     weights = [min(m, months + 2 - m) for m in range(1, months + 1)]
-    total = float(sum(weights))
-    cumulative = [sum(weights[: i + 1]) for i in range(months)]
-    curve = F.array(
-        *[
-            F.struct(F.lit(m).alias("month"), F.lit(w / total).alias("w"), F.lit(c / total).alias("cw"))
-            for m, w, c in zip(range(1, months + 1), weights, cumulative)
-        ]
-    )
-    sized = project_sizing(projects).filter(F.col("capex").isNotNull())
-    return sized.select("project_id", "capex", F.explode(curve).alias("c")).select(
+    shares = F.array(*(
+        F.struct(F.lit(m).alias("month"), F.lit(w / sum(weights)).alias("share"), F.lit(sum(weights[:m]) / sum(weights)).alias("so_far"))
+        for m, w in enumerate(weights, 1)))
+    if "curve" in projects.columns:
+        def drawn(until: Column) -> Column:
+            return F.aggregate(F.slice("curve", 1, until), F.lit(0.0), lambda total, weight: total + weight)
+
+        total = drawn(F.size("curve"))
+        shares = F.coalesce(F.transform("curve", lambda weight, i: F.struct(
+            (i + 1).alias("month"), (weight / total).alias("share"), (drawn(i + 1) / total).alias("so_far"))), shares)
+    rows = projects.select("project_id", capex().alias("capex"), F.explode(shares).alias("c")).filter(F.col("capex").isNotNull())
+    return rows.select(
         "project_id",
         F.col("c.month").alias("month"),
-        (F.col("capex") * F.col("c.w")).alias("draw"),
-        (F.col("capex") * F.col("c.cw")).alias("cumulative_draw"),
+        (F.col("capex") * F.col("c.share")).alias("draw"),
+        (F.col("capex") * F.col("c.so_far")).alias("cumulative_draw"),
     )
 
 
 def noi_ramp(projects: DataFrame) -> DataFrame:
-    years = projects.select(
-        "project_id", stabilised_noi().alias("_noi"), F.explode(years_between(1, F.col("hold_years"))).alias("year")
-    )
-    return years.select("project_id", "year", ramp_factor(F.col("year")).alias("factor"),
-                        (F.col("_noi") * ramp_factor(F.col("year"))).alias("noi"))
+    year = F.explode(years_between(1, F.col("hold_years"))).alias("year")
+    years = projects.select("*", year).withColumn("factor", ramp_factor(F.col("year"), ramp_of(projects)))
+    return years.select("project_id", "year", "factor", (stabilised_noi() * F.col("factor")).alias("noi"))
 
 
-def _dscr_years(stab: Column, interest: Column, hold: Column, ramp: Sequence[float]) -> Column:
+def _dscr_years(stab: Column, interest: Column, hold: Column, ramp: Ramp) -> Column:
     """Coverage ratios for years 1 to hold − 1 (the exit year has none), null when interest is 0."""
     return F.transform(
         F.sequence(F.lit(1), hold - 1), lambda y: safe_div(stab * ramp_factor(y, ramp), interest)
     )
 
 
-def min_dscr(stab: Column, interest: Column, hold: Column, ramp: Sequence[float] = RAMP_FACTORS) -> Column:
+def min_dscr(stab: Column, interest: Column, hold: Column, ramp: Ramp = RAMP_FACTORS) -> Column:
     years = _dscr_years(stab, interest, hold, ramp)
     return F.when(hold >= 2, F.array_min(F.filter(years, lambda x: x.isNotNull())))
 
 
 def debt_coverage(projects: DataFrame, covenant: float = COVENANT_DSCR) -> DataFrame:
     """Interest-only debt, yearly DSCR, minimum DSCR against the covenant, and leverage measures."""
+    ramp = ramp_of(projects)
     base = projects.select(
-        "project_id",
-        "hold_years",
-        "target_leverage",
+        "*",
         stabilised_noi().alias("_stab"),
         (capex() * F.col("loan_to_cost")).alias("debt"),
         (capex() * F.col("loan_to_cost") * F.col("debt_rate")).alias("interest"),
     )
-    least = min_dscr(F.col("_stab"), F.col("interest"), F.col("hold_years"))
+    least = min_dscr(F.col("_stab"), F.col("interest"), F.col("hold_years"), ramp)
     base = base.withColumn("min_dscr", least)
     years = base.select("*", F.explode(years_between(1, F.col("hold_years"))).alias("year"))
-    noi = F.col("_stab") * ramp_factor(F.col("year"))
+    noi = F.col("_stab") * ramp_factor(F.col("year"), ramp)
     return years.select(
         "project_id",
         "year",
@@ -124,12 +152,12 @@ def debt_coverage(projects: DataFrame, covenant: float = COVENANT_DSCR) -> DataF
     )
 
 
-def unlevered_flows(capex_: Column, stab: Column, exit_cap: Column, hold: Column) -> Column:
+def unlevered_flows(capex_: Column, stab: Column, exit_cap: Column, hold: Column, ramp: Ramp = RAMP_FACTORS) -> Column:
     """In-row cash-flow array of struct(t, amount): −capex at 0, ramped NOI, the sale at exit."""
     sale = safe_div(stab, exit_cap)
 
     def amount(t: Column) -> Column:
-        noi = stab * ramp_factor(t)
+        noi = stab * ramp_factor(t, ramp)
         return F.when(t == 0, -capex_).when(t == hold, noi + sale).otherwise(noi)
 
     return F.transform(years_between(0, hold), lambda t: F.struct(t.alias("t"), amount(t).alias("amount")))
@@ -164,7 +192,7 @@ def annuity(rate: Column, years: Column) -> Column:
 
 def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, rate: Column,
                  debt: Column | None = None, interest: Column | None = None,
-                 ramp: Sequence[float] = RAMP_FACTORS) -> Column:
+                 ramp: Ramp = RAMP_FACTORS) -> Column:
     """NPV at ``rate`` of the project schedule in closed form, O(1) per rate.
 
     Unlevered: −capex + stabilised NOI × (annuity − ramp shortfall of the first years)
@@ -174,6 +202,9 @@ def schedule_npv(capex_: Column, stab: Column, exit_cap: Column, hold: Column, r
     """
     growth = F.lit(1.0) + rate
     shortfall = F.lit(0.0)
+    if isinstance(ramp, Column):
+        years = F.transform(F.slice(ramp, 1, F.greatest(hold, F.lit(0))), lambda factor, i: (1.0 - factor) * F.pow(growth, -(i + 1).cast("double")))
+        shortfall, ramp = F.aggregate(years, F.lit(0.0), lambda total, x: total + x), ()
     for year, factor in enumerate(ramp, start=1):
         shortfall = shortfall + F.when(hold >= year, F.lit(1.0 - factor) * F.pow(growth, F.lit(-float(year)))).otherwise(
             F.lit(0.0)
@@ -212,13 +243,13 @@ def bisect(npv_at: Callable[[Column], Column], low: float = IRR_LOW, high: float
 def _project_flows(projects: DataFrame, yield_col: Column | None = None, cap_col: Column | None = None) -> Column:
     stab = stabilised_noi(yield_col)
     return unlevered_flows(capex(), stab, F.col("exit_cap_rate") if cap_col is None else cap_col,
-                           F.col("hold_years"))
+                           F.col("hold_years"), ramp_of(projects))
 
 
-def _project_npv_at(yield_col: Column | None = None, cap_col: Column | None = None):
+def _project_npv_at(projects: DataFrame, yield_col: Column | None = None, cap_col: Column | None = None):
     stab = stabilised_noi(yield_col)
     cap = F.col("exit_cap_rate") if cap_col is None else cap_col
-    return lambda r: schedule_npv(capex(), stab, cap, F.col("hold_years"), r)
+    return lambda r: schedule_npv(capex(), stab, cap, F.col("hold_years"), r, ramp=ramp_of(projects))
 
 
 def project_cash_flows(projects: DataFrame) -> DataFrame:
@@ -228,7 +259,7 @@ def project_cash_flows(projects: DataFrame) -> DataFrame:
 
 
 def project_npv(projects: DataFrame) -> DataFrame:
-    return projects.select("project_id", _project_npv_at()(F.col("discount_rate")).alias("npv"))
+    return projects.select("project_id", _project_npv_at(projects)(F.col("discount_rate")).alias("npv"))
 
 
 def parallelism(df: DataFrame) -> int:
@@ -248,7 +279,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 def project_irr(projects: DataFrame) -> DataFrame:
     rows = spread(projects, "project_id")
-    return rows.select("project_id", bisect(_project_npv_at()).alias("irr"), "discount_rate").select(
+    return rows.select("project_id", bisect(_project_npv_at(projects)).alias("irr"), "discount_rate").select(
         "project_id",
         "irr",
         (F.col("irr") - F.col("discount_rate")).alias("spread"),
@@ -273,7 +304,7 @@ def return_sensitivity(projects: DataFrame, shocks: Sequence[tuple[str, float]]
     def moved(name: str) -> Column:
         return F.col(name) + F.when(F.col("s.driver") == name, F.col("s.delta")).otherwise(F.lit(0.0))
 
-    npv_at = _project_npv_at(moved("yield_on_cost"), moved("exit_cap_rate"))
+    npv_at = _project_npv_at(projects, moved("yield_on_cost"), moved("exit_cap_rate"))
     return fanned.select(
         "project_id",
         F.col("s.driver").alias("driver"),
@@ -288,7 +319,8 @@ def levered_returns(projects: DataFrame) -> DataFrame:
     interest = debt * F.col("debt_rate")
 
     def npv_at(r: Column) -> Column:
-        return schedule_npv(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r, debt, interest)
+        return schedule_npv(capex(), stabilised_noi(), F.col("exit_cap_rate"), F.col("hold_years"), r, debt, interest,
+                            ramp_of(projects))
 
     rows = spread(projects, "project_id")
     return rows.select("project_id", (capex() - debt).alias("equity"), bisect(npv_at).alias("levered_irr"))
@@ -348,6 +380,36 @@ def phased_build_returns(projects: DataFrame, curves: Mapping[str, Sequence[floa
     return solved.select("project_id", "c.curve", "c.npv", "c.irr")
 
 
+def monthly_funding(projects: DataFrame) -> DataFrame:
+    """Draws, income and sales of all projects together, month by month, with the cash position so far.
+
+    Each project has its own ``start_month``, ``curve`` and ``ramp`` (see ``with_schedules``): construction is drawn from the start
+    month on, then income follows for ``hold_years``, with the sale in the last month. Projects that lack an input are left
+    out. Months without flows have a row too, up to the last flow.
+    """
+    income = stabilised_noi()
+    sale = safe_div(income, F.col("exit_cap_rate"))
+    rows = projects.filter(capex().isNotNull() & sale.isNotNull() & F.col("start_month").isNotNull()).select(
+        "start_month", "hold_years", capex().alias("capex"), income.alias("income"), sale.alias("sale"),
+        F.size("curve").alias("built"), "curve", ramp_of(projects).alias("ramp"),
+        F.aggregate("curve", F.lit(0.0), lambda total, weight: total + weight).alias("weights"))
+    n, months = F.col("n"), F.col("built") + 12 * F.col("hold_years")
+    flows = rows.select("*", F.explode(F.when(months >= 1, F.sequence(F.lit(1), months))).alias("n"))
+    building = n <= F.col("built")
+    year = F.ceil((n - F.col("built")) / F.lit(12))
+    flows = flows.select(
+        (F.col("start_month") + n - 1).alias("month"), building.alias("building"),
+        F.when(building, F.col("capex") * F.get("curve", n - 1) / F.col("weights")).otherwise(0.0).alias("draw"),
+        F.when(~building, F.col("income") * ramp_factor(year, F.col("ramp")) / 12).otherwise(0.0).alias("noi"),
+        F.when(n == months, F.col("sale")).otherwise(0.0).alias("sale"))
+    by_month = flows.groupBy("month").agg(F.count_if("building").alias("building"), *(F.sum(c).alias(c) for c in ("draw", "noi", "sale")))
+    whole = by_month.agg(F.max("month").alias("last")).select(F.explode(F.sequence(F.lit(1), F.col("last"))).alias("month"))
+    net = F.col("noi") + F.col("sale") - F.col("draw")
+    return whole.join(by_month, "month", "left").fillna(0).select(
+        F.col("month").cast("int").alias("month"), "building", "draw", "noi", "sale", net.alias("net_cash"),
+        F.sum(net).over(Window.orderBy("month")).alias("cumulative_cash"))  # a row for each month
+
+
 UNDERWRITING_INPUTS = (
     "size_mw", "unit_cost", "yield_on_cost", "loan_to_cost", "debt_rate", "discount_rate", "exit_cap_rate",
     "hold_years",
@@ -377,8 +439,8 @@ def underwriting(projects: DataFrame, covenant: float = COVENANT_DSCR) -> tuple[
         "*", F.lit("missing_assumptions").alias("reason"), F.array_join(missing, ",").alias("missing")
     )
     interest = capex() * F.col("loan_to_cost") * F.col("debt_rate")
-    least = min_dscr(stabilised_noi(), interest, F.col("hold_years"))
-    npv_at = _project_npv_at()
+    least = min_dscr(stabilised_noi(), interest, F.col("hold_years"), ramp_of(projects))
+    npv_at = _project_npv_at(projects)
     out = good.select(
         "project_id",
         capex().alias("capex"),

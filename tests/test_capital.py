@@ -11,7 +11,8 @@ import pytest
 from frames import assert_same_rows
 
 from tallyframe.operators import capital as I
-from tallyframe.plans import capital as P
+from tallyframe.plans import capital as P, funding
+from tallyframe.sources.publish import read_published
 from tallyframe.sources.schemas import PROJECTS
 
 CASES = [
@@ -262,3 +263,38 @@ def test_later_lease_up_and_phased_building_of_the_worked_example(spark):
     assert cases["delay_1"]["min_dscr"] == 0 and cases["base"]["irr_change"] == 0
     phased = {r["curve"]: round(r["irr"], 4) for r in I.phased_build_returns(projects).collect()}
     assert phased == {"s_curve": 0.1566, "straight": 0.1554}
+
+
+def test_projects_with_schedules_of_their_own(spark):
+    projects = worked_projects(spark).filter("project_id in (1, 3, 4)")
+    steps = [(1, "lease_up", 1, 0.5), (3, "lease_up", 1, 0.0), (3, "lease_up", 3, 0.5), (1, "build", 1, 1.0), (1, "build", 2, 3.0)]
+    own = I.with_schedules(projects, spark.createDataFrame(steps, "project_id bigint, phase string, step int, share double"))
+
+    def by_project(df, column):
+        return {p: [r[column] for r in df.filter(f"project_id = {p}").orderBy(df.columns[1]).collect()] for p in (1, 3, 4)}
+
+    assert by_project(I.noi_ramp(own), "factor") == {1: [0.5, 1, 1, 1, 1, 1], 3: [0, 1, 0.5, 1, 1, 1], 4: [0.4]}
+    draws = by_project(I.capex_phasing(own), "draw")
+    assert draws[1] == pytest.approx([162.5, 487.5]) and len(draws[3]) == 22 and sum(draws[3]) == pytest.approx(650)
+    flows = by_project(I.project_cash_flows(own), "amount")
+    assert flows[1] == pytest.approx([-650, 38.675, 77.35, 77.35, 77.35, 77.35, 1267.35])
+    assert flows[3] == pytest.approx([-650, 0, 77.35, 38.675, 77.35, 77.35, 1267.35])
+    npvs, irrs = ({r[0]: r[1] for r in f(own).collect()} for f in (I.project_npv, I.project_irr))
+    for p in (1, 3, 4):
+        assert npvs[p] == pytest.approx(npv(range(len(flows[p])), flows[p], 0.08 if p == 4 else 0.085))
+        assert npv(range(len(flows[p])), flows[p], irrs[p]) == pytest.approx(0, abs=1e-5)
+    coverage = I.debt_coverage(own).filter("project_id = 1 and year = 1").first()
+    assert coverage["dscr"] == coverage["min_dscr"] == pytest.approx(38.675 / 19.6625)
+    levered = {r["project_id"]: r["levered_irr"] for r in I.levered_returns(own).collect()}
+    assert levered[3] == pytest.approx(irrs[3], abs=1e-9)
+
+
+def test_funding_of_two_projects(spark, tmp_path):
+    projects = worked_projects(spark).filter("project_id in (2, 4)")  # the first lacks inputs
+    steps = [(4, "build", 1, 1.0), (4, "build", 2, 1.0), (4, "lease_up", 1, 0.6), (4, "start", 1, 2.0), (2, "start", 1, 1.0)]
+    schedules = spark.createDataFrame(steps, "project_id bigint, phase string, step int, share double")
+    months = funding.programme_funding_plan(projects, schedules, f"{tmp_path}/funding").orderBy("month").collect()
+    assert [r.month for r in months] == list(range(1, 16)) and [r.building for r in months] == [0, 1, 1] + [0] * 12
+    assert [r.net_cash for r in months] == pytest.approx([0, -50, -50] + [0.5] * 11 + [0.5 + 10 / 0.07])
+    peak = read_published(spark, f"{tmp_path}/funding/peak_need").first()
+    assert (peak.month, peak.peak_need) == (3, 100)
