@@ -6,7 +6,7 @@ inside whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Stored money, volumes and rates carry at most a handful of decimals; six decimal
@@ -68,6 +68,11 @@ def pct(num: str | Column, den: str | Column, scale: int | None = None) -> Colum
     return round_half_up(ratio, scale) if scale is not None else as_double(ratio)
 
 
+def compounded(rate: str | Column, window: WindowSpec) -> Column:
+    """Running product of 1 + rate in the window's order, up to and including the row."""
+    return F.product(F.lit(1.0) + col_(rate)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def cagr_pct(first: Column, last: Column, years: Column, scale: int | None = 1) -> Column:
     """100 × ((last / first)^(1/years) − 1); null unless first > 0, last ≥ 0 and years > 0."""
     ok = (first > 0) & (last >= 0) & (years > 0)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import round_half_up, safe_div
 from tallyframe.functions.text import format_money
+from tallyframe.sources.publish import ensure_checkpoint_dir
 
 REPORTING = "USD"
 ELIMINATION_RATE = 0.02
@@ -176,10 +177,14 @@ def take_rate_sensitivity(bases: DataFrame, take_rates: Sequence[float] = GRID_T
 
 def intercompany_reconciliation(translated: DataFrame) -> DataFrame:
     """Entity books tied to the group: pro-rata elimination and overhead, entity net, and a
-    TOTAL row per period whose tie-out is Σ entity net − group net (zero up to rounding)."""
+    TOTAL row per period whose tie-out is Σ entity net − group net (zero up to rounding).
+
+    Translated rows are stored once and serve the periods' gross, the detail and the totals.
+    """
+    ensure_checkpoint_dir(translated.sparkSession)
     rated = translated.filter(F.col("fx_rate").isNotNull()).select(
         "entity_id", "month", F.col("net_reporting").alias("translated")
-    )
+    ).checkpoint()
     gross = rated.groupBy("month").agg(F.sum("translated").alias("_gross"))
     share = safe_div(F.col("translated"), F.col("_gross"))
     entity = rated.join(gross, "month").select(

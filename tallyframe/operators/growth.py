@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import as_double, cagr_pct, exact, pct, round_half_up, safe_div
+from tallyframe.functions.numeric import as_double, cagr_pct, compounded, exact, pct, round_half_up, safe_div
 from tallyframe.sources.growth import TOTAL
 
 
@@ -315,13 +315,24 @@ def headline_measures(financials: DataFrame, totals: DataFrame) -> DataFrame:
 DEFAULT_DRIVERS = (("bull", 0.15, 0.04), ("base", 0.08, 0.02), ("bear", 0.01, -0.01))
 
 
+def growth_paths(rates: DataFrame) -> Column:
+    """Scenarios with growth that differs by year, for ``scenario_forecast``, from (scenario, year, member_growth, arpu_growth).
+
+    Years count from 1. Growth is compounded over the years of each scenario.
+    """
+    years = Window.partitionBy("scenario").orderBy("year")
+    path = F.struct("scenario", F.col("year").cast("int").alias("h"), "members", "arpu")
+    paths = rates.select("scenario", "year", compounded("member_growth", years).alias("members"), compounded("arpu_growth", years).alias("arpu"))
+    return paths.agg(F.collect_list(path)).scalar()
+
+
 def scenario_forecast(
-    series: DataFrame, drivers: Sequence[tuple[str, float, float]] = DEFAULT_DRIVERS, horizon: int = 5
+    series: DataFrame, drivers: Sequence[tuple[str, float, float]] | Column = DEFAULT_DRIVERS, horizon: int = 5
 ) -> DataFrame:
     """Members, ARPU and revenue compounded forward from each segment's latest complete year.
 
-    Scenarios and horizon years are generated inside each row (explode of literals), so the
-    forecast fans out without a join.
+    ``drivers`` are constant yearly rates for ``horizon`` years, or ``growth_paths``. Scenarios and years are generated
+    inside each row (explode), so the forecast fans out without a join.
     """
     complete = series.filter(F.col("members").isNotNull() & F.col("arpu").isNotNull())
     base = complete.groupBy("company_id", "segment").agg(
@@ -329,22 +340,17 @@ def scenario_forecast(
         F.max_by("members", "period").alias("base_members"),
         F.max_by("arpu", "period").alias("base_arpu"),
     )
-    scenarios = F.array(
-        *[
-            F.struct(F.lit(n).alias("scenario"), F.lit(float(g)).alias("mg"), F.lit(float(a)).alias("ag"))
-            for n, g, a in drivers
-        ]
-    )
-    fanned = base.select("*", F.explode(scenarios).alias("d")).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    )
-    members = F.col("base_members") * F.pow(F.lit(1.0) + F.col("d.mg"), F.col("h"))
-    arpu = F.col("base_arpu") * F.pow(F.lit(1.0) + F.col("d.ag"), F.col("h"))
+    if not isinstance(drivers, Column):
+        drivers = F.array(*(
+            F.struct(F.lit(name).alias("scenario"), F.lit(h).alias("h"), F.lit((1.0 + members) ** h).alias("members"), F.lit((1.0 + arpu) ** h).alias("arpu"))
+            for name, members, arpu in drivers for h in range(1, horizon + 1)))
+    fanned = base.select("*", F.explode(drivers).alias("d"))
+    members, arpu = F.col("base_members") * F.col("d.members"), F.col("base_arpu") * F.col("d.arpu")
     return fanned.select(
         "company_id",
         "segment",
         F.col("d.scenario").alias("scenario"),
-        (F.col("base_period") + F.col("h")).alias("period"),
+        (F.col("base_period") + F.col("d.h")).alias("period"),
         members.alias("members"),
         arpu.alias("arpu"),
         (members * arpu * F.lit(12.0)).alias("revenue"),

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import exact, round_half_up, safe_div
+from tallyframe.functions.numeric import compounded, exact, round_half_up, safe_div
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,8 @@ class PlanDrivers:
     drift: float = 0.0009
 
 
-def _unrounded_volume(d: PlanDrivers) -> Column:
-    n = F.col("week_num") - F.col("onboard_week")
-    return F.col("base_daily_capacity") * F.lit(d.days) * F.lit(d.utilisation) * F.pow(F.lit(1.0 + d.growth), n)
+def _first_volume(d: PlanDrivers) -> Column:
+    return F.col("base_daily_capacity") * F.lit(d.days) * F.lit(d.utilisation)
 
 
 def capacity_cap(d: PlanDrivers) -> Column:
@@ -47,26 +46,35 @@ def capacity_cap(d: PlanDrivers) -> Column:
     )
 
 
-def plan_weeks(roster: DataFrame, d: PlanDrivers = PlanDrivers()) -> DataFrame:
+def plan_weeks(roster: DataFrame, d: PlanDrivers = PlanDrivers(), growth: DataFrame | None = None) -> DataFrame:
     """One row per hub with a capacity and each week from its onboarding to the plan horizon,
-    with the unrounded planned volume (``_volume``)."""
+    with the unrounded planned volume (``_volume``).
+
+    ``growth`` (week_num, growth) sets how much volume grows from the week before to a week; weeks that
+    it lacks grow at the drivers' rate. A hub grows from its first week on.
+    """
     hubs = roster.filter(F.col("base_daily_capacity").isNotNull())
     live = F.when(
         F.col("onboard_week") <= d.weeks - 1, F.sequence(F.col("onboard_week"), F.lit(d.weeks - 1))
     ).otherwise(F.array().cast("array<int>"))
     weeks = hubs.select("entity_id", "onboard_week", "base_daily_capacity", F.explode(live).alias("w"))
-    return weeks.select(
+    weeks = weeks.select(
         "entity_id",
         "onboard_week",
         "base_daily_capacity",
         (F.col("w") + 1).alias("week_num"),
         F.date_add(F.to_date(F.lit(d.start)), F.col("w") * 7).alias("week_start"),
-    ).withColumn("_volume", _unrounded_volume(d))
+    )
+    if growth is None:
+        return weeks.withColumn("_volume", _first_volume(d) * F.pow(F.lit(1.0 + d.growth), F.col("week_num") - F.col("onboard_week")))
+    weeks = weeks.join(growth.select("week_num", "growth"), "week_num", "left")
+    so_far = compounded(F.coalesce("growth", F.lit(d.growth)), Window.partitionBy("entity_id").orderBy("week_num"))
+    return weeks.withColumn("_volume", _first_volume(d) * so_far).drop("growth")
 
 
-def plan_projection(roster: DataFrame, d: PlanDrivers = PlanDrivers()) -> DataFrame:
-    """The weekly driver-based plan: volume (1 dp), flat rate and cost (2 dp) from unrounded volume."""
-    return plan_weeks(roster, d).select(
+def plan_projection(roster: DataFrame, d: PlanDrivers = PlanDrivers(), growth: DataFrame | None = None) -> DataFrame:
+    """The weekly driver-based plan: volume (1 dp), flat rate and cost (2 dp) from unrounded volume; ``growth`` as in ``plan_weeks``."""
+    return plan_weeks(roster, d, growth).select(
         "entity_id",
         "week_num",
         "week_start",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numeric import pct, round_half_up, safe_div
 from tallyframe.functions.text import display_status, normalize_status, signed_text
 from tallyframe.sources.kpi import PAIR_KEY
+from tallyframe.sources.publish import ensure_checkpoint_dir
 
 KEY = list(PAIR_KEY)
 
@@ -231,28 +232,27 @@ def unit_economics(actuals: DataFrame) -> DataFrame:
     )
 
 
-def peer_benchmark(actuals: DataFrame, polarity: DataFrame) -> DataFrame:
+def peer_benchmark(actuals: DataFrame, polarity: DataFrame, focus: int | None = None) -> DataFrame:
     """Companies side by side per metric for the latest reported quarter, ranked by polarity,
-    with the gap to the focus company (the smallest company_id reporting that quarter).
+    with the gap to the ``focus`` company (by default the smallest company_id reporting that quarter).
 
-    The quarter and the focus company are scalar subqueries; ranks are a window per metric.
+    Each company's last reported quarter is stored, so the values are read and cleaned once; the network's
+    last quarter and the focus company are then looked up in these few rows.
     """
-    reported = actuals.filter(F.col("value").isNotNull())
-    quarter = reported.agg(F.max("quarter_id")).scalar()
-    latest = reported.filter(F.col("quarter_id") == quarter).join(polarity, "metric", "inner")
-    focus_company = reported.filter(F.col("quarter_id") == quarter).agg(F.min("company_id")).scalar()
-    focus = latest.filter(F.col("company_id") == focus_company).select(
-        "metric", F.col("value").alias("_focus_value")
-    )
+    ensure_checkpoint_dir(actuals.sparkSession)
+    last = F.max("quarter_id").over(Window.partitionBy("company_id"))
+    recent = actuals.filter(F.col("value").isNotNull()).withColumn("_last", last).filter(F.col("quarter_id") == F.col("_last")).checkpoint()
+    recent = recent.filter(F.col("quarter_id") == recent.agg(F.max("quarter_id")).scalar())
+    company = recent.agg(F.min("company_id")).scalar() if focus is None else F.lit(focus)
+    by_metric = Window.partitionBy("metric")
     order = F.when(F.col("higher_is_better"), -F.col("value")).otherwise(F.col("value"))
-    ranked = latest.withColumn("rank", F.rank().over(Window.partitionBy("metric").orderBy(order)))
-    return ranked.join(focus, "metric", "left").select(
+    return recent.withColumn("_focus", F.col("company_id") == company).join(polarity, "metric", "inner").select(
         "metric",
         "company_id",
         "quarter_id",
         "value",
-        F.col("rank").cast("int").alias("rank"),
-        (F.col("value") - F.col("_focus_value")).alias("gap_to_focus"),
+        F.rank().over(by_metric.orderBy(order)).cast("int").alias("rank"),
+        (F.col("value") - F.max(F.when(F.col("_focus"), F.col("value"))).over(by_metric)).alias("gap_to_focus"),
     )
 
 

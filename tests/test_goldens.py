@@ -269,3 +269,36 @@ def test_nan_and_infinity_do_not_fail_exact_money(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (2.675,)], "x double")
     got = [tuple(r) for r in df.select(exact("x").cast("double"), round_half_up("x", 2)).collect()]
     assert got == [(None, None), (None, None), (2.675, 2.68)]
+
+
+def test_growth_that_differs_by_period(spark):
+    from tallyframe.sources.schemas import HUB_ROSTER
+
+    roster = spark.createDataFrame([("H1", "North", 0, 100, "A", None), ("H2", "North", 1, 100, "B", None)], HUB_ROSTER)
+    drivers = PL.PlanDrivers(weeks=4, growth=0.5, days=1.0, utilisation=1.0)
+    rates = spark.createDataFrame([(1, 0.0), (2, 0.1), (3, -0.2), (4, 0.25)], "week_num int, growth double")
+
+    def volumes(growth):
+        return {(r.entity_id, r.week_num): r.plan_volume for r in PL.plan_projection(roster, drivers, growth).collect()}
+
+    assert volumes(rates) == {("H1", 1): 100, ("H1", 2): 110, ("H1", 3): 88, ("H1", 4): 110, ("H2", 2): 110, ("H2", 3): 88, ("H2", 4): 110}
+    assert volumes(rates.limit(0)) == volumes(None) and volumes(None)["H2", 3] == 225
+
+    series = spark.createDataFrame([(1, "S", 2025, 10.0, 5.0)], "company_id bigint, segment string, period int, members double, arpu double")
+    yearly = spark.createDataFrame([("slowing", 1, 0.2, 0.0), ("slowing", 2, 0.1, 0.1), ("slowing", 3, -0.5, 0.0)],
+                                   "scenario string, year int, member_growth double, arpu_growth double")
+    forecast = G.scenario_forecast(series, G.growth_paths(yearly)).orderBy("period").collect()
+    assert [(r.period, round(r.members, 9), round(r.arpu, 9)) for r in forecast] == [(2026, 12, 5), (2027, 13.2, 5.5), (2028, 6.6, 5.5)]
+
+
+def test_benchmark_against_a_chosen_company(spark):
+    values = [(1, 8, "arpu", 4.0), (2, 8, "arpu", 9.0), (3, 8, "arpu", 7.0), (3, 7, "arpu", 1.0), (4, 7, "arpu", 2.0)]
+    actuals = spark.createDataFrame(values, "company_id bigint, quarter_id bigint, metric string, value double")
+    polarity = spark.createDataFrame([("arpu", True)], "metric string, higher_is_better boolean")
+
+    def gaps(**focus):
+        return {r.company_id: (r["rank"], r.gap_to_focus) for r in K.peer_benchmark(actuals, polarity, **focus).collect()}
+
+    assert gaps() == {1: (3, 0), 2: (1, 5), 3: (2, 3)}
+    assert gaps(focus=2) == {1: (3, -5), 2: (1, 0), 3: (2, -2)}
+    assert gaps(focus=4) == {1: (3, None), 2: (1, None), 3: (2, None)}  # it has no figures for that quarter
