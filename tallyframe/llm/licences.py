@@ -104,19 +104,24 @@ RULES += tuple((licence, f"{licence}{kind}") for licence in NAMES for kind in ("
 #: Every known sentence holds one of these; texts without any are passed over.
 MARK = r"(?i)(?<!\p{L})(?:licen[cs]e|permission|redistribut|software|warrant|(?:released|distributed|published|provided|available)\s+under|cc0)"
 #: Who is named in the last condition of BSD licences.
-HOLDER = r"(?:(?<=neither the name of )|(?<=neither the names of ))(?:[a-z0-9]+ ){1,20}?(?=nor the names of its contributors)"
+HOLDER = r"(?:(?<=neither the name of )|(?<=neither the names of ))(?:[a-z0-9]+ ){1,200}?(?=nor the names of its contributors)"
 
 
 #: Wordings that mean the same, in lower case with single spaces, and what stands for them.
 ALIKE = (
     (r"(?<![a-z0-9])licence", "license"),
     (r"(?<![a-z0-9])(?:version |v ?)(?=[0-9])|(?<=gpl)v(?=[0-9])", " "),
-    (r"(?<![a-z0-9])(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", "under "),
+    (r"(?<![a-z0-9])(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?", "licensed under "),
     (" +", " "),
     (HOLDER, "the copyright holder "),
 )
+#: Lines that name a licence without a sentence: "License: MIT", and a heading of its name alone.
+LABELS = (
+    r"(?im)^(\W*(?:[\w.-]+ )?)licen[cs]e:[ \t]*(?=[a-z])",
+    r"(?m)^(\W*)(?=(?:The )?[A-Z][\w.+-]*(?:[ -][A-Z0-9(][\w.+)-]*){0,6} [Ll]icen[cs]e(?:,? (?:[Vv]ersion |v)?[0-9.]+)?[ \t]*$)(?:The )?",
+)
 #: Further licences in an SPDX line, as in "MIT OR Apache-2.0".
-SPDX_MORE = r" (?:OR|AND) \(?(?<=SPDX-License-Identifier:[^\n]{0,200})"
+SPDX_MORE = r" (?:OR|AND) \(?(?<=SPDX-License-Identifier:[^\n]{0,2000})"
 
 
 def normal_form(sentence: str) -> str:
@@ -159,6 +164,8 @@ def _identifiers(text: Column) -> Column:
 
     Lines may be wrapped anywhere and start with comment marks.
     """
+    for label in LABELS:
+        text = F.regexp_replace(text, label, "$1licensed under ")
     plain = F.replace(F.regexp_replace(text, SPDX_MORE, " SPDX-License-Identifier: "), F.lit("+"), F.lit(" or later "))
     plain = F.regexp_replace(F.lower(plain), "[^a-z0-9]+", " ")
     for pattern, same in ALIKE:

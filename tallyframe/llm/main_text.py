@@ -19,7 +19,8 @@ _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL)
-_LABEL = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+# Attributes in order, so that words inside a value are not taken for names.
+_ATTRIBUTE = re.compile(r"([^\s=/\"'<>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -57,7 +58,7 @@ def _is_outside(tag: str, attrs: str, parent: Node) -> bool:
         return True
     if not attrs or tag in ("html", "body", "article", "main"):
         return False
-    for name, *values in _LABEL.findall(attrs):
+    for name, *values in _ATTRIBUTE.findall(attrs):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in OUTSIDE_ROLES:
             return True
@@ -68,7 +69,7 @@ def _is_outside(tag: str, attrs: str, parent: Node) -> bool:
 
 def _doubt(tag: str, attrs: str) -> str:
     """What speaks against an element unless it holds the main text; see ``Node``."""
-    labels = [" ".join(values).lower() for name, *values in _LABEL.findall(attrs) if name.lower() in ("class", "id")] if attrs else []
+    labels = [" ".join(values).lower() for name, *values in _ATTRIBUTE.findall(attrs) if name.lower() in ("class", "id")] if attrs else []
     layout = any(_is_layout(label) for label in labels)
     for label in labels:
         words = set(re.split(r"[^a-z]+", label))

@@ -8,6 +8,7 @@ gender and script of names.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -22,8 +23,12 @@ BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 #: A word of a name, without the ending in "Keller's"; titles may follow each other and are none.
 WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
-NAME_WORD = rf" (?!(?:{FEMALE}|{MALE}|Dr|Prof)(?!\p{{L}})){WORD}"
-NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE}|Dr|Prof)\.?{NAME_WORD}(?:{NAME_WORD}){{0,2}}"
+TITLE = f"(?:{FEMALE}|{MALE}|Dr|Prof)"
+#: What may follow a title, and small words and initials inside names.
+DEGREE = "(?:med|phil|jur|rer|nat|pol|oec|habil|Ing|Dipl)"
+LINK = r"(?:(?:von|van|vom|zu|zum|zur|de|del|della|der|den|des|di|da|do|dos|das|du|la|las|le|los|ten|ter|y|al|bin|ibn|af|av)(?!\p{L})|\p{Lu}\.)"
+NAME_WORD = rf"(?: {LINK})* (?!{TITLE}(?!\p{{L}})){WORD}"
+NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\.?(?: (?:{TITLE}|{DEGREE})(?!\p{{L}})\.?)*(?:{NAME_WORD})+"
 #: Where a name may stand without its title.
 MENTION = rf"(?<![\p{{L}}\p{{N}}]){WORD}"
 IP = rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)"
@@ -33,6 +38,7 @@ NUMBERS = (
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     r"(?<![\p{L}\p{N}+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\p{L}\p{N}+])0\d{1,4}[ /-]\d{5,8}(?!\d)",
     r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
 )
@@ -40,7 +46,7 @@ ENTITY = "|".join((EMAIL, IP, *NUMBERS, NAME))
 #: What titles start with.
 INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}|Dr|Prof".split("|")}))
 #: True of every text with an entity, and much faster to test.
-MAYBE = rf"[@0-9=:]|AKIA|(?=[{INITIALS}])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
+MAYBE = rf"[@0-9=:]|AKIA|(?=[{INITIALS}]){TITLE}\.? \p{{L}}"
 #: What stays of a number or secret: its label, its vendor mark or the country code.
 KEPT = rf"^(?:{SECRET}|AKIA|\+\d{{1,3}}(?=[ .(-]))"
 
@@ -68,7 +74,7 @@ def _entities(text: Column) -> Column:
 
 
 def _is_name(entity: Column) -> Column:
-    return entity.rlike(rf"^(?:{FEMALE}|{MALE}|Dr|Prof)\.? ")
+    return entity.rlike(rf"^{TITLE}\.? ")
 
 
 def _script(word: Column) -> Column:
@@ -77,22 +83,27 @@ def _script(word: Column) -> Column:
 
 def _name_key(entity: Column, word: Column, last: Column) -> Column:
     """Given names are keyed with the gender of the title, and so are Cyrillic surnames, whose endings show it."""
-    gender = F.when(entity.rlike(rf"^(?:{FEMALE})\.? "), "f").otherwise("m")
+    gender = F.when(entity.rlike(rf"(?:^| )(?:{FEMALE})\.? "), "f").otherwise("m")
     kind = F.when(last, F.when(_script(word) == "latin", "surname").otherwise(F.concat(F.lit("surname-"), gender))).otherwise(
         F.concat(F.lit("given-"), gender))
     return F.concat_ws(":", kind, _script(word), F.lower(word))
 
 
+def _is_word(word: Column) -> Column:
+    """Whether a word of a name is replaced: titles, degrees, small words and initials are not."""
+    return word.rlike(rf"^(?!(?:{TITLE}|{DEGREE})\.?$){WORD}$")
+
+
 def _names(entity: Column) -> Column:
-    """The words of a name after its title."""
-    return F.slice(F.split(entity, " "), F.lit(2), F.greatest(F.size(F.split(entity, " ")) - 1, F.lit(0)))
+    """The words of a name that are replaced."""
+    return F.filter(F.split(entity, " "), _is_word)
 
 
 def _parts(entity: Column) -> Column:
     """The keys of what is replaced in an entity: the words of a name, or the whole value without its separators."""
     names = _names(entity)
     value = F.regexp_replace(F.regexp_replace(entity, KEPT, ""), r"[^\p{L}\p{N}]", "")
-    return F.when(_is_name(entity), F.transform(names, lambda w, i: _name_key(entity, w, i == F.size(names) - 1))).when(
+    return F.when(_is_name(entity), F.transform(names, lambda w: _name_key(entity, w, F.element_at(F.split(entity, " "), -1) == w))).when(
         entity.contains("@") & entity.rlike(f"^(?:{EMAIL})$"), F.array(F.concat(F.lit("email:"), F.lower(entity)))).when(
         entity.rlike(f"^(?:{IP})$"), F.array(F.concat(F.lit("ip:"), entity))).otherwise(F.array(F.concat(F.lit("value:"), value)))
 
@@ -153,7 +164,9 @@ def _rewritten(text: Column, key: str, special: Column) -> Column:
         value = one(parts[0])
         shaped = F.array_join(F.transform(F.split(rest, ""), lambda c, i: F.when(c.rlike(r"[\p{L}\p{N}]"), F.substring(
             value, F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")), F.lit(1))).otherwise(c)), "")
-        return F.when(_is_name(entity), F.concat_ws(" ", F.substring_index(entity, " ", 1), F.transform(parts, one))).when(
+        words = F.transform(F.split(entity, " "), lambda w: F.when(_is_word(w), one(_name_key(entity, w, F.element_at(F.split(entity, " "), -1) == w))).when(
+            w.rlike(r"^\p{Lu}\.$"), F.concat(_pick("A B C D E F G H K L M N P R S T V W", F.sha2(F.concat(F.lit(f"{key}|"), w).cast("binary"), 256), 1), F.lit("."))).otherwise(w))
+        return F.when(_is_name(entity), F.array_join(words, " ")).when(
             parts[0].startswith("value:"), F.concat(kept, shaped)).otherwise(value)
 
     def people(entities: Column) -> Column:
@@ -211,8 +224,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """``docs`` with personal data and secrets in ``text_col`` replaced; all rows and other columns stay as they are.
 
     Found are e-mail and IPv4 addresses, phone, card, account and social security numbers, access
-    keys, passwords and tokens after their label, and names after a title, with all other mentions of
-    such a name in the same text. Names that a text never gives a title are not found. Null and empty texts
+    keys, passwords and tokens after their label, and names after titles, with all other mentions of
+    such a name in the same text. Initials get keyed letters, which different ones may share. Names that a text never gives a title are not found. Null and empty texts
     stay. Only texts that hold a value whose first surrogate was taken take part in a join; for the others
     the key alone decides. Keep ``key`` secret: who has it can test guesses.
     """
@@ -230,6 +243,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         _rewritten(F.col("row")[c], key, special_map).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def protected_documents(spark: SparkSession, root: str, key: str = "tallyframe") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The key in ``tallyframe.surrogate.key``; without one, a random key for this run."""
+    return spark.conf.get("tallyframe.surrogate.key", None) or secrets.token_hex(32)
+
+
+def protected_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced."""
-    return replace_personal_data(spark.read.parquet(table_path(root, "documents")), key)
+    return replace_personal_data(spark.read.parquet(table_path(root, "documents")), secret_key(spark))
