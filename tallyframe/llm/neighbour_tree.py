@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tallyframe.llm.vectors import matrix, usable_vectors
@@ -91,21 +92,26 @@ def fit_tree(sample: np.ndarray) -> Tree:
     return tree
 
 
+def first_of_each(query: np.ndarray, away: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k nearest of each query, nearest first, ties to smaller ids."""
+    order = np.lexsort((ids, away, query))
+    return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+
+
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
     """The k nearest rows of each query but its own, with exact distances."""
-    out = [[], [], [], []]
+    out = []
+    slack = 1e-9 * (1 + (vectors**2).sum(1).max(initial=0))
     for first in range(0, len(queries), 256):
+        own = query_ids[first:first + 256]
         rough = distances(queries[first:first + 256], vectors)
-        slack = 1e-9 * (1 + (vectors**2).sum(1).max(initial=0))
-        for query_id, query, away in zip(query_ids[first:first + 256], queries[first:first + 256], rough):
-            away[ids == query_id] = np.inf
-            limit = np.partition(away, k - 1)[k - 1] if len(away) > k else np.inf
-            near = np.flatnonzero((away <= limit + slack) & np.isfinite(away))
-            exact = np.sqrt(((vectors[near] - query) ** 2).sum(1))
-            best = np.lexsort((ids[near], exact))[:k]
-            for column, x in zip(out, (np.full(len(best), query_id), ids[near][best], exact[best], near[best])):
-                column.append(x)
-    return dict(zip(("query_id", "vec_id", "score", "row"), (np.concatenate(x) if x else np.empty(0, int) for x in out)))
+        rough[own[:, None] == ids] = np.inf
+        limit = np.partition(rough, k - 1)[:, k - 1, None] + slack if len(ids) > k else np.inf
+        query, row = np.nonzero((rough <= limit) & np.isfinite(rough))
+        exact = np.sqrt(((vectors[row] - queries[first + query]) ** 2).sum(1))
+        best = first_of_each(query, exact, ids[row], k)
+        out.append((own[query[best]], ids[row[best]], exact[best], row[best]))
+    return dict(zip(("query_id", "vec_id", "score", "row"), (np.concatenate(x) for x in zip(*out)) if out else [np.empty(0, int)] * 4))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -142,7 +148,8 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): about the k nearest rows of each query by Euclidean distance.
 
     Inputs have columns ``id`` (unique) and ``vector`` (doubles, all of one length); a row is not its own
-    neighbour. Fewer rows than k give all. Every row is indexed; only the tree is fitted on a bounded sample.
+    neighbour. Fewer rows than k give all. Every row is indexed; only the tree is fitted on a bounded sample. A query
+    is compared with the rows of the leaves that it visits, and with no others.
     Large leaves are spread over several tasks, small ones share one.
     """
     sample = df.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
@@ -163,10 +170,26 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         first[leaf], width[leaf] = shard, max(1, math.ceil(size / SHARD))
         shard, room = shard + width[leaf] - 1, room - size if size <= SHARD else 0
 
-    @F.arrow_udf("array<int>")
+    count_of = np.array([sizes.get(leaf, 0) for leaf in range(tree.leaves)])
+
+    def leaves_of(query: np.ndarray) -> list[int]:
+        """The leaves to visit, more than calibrated where these hold no more than k rows."""
+        count = visits
+        while count_of[leaves := tree.visit(query, count)].sum() <= k and count < tree.leaves:
+            count *= 2
+        return leaves
+
+    @F.arrow_udf("array<array<int>>")
     def shards_of(vectors: pa.Array) -> pa.Array:
-        wanted = [tree.visit(x, visits) for x in matrix(vectors)] if len(vectors) else []
-        return pa.array([sorted({s for x in own for s in range(first[x], first[x] + width[x])}) for own in wanted], pa.list_(pa.int32()))
+        """For each query the shards to visit, each with its leaves to search after the shard's number."""
+        out = []
+        for query in matrix(vectors) if len(vectors) else []:
+            own: dict[int, list[int]] = {}
+            for leaf in leaves_of(query):
+                for shard in range(first[leaf], first[leaf] + width[leaf]) if count_of[leaf] else ():
+                    own.setdefault(shard, [shard]).append(leaf)
+            out.append(list(own.values()))
+        return pa.array(out, pa.list_(pa.list_(pa.int32())))
 
     @F.arrow_udf("int")
     def shard_of(leaves: pa.Array, spread: pa.Array) -> pa.Array:
@@ -174,11 +197,23 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pa.array(first[leaf] + spread.to_numpy() % width[leaf], pa.int32())
 
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        best = nearest(rows["id"].to_numpy(), matrix(rows["vector"]), asked["id"].to_numpy(), matrix(asked["vector"]), k) if rows.num_rows and asked.num_rows else {}
-        return pa.table({c: pa.array(best.get(c, []), t) for c, t in (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()))})
-
-    filed = rows.select("id", "vector", shard_of("leaf", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).alias("shard"))
-    asked = queries.select("id", "vector", F.explode(shards_of("vector")).alias("shard"))
+        """The k best of each query among the rows of the leaves that it visits."""
+        found = []
+        if rows.num_rows and asked.num_rows:
+            ids, vectors, leaf = rows["id"].to_numpy(), matrix(rows["vector"]), rows["leaf"].to_numpy()
+            query_ids, queries, visited = asked["id"].to_numpy(), matrix(asked["vector"]), asked["visit"].combine_chunks()
+            wanted, query = visited.flatten().to_numpy(), pc.list_parent_indices(visited).to_numpy()
+            for one in np.unique(leaf):
+                here, mine = leaf == one, query[wanted == one]
+                best = nearest(ids[here], vectors[here], query_ids[mine], queries[mine], k)
+                found.append([best[x] for x in ("query_id", "vec_id", "score")])
+        query_id, vec_id, score = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0)] * 3
+        order = first_of_each(query_id, score, vec_id, k)
+        return pa.table({"query_id": query_id[order].astype(np.int64), "vec_id": vec_id[order].astype(np.int64), "score": score[order].astype(float)})
+
+    filed = rows.select("id", "vector", "leaf", shard_of("leaf", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).alias("shard"))
+    asked = queries.select("id", "vector", F.explode(shards_of("vector")).alias("visit"))
+    asked = asked.select("id", "vector", F.col("visit")[0].alias("shard"), F.slice("visit", 2, F.size("visit")).alias("visit"))
     found = filed.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(search, "query_id long, vec_id long, score double")
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 

@@ -34,7 +34,9 @@ def test_exact_search(vectors, monkeypatch):
         assert found[q] == [ids[i] for i in np.lexsort((ids, -scores)) if ids[i] != q][:7]
 
 
-def test_tree_search_recall(vectors):
+@pytest.mark.parametrize("shard", [50, 8192])
+def test_tree_search_recall(vectors, monkeypatch, shard):
+    monkeypatch.setattr(neighbour_tree, "SHARD", shard)
     known, df = vectors
     rows = usable_vectors(df, "vec_id", "embedding", zeros=False)
     found = _by_query(neighbour_tree.nearest_neighbours(rows, rows.where("id % 50 = 0"), 10))
@@ -46,6 +48,17 @@ def test_tree_search_recall(vectors):
     assert np.mean(hits) >= 9
 
 
+def test_tree_search_compares_visited_leaves_only(vectors, monkeypatch):
+    _, df = vectors
+    rows = usable_vectors(df, "vec_id", "embedding", zeros=False)
+    monkeypatch.setattr(neighbour_tree, "calibrate", lambda *_: 1)
+    few = _by_query(neighbour_tree.nearest_neighbours(rows, rows.where("id % 50 = 0"), 10))
+    monkeypatch.undo()
+    many = _by_query(neighbour_tree.nearest_neighbours(rows, rows.where("id % 50 = 0"), 10))
+    assert few.keys() == many.keys() and all(len(x) == 10 for x in few.values())  # visits go on until there are enough rows
+    assert np.mean([len(set(few[q]) & set(many[q])) for q in few]) < 8
+
+
 def test_searches_of_empty_tables(spark):
     none = usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), "vec_id", "embedding", zeros=False)
     assert neighbour_tree.nearest_neighbours(none, none, 3).count() == 0
