@@ -37,8 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by surrogates and ``n_chars`` brought up to date."""
-    key = spark.conf.get("tallyframe.surrogate.key", "tallyframe")
-    safe = surrogates.replace_personal_data(docs, key)
+    safe = surrogates.replace_personal_data(docs, surrogates.secret_key(spark))
     return safe.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else safe
 
 
