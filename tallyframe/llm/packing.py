@@ -3,7 +3,8 @@
 Whole windows of the largest size are cut off long documents. What is left of a document goes
 to the smallest tier that holds it. Tiers are packed from the largest down: each piece opens a
 window of its tier, whose gap is filled from shorter tiers. Sequences of a tier are dealt into
-steps of equal token counts, so that all steps of a training run cost the same.
+steps of equal token counts, so that all steps of a training run cost the same; only the last step of
+each tier in an input partition may be shorter.
 """
 
 from __future__ import annotations
@@ -75,6 +76,8 @@ class WordEncoder:
         self.known.update((word, self.known[core] + self.known[tail]) for word, (core, tail) in parts.items())
 
     def _encode_short(self, texts: list[str]) -> list[bytes]:
+        # The tokenizer ignores case, but for its special tokens; bytes lower ASCII letters only, and fast.
+        texts = [text if "<|" in text else text.encode().lower().decode() for text in texts]
         # White space to Python, not to the tokenizer: such texts are encoded whole.
         split = [None if any(x in text for x in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
         words = set().union(*filter(None, split))
