@@ -268,6 +268,13 @@ def hub_weekly_stream_bridge(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_bridge(spark, bridge_path)
 
 
+def weekly_flash_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export's loads into the weekly flash report; loads more than two weeks late are kept apart."""
+    base = job_path(spark, source_tag(root), "flash")
+    ST.run_flash(ST.read_loads(spark, f"{root.rstrip('/')}/{LOAD_FILES}"), base, f"{base}/_progress")
+    return ST.flash_report(spark, base).orderBy("week_num")
+
+
 # ---- the same results in SQL, for tests ---------------------------------------------
 
 # The clean weekly fact in SQL: latest load per hub-week, region normalised, reported rows.
@@ -324,6 +331,24 @@ SELECT *, updated_at AS valid_from,
 FROM (SELECT DISTINCT * FROM hub_roster) r
 """
 
+WEEKLY_FLASH_STREAM_SQL = """
+WITH loads AS (SELECT DISTINCT * FROM hub_weekly WHERE actual_cost IS NOT NULL),
+final AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY entity_id, week_num ORDER BY loaded_at DESC) = 1),
+flash AS (
+  SELECT * FROM loads WHERE loaded_at < CAST(week_start AS TIMESTAMP) + INTERVAL 14 DAY
+  QUALIFY row_number() OVER (PARTITION BY entity_id, week_num ORDER BY loaded_at DESC) = 1
+),
+weeks AS (
+  SELECT f.week_num, count(s.entity_id) AS flash_hubs, coalesce(sum(CAST(s.plan_cost AS DECIMAL(24,6))), 0) AS plan,
+         coalesce(sum(CAST(s.actual_cost AS DECIMAL(24,6))), 0) AS actual, count(*) - count(s.entity_id) AS late_hubs,
+         sum(CAST(f.actual_cost AS DECIMAL(24,6))) AS final
+  FROM final f LEFT JOIN flash s USING (entity_id, week_num) GROUP BY 1
+)
+SELECT week_num, flash_hubs, CAST(plan AS DOUBLE) AS plan_cost, CAST(actual AS DOUBLE) AS actual_cost,
+       100.0 * CAST(actual - plan AS DOUBLE) / nullif(CAST(plan AS DOUBLE), 0) AS variance_pct, late_hubs, CAST(final - actual AS DOUBLE) AS revision
+FROM weeks ORDER BY week_num
+"""
+
 HUB_FACT_SNAPSHOTS_SQL = """
 WITH loads AS (SELECT DISTINCT *, CAST(date_trunc('quarter', loaded_at) AS DATE) AS quarter FROM hub_weekly),
 quarters_seen AS (

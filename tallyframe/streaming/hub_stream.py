@@ -19,10 +19,11 @@ nor repeats loads. The bridge job then recomputes only the touched weeks' bridge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.numeric import EXACT, as_double, exact, exact_sum, safe_div
 from tallyframe.operators import variance as V
 from tallyframe.sources import hub as H
 from tallyframe.sources.latest import latest_per_key
@@ -94,6 +95,52 @@ def run_upsert(loads: DataFrame, fact_path: str, progress_path: str, bridge_path
     query.awaitTermination()
 
 
+#: Days after a week's Monday until which its loads are in time.
+FLASH_DAYS = 14
+
+
+def in_time() -> Column:
+    """Whether a load came within ``FLASH_DAYS`` of its week's start, by the stored time in any session time zone."""
+    return F.unix_micros("loaded_at") < (F.unix_date("week_start") + FLASH_DAYS).cast("long") * 86_400_000_000
+
+
+def run_flash(loads: DataFrame, folder: str, progress_path: str) -> None:
+    """Drain all available loads into the tables of the flash report, then stop.
+
+    ``flash`` keeps each hub-week's latest load in time, ``final`` the latest of all, and ``late`` every load that came too
+    late. Loads without an actual cost report nothing and are ignored. All three give the same rows if a
+    batch is repeated.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        reported = batch.filter(F.col("actual_cost").isNotNull())
+        merge_loads(reported.filter(in_time()), f"{folder}/flash")
+        merge_loads(reported, f"{folder}/final")
+        late = reported.filter(~in_time())
+        weeks = sorted(r[0] for r in late.select("week_num").distinct().collect())
+        if weeks:
+            stored = read_fact(batch.sparkSession, f"{folder}/late").filter(F.col("week_num").isin(weeks))
+            rows = stored.unionByName(late.select(*FACT_COLUMNS)).dropDuplicates([*H.HUB_KEY, "loaded_at"])
+            replace_partitions(rows.hint("rebalance", "week_num"), f"{folder}/late", "week_num")
+
+    loads.writeStream.foreachBatch(each_batch).option("checkpointLocation", progress_path).trigger(availableNow=True).start().awaitTermination()
+
+
+def flash_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: cost against plan from the loads in time, the hubs that only reported late, and how far late loads moved the cost."""
+    flash = read_fact(spark, f"{folder}/flash").select(*H.HUB_KEY, "plan_cost", "actual_cost", F.lit(True).alias("in_time"))
+    final = read_fact(spark, f"{folder}/final").select(*H.HUB_KEY, exact("actual_cost").alias("final"))
+    zero = F.lit(0).cast(EXACT)
+    weeks = final.join(flash, list(H.HUB_KEY), "left").groupBy("week_num").agg(
+        F.count("in_time").alias("flash_hubs"), F.coalesce(exact_sum("plan_cost"), zero).alias("plan"),
+        F.coalesce(exact_sum("actual_cost"), zero).alias("actual"), F.count_if(F.col("in_time").isNull()).alias("late_hubs"), F.sum("final").alias("final"))
+    plan, actual = as_double("plan"), as_double("actual")
+    return weeks.select(
+        "week_num", "flash_hubs", plan.alias("plan_cost"), actual.alias("actual_cost"),
+        safe_div(F.lit(100.0) * as_double(F.col("actual") - F.col("plan")), plan).alias("variance_pct"), "late_hubs",
+        as_double(F.col("final") - F.col("actual")).alias("revision"))
+
+
 BRIDGE_SCHEMA = T.StructType(
     [T.StructField("week_num", T.IntegerType()), T.StructField("week_start", T.DateType())]
     + [T.StructField(c, T.DoubleType()) for c in BRIDGE_COLUMNS[2:]]

@@ -38,6 +38,7 @@ CASES = [
     ("regional_worst_variance_hubs", P.REGIONAL_WORST_VARIANCE_HUBS_SQL),
     ("plan_accuracy", P.PLAN_ACCURACY_SQL),
     ("hub_fact_snapshots", P.HUB_FACT_SNAPSHOTS_SQL),
+    ("weekly_flash_stream", P.WEEKLY_FLASH_STREAM_SQL),
 ]
 
 

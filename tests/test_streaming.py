@@ -12,6 +12,7 @@ from frames import assert_same_rows
 
 from samples import data_dir, duck_for
 from tallyframe.plans import hub as P
+from tallyframe.sources import publish
 
 
 def split_loads(folder: str, parts: int, seed: int) -> list:
@@ -76,7 +77,7 @@ def test_older_load_arriving_later_never_wins(spark):
 
 
 def test_folder_tables_are_streamed_and_a_stopped_batch_leaves_the_weeks(spark, monkeypatch):
-    from tallyframe.sources import hub as H, publish
+    from tallyframe.sources import hub as H
     from tallyframe.streaming import hub_stream as ST
 
     folder, out = tempfile.mkdtemp(prefix="hub-loads-"), tempfile.mkdtemp(prefix="hub-fact-")
@@ -101,3 +102,29 @@ def test_folder_tables_are_streamed_and_a_stopped_batch_leaves_the_weeks(spark,
     ST.merge_loads(second, path)
     expected = H.clean_weekly(table.filter("week_num % 2 = 0 or week_num < 5")).select(*ST.FACT_COLUMNS)
     assert sorted(map(str, ST.read_fact(spark, path).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_flash_report_in_any_order_and_late_loads(spark):
+    schema = pq.read_schema(os.path.join(data_dir("odd"), "hub_weekly.parquet"))
+    folder = tempfile.mkdtemp(prefix="hub-loads-")
+    parts = split_loads(folder, 3, seed=11)
+    for i in (2, 0):
+        write_load(folder, f"hub_weekly_00{i}.parquet", parts[i], schema)
+    first = {r.week_num: r for r in P.weekly_flash_stream(spark, folder).collect()}
+    write_load(folder, "hub_weekly_003.parquet", parts[1], schema)
+    write_load(folder, "hub_weekly_004.parquet", parts[0], schema)  # a drop that comes twice
+    con = duck_for(data_dir("odd"))
+    assert_same_rows(P.weekly_flash_stream(spark, folder).toPandas(), con.execute(P.WEEKLY_FLASH_STREAM_SQL).df())
+    late = publish.read_published(spark, P.job_path(spark, P.source_tag(folder), "flash", "late"))
+    expected = con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM hub_weekly WHERE actual_cost IS NOT NULL "
+                           "AND loaded_at >= CAST(week_start AS TIMESTAMP) + INTERVAL 14 DAY) t").fetchone()[0]
+    assert late.count() == expected > 0
+
+    # Loads that come too late for a week change only its last two columns.
+    raw = spark.read.parquet(f"{folder}/hub_weekly_000.parquet").filter("actual_cost is not null").limit(1)
+    row = raw.selectExpr("* except (loaded_at, actual_cost)", "timestamp'2031-01-01' loaded_at", "actual_cost + 5 actual_cost")
+    before = {r.week_num: r for r in P.weekly_flash_stream(spark, folder).collect()}
+    row.select(*raw.columns).write.parquet(f"{folder}/hub_weekly_9.parquet")
+    after = {r.week_num: r for r in P.weekly_flash_stream(spark, folder).collect()}
+    changed = [w for w in after if after[w] != before[w]]
+    assert first and len(changed) == 1 and after[changed[0]][:5] == before[changed[0]][:5]
