@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import round_half_up, safe_div
+from tallyframe.functions.numeric import as_double, exact_sum, round_half_up, safe_div
 from tallyframe.functions.text import format_money
 from tallyframe.sources.publish import ensure_checkpoint_dir
 
@@ -292,3 +292,36 @@ def fx_exposure(totals: DataFrame, fx: DataFrame, take_rate_pct: float = 12.0, l
         safe_div(F.col("net_reporting") * F.lit(100.0), F.col("_gross")).alias("share_pct"),
         "swing_contribution",
     )
+
+
+def dated_translation(gmv: DataFrame, rates: DataFrame, take_rate_pct: float = 12.0, reporting: str = REPORTING) -> DataFrame:
+    """Per month and currency: net revenue in local currency and the month's rate, null where ``rates`` has none.
+
+    ``rates`` has columns month, currency and fx_rate, one row for each pair.
+    """
+    totals = gmv.groupBy("month", "currency").agg((as_double(exact_sum("gmv")) * take_rate_pct / 100.0).alias("net_local"))
+    priced = totals.join(rates.select("month", "currency", F.col("fx_rate").alias("_rate")), ["month", "currency"], "left")
+    return priced.select("month", "currency", "net_local", fx_rate(F.col("_rate"), F.col("currency"), reporting).alias("fx_rate"))
+
+
+def constant_currency_growth(translated: DataFrame) -> DataFrame:
+    """Yearly revenue growth as reported and at last year's exchange rates, per month and currency, from ``dated_translation``.
+
+    The row with a null currency is the group's, over the currencies with revenue and a rate in both years.
+    """
+    month = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy("currency").orderBy(month).rangeBetween(-12, -12)
+    rated = translated.filter("fx_rate is not null").withColumn("_ago", F.first(F.struct("net_local", "fx_rate")).over(year_ago))
+    amounts = rated.filter("_ago is not null").select(
+        "month", "currency", (F.col("_ago.net_local") * F.col("_ago.fx_rate")).alias("prior_revenue"),
+        (F.col("net_local") * F.col("fx_rate")).alias("revenue"), (F.col("net_local") * F.col("_ago.fx_rate")).alias("constant_revenue"))
+    names = ("prior_revenue", "revenue", "constant_revenue")
+    sums = amounts.rollup("month", "currency").agg(*(F.sum(c).alias(c) for c in names)).filter("month is not null")
+
+    def growth(revenue: str) -> Column:
+        return safe_div(F.lit(100.0) * (F.col(revenue) - F.col("prior_revenue")), F.col("prior_revenue"))
+
+    return sums.select(
+        "month", "currency", *(round_half_up(c, 6).alias(c) for c in names),
+        round_half_up(F.col("revenue") - F.col("constant_revenue"), 6).alias("fx_effect"),
+        growth("revenue").alias("growth_pct"), growth("constant_revenue").alias("constant_growth_pct"))

@@ -9,8 +9,10 @@ independent root finder in the tests instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.operators import capital as I
+from tallyframe.operators import capital_choice as B
 from tallyframe.sources.publish import job_path, replace_table, source_tag
 from tallyframe.sources.tables import read_table
 
@@ -108,6 +110,25 @@ def investment_irr(spark: SparkSession, root: str) -> DataFrame:
     return I.investment_irr(_flows(spark, root))
 
 
+def capital_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The capital allocation job: fund the projects that earn most per dollar of capex, within a quarter of all candidates' capex.
+
+    Also publishes the funded projects, the totals per decision, and the incomplete projects with what they lack.
+    """
+    out = job_path(spark, source_tag(root), "capital_allocation")
+    projects = replace_table(B.allocate_capital(_projects(spark, root)), f"{out}/projects")
+    replace_table(projects.filter("decision = 'fund'").drop("missing", "decision"), f"{out}/funded")
+    totals = projects.groupBy("decision").agg(F.count(F.lit(1)).alias("projects"), F.sum("capex").alias("capex"), F.sum("npv").alias("npv"))
+    replace_table(totals, f"{out}/totals")
+    replace_table(projects.filter("decision = 'incomplete'").select("project_id", "missing"), f"{out}/incomplete")
+    return projects.drop("missing")
+
+
+def npv_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each project destroys value when its yield and exit cap rate are uncertain, with expected and bad-case NPV."""
+    return B.npv_risk(_projects(spark, root))
+
+
 # ---- the same results in SQL, for tests ---------------------------------------------
 
 # Project schedules in SQL: one row per project and year t = 0..hold with its ramp factor.
@@ -171,3 +192,18 @@ SELECT project_id, CAST(t AS INTEGER) AS year, stab * factor AS noi, capex * loa
        (stab * factor - 1.5 * (capex * loan_to_cost * debt_rate)) / nullif(stab * factor, 0) AS headroom_pct
 FROM y WHERE t >= 1 AND t < hold_years AND capex * loan_to_cost * debt_rate > 0
 """
+
+CAPITAL_ALLOCATION_SQL = f"""
+WITH {PROJECT_YEARS_CTE},
+v AS (SELECT project_id, any_value(size_mw * unit_cost) AS capex,
+             CASE WHEN count(*) = count(amount / pow(1 + discount_rate, t)) THEN sum(amount / pow(1 + discount_rate, t)) END AS npv
+      FROM cf JOIN projects USING (project_id, discount_rate) GROUP BY project_id
+      UNION ALL SELECT project_id, size_mw * unit_cost, NULL FROM projects WHERE discount_rate IS NULL),
+r AS (SELECT *, round(npv / nullif(capex, 0), 6) AS profitability, coalesce(npv > 0 AND capex > 0, false) AS good FROM v),
+c AS (SELECT project_id, row_number() OVER w AS priority, sum(capex::DECIMAL(24,6)) OVER w AS total, sum(capex::DECIMAL(24,6)) OVER () AS whole
+      FROM r WHERE good WINDOW w AS (ORDER BY profitability DESC, project_id ROWS UNBOUNDED PRECEDING))
+SELECT project_id, capex, npv, profitability, priority, total::DOUBLE AS cumulative_capex,
+       CASE WHEN good THEN CASE WHEN total <= whole / 4 THEN 'fund' ELSE 'wait' END WHEN npv IS NOT NULL THEN 'reject' ELSE 'incomplete' END
+         AS decision
+FROM r LEFT JOIN c USING (project_id)
+"""

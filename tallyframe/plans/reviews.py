@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import norm_upper
 from tallyframe.operators import company_review as C
 from tallyframe.operators import month_end as M
+from tallyframe.operators import network_change as R
 from tallyframe.operators import network_review as N
 from tallyframe.operators import variance as V
 from tallyframe.plans.growth import SERIES_CTE
@@ -119,6 +120,32 @@ def month_end_close(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(M.month_end_close(books), f"{out}/close")
 
 
+def hub_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Partner retention: how many hubs of each onboarding cohort still run, by weeks since onboarding."""
+    return R.hub_retention(_fact(spark, root), _roster(spark, root))
+
+
+def like_for_like_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly volume per region, split into continuing, opened and closed hubs, with a like-for-like index."""
+    return R.like_for_like_growth(_fact(spark, root))
+
+
+def plan_reset_review(spark: SparkSession, root: str) -> DataFrame:
+    """The plan reset job: each region's volume shortfall as closed hubs, plan beyond capacity and softer demand.
+
+    Also publishes the hubs whose latest plan runs on though they are closed or full.
+    """
+    out = job_path(spark, source_tag(root), "plan_reset")
+    shortfalls = replace_table(R.hub_quarter_shortfall(_fact(spark, root), _roster(spark, root)), f"{out}/hub_quarters")
+    replace_table(R.plans_to_reset(shortfalls), f"{out}/hubs")
+    return replace_table(R.plan_reset(shortfalls), f"{out}/regions")
+
+
+def operating_income_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's yearly change in operating income through revenue, content, marketing and other costs."""
+    return C.operating_income_bridge(S.clean_financials(read_table(spark, root, "financials")))
+
+
 # ---- the same results in SQL, for tests ---------------------------------------------
 
 PLAN_ACCURACY_BY_REGION_SQL = f"""
@@ -245,3 +272,55 @@ SELECT month, expected, expected - reported AS missing, untranslated, restated,
        round(cs - fs, 6) AS restatement
 FROM m JOIN e USING (month)
 """
+
+HUB_RETENTION_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE}
+SELECT ceil(onboard_week / 13.0)::INTEGER AS cohort, week_num - onboard_week AS weeks_since_onboard, count(*) AS hubs,
+       count(*) FILTER (WHERE active) AS running, 100.0 * count(*) FILTER (WHERE active) / count(*) AS retention_pct
+FROM hub_fact JOIN roster_latest USING (entity_id) WHERE week_num > onboard_week GROUP BY ALL
+"""
+
+LIKE_FOR_LIKE_GROWTH_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE},
+a AS (SELECT f.entity_id, r.region, week_num, actual_volume::DECIMAL(24,6) AS v
+      FROM hub_fact f LEFT JOIN hub_region r USING (entity_id) WHERE active),
+e AS (SELECT coalesce(n.week_num, p.week_num + 1) AS week_num, CASE WHEN n.entity_id IS NULL THEN p.region ELSE n.region END AS region,
+             n.v AS now, p.v AS before
+      FROM a n FULL JOIN a p ON p.entity_id = n.entity_id AND p.week_num = n.week_num - 1),
+s AS (SELECT region, week_num, coalesce(sum(now), 0) AS volume, sum(now) FILTER (WHERE before IS NOT NULL) AS k,
+             sum(before) FILTER (WHERE now IS NOT NULL) AS kb, coalesce(sum(now) FILTER (WHERE before IS NULL), 0) AS opened,
+             -coalesce(sum(before) FILTER (WHERE now IS NULL), 0) AS closed
+      FROM e WHERE week_num <= (SELECT max(week_num) FROM hub_fact) GROUP BY ALL),
+r AS (SELECT *, CASE WHEN k > 0 AND kb > 0 THEN k::DOUBLE / kb::DOUBLE END AS ratio FROM s)
+SELECT region, week_num, volume::DOUBLE AS volume, coalesce(k - kb, 0)::DOUBLE AS organic, opened::DOUBLE AS opened, closed::DOUBLE AS closed,
+       ratio, 100 * exp(coalesce(sum(ln(ratio)) OVER (PARTITION BY region ORDER BY week_num), 0)) AS index
+FROM r
+"""
+
+PLAN_RESET_REVIEW_SQL = f"""
+WITH {CLEAN_WEEKLY_CTE},
+f AS (SELECT h.region, date_trunc('quarter', week_start)::DATE AS quarter_start, active, plan_volume::DECIMAL(24,6) AS p,
+             actual_volume::DECIMAL(24,6) AS a, (base_daily_capacity * 7.475)::DECIMAL(24,6) AS ceiling
+      FROM hub_fact h LEFT JOIN roster_latest USING (entity_id)),
+s AS (SELECT region, quarter_start, sum(p) AS p, sum(p - a) AS short, coalesce(sum(p - a) FILTER (WHERE NOT active), 0) AS closed,
+             coalesce(sum(p - ceiling) FILTER (WHERE active AND p > ceiling), 0) AS over
+      FROM f GROUP BY ALL)
+SELECT region, quarter_start, p::DOUBLE AS plan_volume, short::DOUBLE AS shortfall, closed::DOUBLE AS closed_part,
+       over::DOUBLE AS over_capacity_part, (short - closed - over)::DOUBLE AS demand_part,
+       100 * (closed + over)::DOUBLE / nullif(p::DOUBLE, 0) AS reset_pct
+FROM s
+"""
+
+OPERATING_INCOME_BRIDGE_SQL = """
+WITH f AS (SELECT DISTINCT company_id, period, revenue AS r, operating_income AS o, content_cost AS c, marketing_cost AS m
+           FROM financials WHERE revenue > 0 AND operating_income + content_cost + marketing_cost IS NOT NULL),
+e AS (SELECT n.company_id, n.period, p.o AS prior, n.o - p.o AS change, (n.r - p.r) * p.o / p.r AS re, p.c * n.r / p.r - n.c AS ce,
+             p.m * n.r / p.r - n.m AS me
+      FROM f n JOIN f p ON p.company_id = n.company_id AND p.period = n.period - 1),
+d AS (SELECT company_id, period, round(prior, 6) AS prior_income, round(change, 6) AS change, round(re, 6) AS revenue_effect,
+             round(ce, 6) AS content_effect, round(me, 6) AS marketing_effect, round(change - re - ce - me, 6) AS other_effect FROM e)
+SELECT *, CASE greatest(abs(revenue_effect), abs(content_effect), abs(marketing_effect), abs(other_effect))
+            WHEN abs(revenue_effect) THEN 'revenue' WHEN abs(content_effect) THEN 'content'
+            WHEN abs(marketing_effect) THEN 'marketing' ELSE 'other' END AS main_driver
+FROM d
+"""

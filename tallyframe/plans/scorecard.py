@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators import commentary as N
 from tallyframe.operators import scorecard as K
 from tallyframe.sources import kpi as S
 from tallyframe.sources.publish import job_path, replace_table, source_tag
@@ -154,6 +155,12 @@ def scorecard_report(spark: SparkSession, root: str) -> DataFrame:
     return card
 
 
+def miss_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Which reasons in the analysts' notes go with missed guidance, per KPI. Also publishes the counts behind it."""
+    counts = N.reason_counts(read_table(spark, root, "variance_log"))
+    return N.miss_reasons(replace_table(counts, job_path(spark, source_tag(root), "reason_counts")))
+
+
 # ---- the same results in SQL, for tests ---------------------------------------------
 
 # Clean KPI inputs in SQL: latest submission per key, complete pairs, one log row per key.
@@ -340,3 +347,16 @@ SELECT company_id, metric, count(*) AS quarters,
        CAST(round(CAST(avg(err) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) AS bias_pct
 FROM e GROUP BY ALL
 """
+
+MISS_REASONS_SQL = r"""
+WITH l AS (SELECT row_number() OVER () AS id, lower(trim(metric)) AS metric, lower(trim(status)) IN ('below', 'missed') AS missed,
+                  analyst_note AS note
+           FROM (SELECT DISTINCT * FROM variance_log WHERE status IS NOT NULL) t),
+p AS (SELECT id, metric, missed, unnest(string_split_regex(regexp_replace(note, '\([^)]*\)', '', 'g'), ';|\n|\r|\.\s|\.$')) AS piece FROM l),
+r AS (SELECT DISTINCT id, metric, missed, lower(trim(regexp_replace(piece, '\s+', ' ', 'g'))) AS reason FROM p),
+u AS (SELECT metric, 100.0 * count(*) FILTER (WHERE missed) / count(*) AS usual FROM l GROUP BY metric)
+SELECT metric, reason, count(*) AS mentions, count(*) FILTER (WHERE missed) AS missed,
+       100.0 * count(*) FILTER (WHERE missed) / count(*) AS miss_pct,
+       100.0 * count(*) FILTER (WHERE missed) / count(*) / nullif(any_value(usual), 0) AS lift
+FROM r JOIN u USING (metric) WHERE reason <> '' GROUP BY metric, reason
+"""

@@ -16,6 +16,10 @@ CASES = [
     ("peer_position", P.PEER_POSITION_SQL),
     ("blended_arpu_bridge", P.BLENDED_ARPU_BRIDGE_SQL),
     ("month_end_close", P.MONTH_END_CLOSE_SQL),
+    ("hub_retention", P.HUB_RETENTION_SQL),
+    ("like_for_like_growth", P.LIKE_FOR_LIKE_GROWTH_SQL),
+    ("plan_reset_review", P.PLAN_RESET_REVIEW_SQL),
+    ("operating_income_bridge", P.OPERATING_INCOME_BRIDGE_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("unit_economics", P.UNIT_ECONOMICS_SQL),
     ("peer_benchmark", P.PEER_BENCHMARK_SQL),
     ("guidance_accuracy", P.GUIDANCE_ACCURACY_SQL),
+    ("miss_reasons", P.MISS_REASONS_SQL),
 ]
 
 
