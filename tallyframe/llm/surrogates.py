@@ -32,6 +32,9 @@ NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\.?(?: (?:{TITLE}|{DEGREE})(?!\p{{L}})\.?)
 #: Where a name may stand without its title.
 MENTION = rf"(?<![\p{{L}}\p{{N}}]){WORD}"
 IP = rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)"
+HEX = "[0-9A-Fa-f]{1,4}"
+#: IPv6 addresses in full or with one run of zeros left out; at least one digit, unlike names in program text such as "abc::def".
+IP6 = rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])"
 NUMBERS = (
     rf"(?<![\p{{L}}\p{{N}}]){SECRET}[\w+/.~-]{{6,}}",
     r"(?<![\p{L}\p{N}])AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])",
@@ -42,7 +45,7 @@ NUMBERS = (
     r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
 )
-ENTITY = "|".join((EMAIL, IP, *NUMBERS, NAME))
+ENTITY = "|".join((EMAIL, IP, IP6, *NUMBERS, NAME))
 #: What titles start with.
 INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}|Dr|Prof".split("|")}))
 #: True of every text with an entity, and much faster to test.
@@ -65,8 +68,10 @@ SURNAME = {
     "latin": ("Al Bar Cor Dal Fen Gar Hol Kel Lan Mor Nor Pel Ros Sal Tor Wes", "berg den der field land ley man mond ner sen son ton well wick wood worth"),
     "cyrillic": ("Бел Вол Гор Дан Зим Кор Лав Мор Нов Пет Род Сав Тих Уш Фед Чер", "ваев венков виков винов висов волов ронов вцев"),
 }
+#: What a part starts with: what it is, and for names their gender and script.
+KIND = r"^(?:email|ip6?|value|(?:given|surname)(?:-[fm])?:[a-z]+):"
 #: Attempts after which numbers and addresses, whose forms can run out, get a digest. Names never run out.
-ROUNDS = 4
+ROUNDS = 20
 
 
 def _entities(text: Column) -> Column:
@@ -105,7 +110,25 @@ def _parts(entity: Column) -> Column:
     value = F.regexp_replace(F.regexp_replace(entity, KEPT, ""), r"[^\p{L}\p{N}]", "")
     return F.when(_is_name(entity), F.transform(names, lambda w: _name_key(entity, w, F.element_at(F.split(entity, " "), -1) == w))).when(
         entity.contains("@") & entity.rlike(f"^(?:{EMAIL})$"), F.array(F.concat(F.lit("email:"), F.lower(entity)))).when(
-        entity.rlike(f"^(?:{IP})$"), F.array(F.concat(F.lit("ip:"), entity))).otherwise(F.array(F.concat(F.lit("value:"), value)))
+        entity.rlike(f"^(?:{IP})$"), F.array(F.concat(F.lit("ip:"), entity))).when(
+        entity.rlike(f"^(?:{IP6})$"), F.array(F.concat(F.lit("ip6:"), F.lower(entity)))).otherwise(F.array(F.concat(F.lit("value:"), value)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, though ``use`` names it several times or for each element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _keyed(value: Column, key: str) -> Column:
+    return F.sha2(F.concat(F.lit(f"{key}|"), value).cast("binary"), 256)
+
+
+def _sealed(part: Column, key: str) -> Column:
+    """A part with a keyed digest in place of its value, so that it can be stored; numbers and secrets keep their form as 9, A and a."""
+    kind = F.regexp_extract(part, KIND, 0)
+    value = F.substring(part, F.length(kind) + 1, F.length(part))
+    form = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{Lu}", "A"), "[^9A]", "a")
+    return F.concat(kind, F.when(kind == "value:", F.concat(form, F.lit(":"))).otherwise(""), _keyed(value, key))
 
 
 def _pick(words: str, digest: Column, at: int) -> Column:
@@ -121,31 +144,29 @@ def _built_name(start: str, end: str, script: str, digest: Column, attempt: int)
 
 
 def _surrogate(part: Column, key: str, attempt: int) -> Column:
-    """The keyed surrogate of a part; later attempts give others, from larger sets for names."""
-    digest = F.sha2(F.concat(F.lit(f"{key}|{attempt}|"), part).cast("binary"), 256)
-    digits, letters = F.translate(digest, "abcdef", "271940"), F.translate(digest, "0123456789", "ghkmnprtwz")
-    value = F.substring_index(part, ":", -1)
-    shaped = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
-        c.rlike("[0-9]"), F.substring(digits, i % 64 + 1, F.lit(1))).when(
-        c.rlike(r"\p{Lu}"), F.upper(F.substring(letters, i % 64 + 1, F.lit(1)))).otherwise(F.substring(letters, i % 64 + 1, F.lit(1)))), "")
-    octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5)]
-    out = F.when(F.lit(attempt >= ROUNDS) & ~part.rlike("^(?:given|surname)[-:]"), digest)
-    out = out.when(part.startswith("email:"), F.concat(
-        F.lower(_built_name(*GIVEN["f", "latin"], "latin", digest, 0)), F.lit("."), F.substring(digits, 3, 9), F.lit("@example."), _pick("com net org", digest, 13)))
-    out = out.when(part.startswith("ip:"), F.concat_ws(".", F.lit("10"), *octet))
-    for (gender, script), ends in GIVEN.items():
-        out = out.when(part.startswith(f"given-{gender}:{script}:"), _built_name(*ends, script, digest, attempt))
-    for script, ends in SURNAME.items():
-        name = _built_name(*ends, script, digest, attempt)
-        if script == "cyrillic":
-            name = F.concat(name, F.when(part.startswith("surname-f"), "а").otherwise(""))
-        out = out.when(part.rlike(f"^surname(?:-.)?:{script}:"), name)
-    return out.otherwise(shaped)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is worked out once, though lambdas in it need the value for each element."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    """The surrogate of a sealed part; later attempts give others, from larger sets for names."""
+
+    def made(digest: Column) -> Column:
+        digits, letters = F.translate(digest, "abcdef", "271940"), F.translate(digest, "0123456789", "ghkmnprtwz")
+        shaped = F.array_join(F.transform(F.split(F.split_part(part, F.lit(":"), F.lit(2)), ""), lambda c, i: F.when(
+            c == "9", F.substring(digits, i % 64 + 1, F.lit(1))).when(
+            c == "A", F.upper(F.substring(letters, i % 64 + 1, F.lit(1)))).otherwise(F.substring(letters, i % 64 + 1, F.lit(1)))), "")
+        octet = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5)]
+        out = F.when(F.lit(attempt >= ROUNDS) & ~part.rlike("^(?:given|surname)[-:]"), digest)
+        out = out.when(part.startswith("email:"), F.concat(
+            F.lower(_built_name(*GIVEN["f", "latin"], "latin", digest, 0)), F.lit("."), F.substring(digits, 3, 9), F.lit("@example."), _pick("com net org", digest, 13)))
+        out = out.when(part.startswith("ip:"), F.concat_ws(".", F.lit("10"), *octet))
+        out = out.when(part.startswith("ip6:"), F.concat_ws(":", F.lit("fd00"), *(F.substring(digest, at, 4) for at in range(1, 29, 4))))
+        for (gender, script), ends in GIVEN.items():
+            out = out.when(part.startswith(f"given-{gender}:{script}:"), _built_name(*ends, script, digest, attempt))
+        for script, ends in SURNAME.items():
+            name = _built_name(*ends, script, digest, attempt)
+            if script == "cyrillic":
+                name = F.concat(name, F.when(part.startswith("surname-f"), "а").otherwise(""))
+            out = out.when(part.rlike(f"^surname(?:-.)?:{script}:"), name)
+        return out.otherwise(shaped)
+
+    return _once(_keyed(F.concat(F.lit(f"{attempt}|"), part), key), made)
 
 
 def _rewritten(text: Column, key: str, special: Column) -> Column:
@@ -155,19 +176,22 @@ def _rewritten(text: Column, key: str, special: Column) -> Column:
     """
 
     def one(part: Column) -> Column:
-        return F.coalesce(F.element_at(special, part), _surrogate(part, key, 0))
+        return _once(_sealed(part, key), lambda sealed: F.coalesce(F.element_at(special, sealed), _surrogate(sealed, key, 0)))
 
     def replace(entity: Column) -> Column:
-        parts = _parts(entity)
+        part = _parts(entity)[0]
         kept = F.regexp_extract(entity, KEPT, 0)
         rest = F.substring(entity, F.length(kept) + 1, F.length(entity))
-        value = one(parts[0])
-        shaped = F.array_join(F.transform(F.split(rest, ""), lambda c, i: F.when(c.rlike(r"[\p{L}\p{N}]"), F.substring(
-            value, F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")), F.lit(1))).otherwise(c)), "")
+
+        def shaped(value: Column) -> Column:
+            """The surrogate with the separators of the entity."""
+            return F.array_join(F.transform(F.split(rest, ""), lambda c, i: F.when(c.rlike(r"[\p{L}\p{N}]"), F.substring(
+                value, F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")), F.lit(1))).otherwise(c)), "")
+
         words = F.transform(F.split(entity, " "), lambda w: F.when(_is_word(w), one(_name_key(entity, w, F.element_at(F.split(entity, " "), -1) == w))).when(
-            w.rlike(r"^\p{Lu}\.$"), F.concat(_pick("A B C D E F G H K L M N P R S T V W", F.sha2(F.concat(F.lit(f"{key}|"), w).cast("binary"), 256), 1), F.lit("."))).otherwise(w))
+            w.rlike(r"^\p{Lu}\.$"), F.concat(_pick("A B C D E F G H K L M N P R S T V W", _keyed(w, key), 1), F.lit("."))).otherwise(w))
         return F.when(_is_name(entity), F.array_join(words, " ")).when(
-            parts[0].startswith("value:"), F.concat(kept, shaped)).otherwise(value)
+            part.startswith("value:"), F.concat(kept, _once(one(part), shaped))).otherwise(one(part))
 
     def people(entities: Column) -> Column:
         """The words of all names, in lower case, and the surrogate of each."""
@@ -197,25 +221,27 @@ def _rewritten(text: Column, key: str, special: Column) -> Column:
 
 
 def _collisions(parts: DataFrame, key: str) -> DataFrame:
-    """(part, surrogate) of the parts whose first surrogate another part has or the texts contain."""
+    """(part, surrogate) of the sealed parts whose first surrogate another part has or the texts contain."""
 
     def tried(rows: DataFrame, attempt: int) -> DataFrame:
-        return rows.select("part", _surrogate(F.col("part"), key, attempt).alias("surrogate"))
+        """Surrogates, with the digest that the same value would have as a part."""
+        made = rows.select("part", _surrogate(F.col("part"), key, attempt).alias("surrogate"))
+        value = F.when(F.col("part").startswith("value:"), F.col("surrogate")).otherwise(F.lower("surrogate"))
+        return made.withColumn("digest", _keyed(value, key))
 
     # A value that occurs in the texts owns itself: the empty part sorts before all others.
-    taken = parts.select(F.lit("").alias("part"), F.substring_index("part", ":", -1).alias("surrogate"))
+    taken = parts.select(F.lit("").alias("part"), F.substring_index("part", ":", -1).alias("digest"))
     first = tried(parts, 0)
-    owners = first.unionByName(taken).groupBy(F.lower("surrogate").alias("surrogate")).agg(F.min("part").alias("owner"), F.count("*").alias("n")).checkpoint()
-    crowded = owners.where("n > 1").select("surrogate", "owner")
-    losers = first.select("part", F.lower("surrogate").alias("surrogate")).join(crowded, "surrogate").where("part != owner").select("part").checkpoint()
-    used, rest, attempt = owners.select("surrogate"), losers.limit(0).select("part", F.lit("").alias("surrogate")), 0
+    owners = first.select("part", "digest").unionByName(taken).groupBy("digest").agg(F.min("part").alias("owner"), F.count("*").alias("n")).checkpoint()
+    losers = first.join(owners.where("n > 1").select("digest", "owner"), "digest").where("part != owner").select("part").checkpoint()
+    used, rest, attempt = owners.select("digest"), losers.limit(0).select("part", F.lit("").alias("surrogate")), 0
     while not losers.isEmpty():
         attempt += 1
-        again = tried(losers, attempt).withColumn("low", F.lower("surrogate"))
-        best = again.groupBy("low").agg(F.min("part").alias("part")).join(used, F.col("low") == used["surrogate"], "left_anti")
-        won = again.join(best.select("part"), "part", "left_semi").select("part", "surrogate").checkpoint()
-        rest = rest.unionByName(won)
-        used = used.unionByName(won.select(F.lower("surrogate").alias("surrogate")))
+        again = tried(losers, attempt)
+        best = again.groupBy("digest").agg(F.min("part").alias("part")).join(used, "digest", "left_anti")
+        won = again.join(best.select("part"), "part", "left_semi").checkpoint()
+        rest = rest.unionByName(won.select("part", "surrogate"))
+        used = used.unionByName(won.select("digest"))
         losers = losers.join(won, "part", "left_anti").checkpoint()
     return rest
 
@@ -223,16 +249,18 @@ def _collisions(parts: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and secrets in ``text_col`` replaced; all rows and other columns stay as they are.
 
-    Found are e-mail and IPv4 addresses, phone, card, account and social security numbers, access
+    Found are e-mail and IP addresses, phone, card, account and social security numbers, access
     keys, passwords and tokens after their label, and names after titles, with all other mentions of
     such a name in the same text. Initials get keyed letters, which different ones may share. Names that a text never gives a title are not found. Null and empty texts
     stay. Only texts that hold a value whose first surrogate was taken take part in a join; for the others
-    the key alone decides. Keep ``key`` secret: who has it can test guesses.
+    the key alone decides. What is stored on the way holds keyed digests in place of the found values. Keep ``key`` secret: who
+    has it can test guesses.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col(f"`{text_col}`")
     found = docs.select(text.alias("text")).where(F.col("text").rlike(MAYBE)).select(
         F.xxhash64("text").alias("print"), F.explode(F.array_distinct(F.flatten(F.transform(_entities(F.col("text")), _parts)))).alias("part"))
+    found = found.select("print", _sealed(F.col("part"), key).alias("part"))
     found = found.distinct().checkpoint()
     special = found.join(_collisions(found.select("part").distinct(), key), "part").groupBy("print").agg(
         F.map_from_entries(F.collect_list(F.struct("part", "surrogate"))).alias("special")).checkpoint()
