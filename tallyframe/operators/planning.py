@@ -97,7 +97,9 @@ def deviations(fact: DataFrame) -> DataFrame:
 
 def constrained_actuals(roster: DataFrame, devs: DataFrame, d: PlanDrivers = PlanDrivers()) -> DataFrame:
     """Actual volume, rate and cost from plan and deviations, clamped to capacity headroom."""
-    rows = plan_weeks(roster, d).join(devs, ["entity_id", "week_num"], "inner").withColumn("_cap", capacity_cap(d))
+    # The plan has many rows per roster row, which Spark's size estimate leaves out: unhinted, it would broadcast them all.
+    plan = plan_weeks(roster, d).hint("merge")
+    rows = plan.join(devs, ["entity_id", "week_num"], "inner").withColumn("_cap", capacity_cap(d))
     raw = F.col("_volume") * (F.lit(1.0) + F.col("volume_dev"))
     capped = ~F.col("inactive") & (raw > F.col("_cap").cast("double"))
     rate = F.when(F.col("inactive"), F.lit(d.rate)).otherwise(

@@ -49,3 +49,9 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "region" not in plan.split("ReadSchema:")[1].split("\n")[0]
     plan = physical_plan(scorecard.kpi_variance(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(quarter_id)" in plan or "PushedFilters: [IsNotNull(company_id)" in plan
+
+
+def test_weekly_plan_is_not_broadcast(spark):
+    """The plan has a row per hub and week, many times the roster: no task may hold it whole."""
+    plan = physical_plan(hub.constrained_actuals(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
