@@ -192,6 +192,8 @@ LONGS, INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 BLOCK_SCHEMA = pa.schema({
     "block": pa.int64(), "doc_id": LONGS, "n_a": LONGS, "n_b": LONGS, "n_groups": LONGS, "n_links": LONGS, "groups_sha256": pa.list_(pa.string()),
     "use_doc": INTS, "use_links": LONGS, "use_pair": INTS, "pair": LONGS, "pair_docs": LONGS})
+#: A block is a row of several megabytes. Parquet buffers a row group whole when it writes, and so does Spark when it reads lists.
+BLOCK_FILES = {"compression": "zstd", "parquet.block.row.count.limit": "1"}
 RESULT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -221,7 +223,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str) -> DataFr
                 block, at = block + 1, at + len(texts)
 
     folder = posixpath.join(spark.sparkContext.getCheckpointDir(), f"alignment_{uuid.uuid4().hex}")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(BLOCK_SCHEMA)).write.option("compression", "zstd").parquet(folder)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(BLOCK_SCHEMA)).write.options(**BLOCK_FILES).parquet(folder)
     blocks = spark.read.parquet(folder)
 
     counted = blocks.select(F.inline(F.arrays_zip("pair", "pair_docs"))).groupBy("pair").agg(F.sum("pair_docs").alias("docs"))

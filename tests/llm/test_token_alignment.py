@@ -1,9 +1,12 @@
 """Token alignment against a plain comparison of all token ranges. All texts are made up for the tests."""
 
+import glob
 import hashlib
 import os
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -66,5 +69,19 @@ def test_long_texts_are_aligned_in_pieces(monkeypatch, expected):
         assert found[name] == [expected[i][column] for i in range(len(TEXTS))]
 
 
+def test_memory_does_not_grow_with_the_blocks_of_a_task(spark, monkeypatch, expected):
+    """Parquet row groups are written and read whole, so each holds one block."""
+    monkeypatch.setattr(token_alignment, "BLOCK", 1000)
+    folder = urlparse(spark.sparkContext.getCheckpointDir() or "").path
+    before = set(glob.glob(f"{folder}/alignment_*"))
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    found = token_alignment.align_tokenizers(docs, *FILES).collect()
+    assert {x[0]: tuple(x[1:]) for x in found} == expected
+    [blocks] = set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/alignment_*")) - before
+    [file] = glob.glob(f"{blocks}/*.parquet")
+    written = pq.ParquetFile(file).metadata
+    assert written.num_row_groups == written.num_rows > 3
+
+
 def test_no_documents(spark):
     assert token_alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
