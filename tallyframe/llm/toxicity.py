@@ -81,20 +81,23 @@ def fit(texts: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.nda
     bias = float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     if toxic.min(initial=1) >= toxic.max(initial=0):
         return WordModel(np.empty(0, np.int32), np.empty(0), bias)
-    flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    words, place, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    words, seen = np.unique(np.concatenate(texts), return_counts=True)
+    among = np.zeros(len(words))
+    for i in np.flatnonzero(toxic):
+        among[np.searchsorted(words, texts[i])] += toxic[i]
     rate = toxic.mean()
-    share = np.clip(np.bincount(place, toxic[rows], len(words)) / seen, 1e-12, 1 - 1e-12)
+    share = np.clip(among / seen, 1e-12, 1 - 1e-12)
     surprise = seen * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
     changed = [i for i, (a, b) in enumerate(zip(texts, swapped)) if b is not None and not np.array_equal(a, b)]
     named = np.unique(np.concatenate([np.setxor1d(texts[i], swapped[i]) for i in changed])) if changed else np.empty(0, np.int32)
     chosen = words[(surprise > np.log(len(words))) | np.isin(words, named)]
 
     def matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        flat, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-        at = np.searchsorted(chosen, flat)
-        known = (at < len(chosen)) & (chosen[np.minimum(at, len(chosen) - 1)] == flat)
-        return rows[known], at[known]
+        found = []  # text by text: indices of all words at once would take many times the memory of the texts
+        for own in sets:
+            at = np.minimum(np.searchsorted(chosen, own), len(chosen) - 1)
+            found.append(at[chosen[at] == own])
+        return np.repeat(np.arange(len(sets)), [len(x) for x in found]), np.concatenate(found)
 
     if not len(chosen):
         return WordModel(chosen, np.empty(0), bias)
